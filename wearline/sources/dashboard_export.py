@@ -1,0 +1,38 @@
+"""The files from which the dashboard is served."""
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from wearline.operators.dashboard import TOP_FEATURES
+from wearline.operators.forests import most_important
+from wearline.sources.audit import utc_now
+from wearline.sources.folders import Folder
+from wearline.sources.saved_models import Scorer
+
+
+def write_dashboard(
+    folder: Folder,
+    engines: DataFrame,
+    models: Scorer,
+    metrics: dict[str, Any] | None,
+    dataset: str,
+) -> None:
+    """Write the engine records as JSON lines, and all that does not grow as ``dashboard.json``."""
+    leaders = most_important(models.importance(folder.spark), TOP_FEATURES)
+    header = {
+        "meta": {
+            "dataset": dataset,
+            "generated_at": utc_now(),
+            "model": models.model_name.replace("_", " ").title(),
+            "threshold": models.threshold,
+            "maintenance_horizon": models.settings.maintenance_horizon,
+        },
+        "metrics": metrics,
+        "feature_importance": [
+            {"feature": row.feature, "importance": round(row.importance, 6)}
+            for row in leaders.orderBy("importance_rank").collect()
+        ],
+    }
+    folder.write_document("dashboard.json", header)
+    folder.write_json_lines("engines", engines)

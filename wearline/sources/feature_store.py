@@ -1,0 +1,71 @@
+"""A stored table of rolling features that takes in new readings without being rebuilt."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.columns import CYCLE, READING_ID, READING_ORDER, SENSORS, UNIT
+from wearline.operators.features import LOOKBACK, rolling_expressions, rolling_names
+from wearline.operators.joins import lookup
+from wearline.operators.ranking import newest_rows
+from wearline.operators.segments import Segments, lagged
+from wearline.session import materialize
+from wearline.sources.folders import Folder
+from wearline.sources.keyed_table import KeyedTable
+
+# A reading's id settles its engine and cycle. They are keys so that reads can be narrowed by them.
+_KEYS = (READING_ID, UNIT, CYCLE)
+_FEATURES = rolling_names(SENSORS)
+
+
+class FeatureStore:
+    """One row per reading with its sensors and features, always equal to a full rebuild."""
+
+    def __init__(self, folder: Folder) -> None:
+        keys = (f"{name} bigint" for name in _KEYS)
+        values = (f"{name} double" for name in (*SENSORS, *_FEATURES))
+        self._table = KeyedTable(folder, ", ".join([*keys, *values]), _KEYS)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._table.read()
+
+    def merge(self, readings: DataFrame) -> DataFrame:
+        """Insert the readings not yet stored, and update the stored rows whose windows they enter.
+
+        Returns those rows with their ``change_type``. All changes are published at once, so a merge
+        that is repeated, or stopped and started again, adds nothing twice.
+        """
+        batch = readings.select(*_KEYS, *SENSORS)
+        version = self._table.next_version()
+        if version == 0:
+            self._table.upsert(_changes(batch.withColumn("is_new", F.lit(True))), version)
+            changes = self.read().withColumn("change_type", F.lit("insert"))
+        else:
+            stored = materialize(self._surroundings(batch))
+            fresh = batch.join(stored, READING_ID, "anti").withColumn("is_new", F.lit(True))
+            both = stored.withColumn("is_new", F.lit(False)).unionByName(fresh)
+            changes = materialize(_changes(both))
+            if not changes.isEmpty():
+                self._table.upsert(changes, version)
+        return changes.select(*_KEYS, "change_type", *_FEATURES)
+
+    def _surroundings(self, batch: DataFrame) -> DataFrame:
+        """An engine's stored readings from its earliest cycle in the batch on, and four before."""
+        starts = materialize(batch.groupBy(UNIT).agg(F.min(CYCLE).alias("since")))
+
+        def near_batch(stored: DataFrame) -> DataFrame:
+            touched, is_older = lookup(stored, starts, [UNIT]), F.col(CYCLE) < F.col("since")
+            lead_in = newest_rows(touched.where(is_older), LOOKBACK, READING_ORDER)
+            return touched.where(~is_older).unionByName(lead_in.select(*touched.columns))
+
+        return self._table.read(near_batch).select(*_KEYS, *SENSORS)
+
+
+def _changes(readings: DataFrame) -> DataFrame:
+    """The readings that are new or have a new one in their window, with their features."""
+    segments = Segments.of(readings, READING_ORDER)
+    with_lags = segments.with_lags(readings, [*SENSORS, "is_new"], LOOKBACK)
+    affected = " OR ".join(lagged("is_new", steps) for steps in range(LOOKBACK + 1))
+    change_type = "if(is_new, 'insert', 'update') AS change_type"
+    features = rolling_expressions(SENSORS)
+    return with_lags.where(affected).selectExpr(*_KEYS, *SENSORS, change_type, *features)

@@ -1,0 +1,108 @@
+"""Upserts on plain Parquet.
+
+Each upsert publishes only its own rows, in a numbered folder, and a read lets later rows win. So
+that reads stay cheap, every eight folders of one tier are merged into one of the next. A row is
+thus rewritten a logarithmic number of times, however large the table grows.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wearline.functions.literals import small_table
+from wearline.sources.folders import Folder
+
+_VERSION = "_version"
+_FOLDERS_PER_TIER = 8
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class _Part(NamedTuple):
+    """A folder that holds the outcome of the upserts ``first`` to ``last``."""
+
+    last: int
+    tier: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}-{self.tier}-{self.first:012d}"
+
+
+class KeyedTable:
+    """A stored table for a single writer, in which an upsert replaces all rows of its keys.
+
+    With ``merge``, rows of equal keys are combined by that aggregation instead. It must keep the
+    columns, and give the same result when applied to its own partial results.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], merge: Transform | None = None
+    ) -> None:
+        self.folder = folder
+        self.keys = list(keys)
+        self._stored = StructType.fromDDL(f"{schema}, {_VERSION} bigint")
+        self._merge = merge
+        self.columns = self._stored.names[:-1]
+
+    def next_version(self) -> int:
+        """The least version that has not been applied yet."""
+        return max((part.last + 1 for part in self._parts()), default=0)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Apply ``rows`` as that version, unless it has been applied before."""
+        if version < self.next_version():
+            return
+        self._write(_Part(version, 0, version), rows)
+        while True:
+            newest = self._parts()[-_FOLDERS_PER_TIER:]
+            if len(newest) < _FOLDERS_PER_TIER or newest[0].tier != newest[-1].tier:
+                return
+            self._write(_Part(version, newest[0].tier + 1, newest[0].first), self._combine(newest))
+
+    def read(self, narrow: Transform | None = None, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a version.
+
+        ``narrow`` selects rows by their keys before versions are merged, so that only those rows
+        are shuffled.
+        """
+        return self._combine(self._parts(before), narrow)
+
+    def superseded(self) -> list[str]:
+        """The folders that have been merged into others, for a retention policy to clear away."""
+        current = {part.name for part in self._parts()}
+        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name not in current]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest folders that cover all upserts before a version, oldest first."""
+        published = (_Part(*map(int, name.split("-"))) for name in self.folder.names())
+        cover = []
+        for part in sorted(published, reverse=True):
+            if before is None or part.last < before:
+                cover.append(part)
+                before = part.first
+        return cover[::-1]
+
+    def _combine(self, parts: Sequence[_Part], narrow: Transform | None = None) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return small_table(spark, [], self._stored).select(*self.columns)
+        paths = (f"{self.folder.path}/{part.name}/rows" for part in parts)
+        rows = spark.read.schema(self._stored).parquet(*paths)
+        rows = narrow(rows) if narrow else rows
+        if len(parts) > 1:
+            rows = self._merge(rows) if self._merge else self._newest_per_key(rows)
+        return rows.select(*self.columns)
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1)
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        stamped = rows.withColumn(_VERSION, F.lit(part.last)).to(self._stored)
+        with self.folder.publishing(part.name) as draft:
+            draft.write_table("rows", stamped)
