@@ -1,29 +1,31 @@
-"""The tree ensembles for remaining life and for risk."""
+"""The tree ensembles for remaining life and for risk.
+
+Spark ML sends every row through every tree at every level, so a forest costs rows times trees.
+Here a forest is grown in groups of trees, side by side, each group on its own random shard of the
+rows. Every row still teaches, the cost falls by the number of groups, and because the groups differ
+more than bootstrap samples do, the error on held-out engines is no higher.
+"""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import READING_ID, UNIT
 from wearline.functions.numeric import floor_at_zero
-from wearline.learning.training import TrainingSet
+from wearline.learning.ensemble import Ensemble
+from wearline.learning.training import TrainingSet, tree_groups
 from wearline.operators.labels import balanced_weights
 from wearline.operators.metrics import BOOSTING, FOREST
+from wearline.session import concurrently
 
-Regressor = RandomForestRegressionModel | GBTRegressionModel
-
-# Spark grows trees level by level, at a cost that doubles with each level. On held-out engines,
-# forests deeper than this are no more accurate.
-FOREST_DEPTH = 6
+# Spark grows trees level by level, and keeps statistics for twice as many nodes at each.
+FOREST_DEPTH = 8
 LIFE_FOREST = {"featureSubsetStrategy": "0.7", "minInstancesPerNode": 3, "maxDepth": FOREST_DEPTH}
 RISK_FOREST = {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2, "maxDepth": FOREST_DEPTH}
 # Four levels are the most that keep a boosted tree within 31 leaves.
@@ -34,61 +36,60 @@ _WATCHED_ROW_RATIO = 10
 _MIN_ROWS_TO_WATCH = 500
 _LEAST_IMPROVEMENT = 1e-7
 # A boosting step does little work per row, so small tables are better off in few partitions.
-_BOOSTING_PARTITION_ROWS = 20_000
+_BOOSTING_PARTITION_ROWS = 5_000
 
 
-def fit_life_forest(training: TrainingSet, rows: DataFrame) -> RandomForestRegressionModel:
+def fit_life_forest(training: TrainingSet, rows: DataFrame) -> Ensemble:
     """Fit a random forest to the capped remaining life of some of the set's rows."""
-    settings = training.settings
-    forest = RandomForestRegressor(
-        labelCol="rul", numTrees=settings.n_estimators, seed=settings.random_state, **LIFE_FOREST
-    )
-    return forest.fit(training.space.assemble(rows))
+    return _grow_forest(training, rows, partial(RandomForestRegressor, labelCol="rul", **LIFE_FOREST))
 
 
-def fit_life_boosting(training: TrainingSet, rows: DataFrame) -> GBTRegressionModel:
-    """Fit up to ``n_estimators`` boosted trees to the capped remaining life."""
+def fit_life_boosting(training: TrainingSet, rows: DataFrame, stop_early: bool = True) -> Ensemble:
+    """Fit ``n_estimators`` boosted trees to the capped life, or fewer once more do not help."""
     settings = training.settings
     boosting = GBTRegressor(
         labelCol="rul", maxIter=settings.n_estimators, seed=settings.random_state, **LIFE_BOOSTING
     )
-    if training.row_count >= _MIN_ROWS_TO_WATCH:
+    if stop_early and training.row_count >= _MIN_ROWS_TO_WATCH:
         boosting.setParams(validationIndicatorCol="watched", validationTol=_LEAST_IMPROVEMENT)
-    watched = F.xxhash64(UNIT, READING_ID, F.lit(settings.random_state)) % _WATCHED_ROW_RATIO == 0
+    watched = F.xxhash64(F.lit(settings.random_state), UNIT, READING_ID) % _WATCHED_ROW_RATIO == 0
     packed = rows.coalesce(math.ceil(training.row_count / _BOOSTING_PARTITION_ROWS))
-    return boosting.fit(training.space.assemble(packed).withColumn("watched", watched))
+    return Ensemble((boosting.fit(training.space.assemble(packed).withColumn("watched", watched)),))
 
 
-def fit_risk_forest(training: TrainingSet, rows: DataFrame) -> RandomForestClassificationModel:
+def fit_risk_forest(training: TrainingSet, rows: DataFrame) -> Ensemble:
     """Fit a random forest to ``maintenance_due``, with both classes weighing the same in total."""
-    settings = training.settings
     weights = {row.maintenance_due: row.class_weight for row in balanced_weights(rows).collect()}
     weight = F.lit([weights.get(due, 0.0) for due in (0, 1)])[F.col("maintenance_due")]
     # Declaring both classes keeps the model two-sided even if only one of them occurs.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     weighted = rows.withColumn("weight", weight).withMetadata("maintenance_due", two_classes)
-    forest = RandomForestClassifier(
-        labelCol="maintenance_due",
-        weightCol="weight",
-        numTrees=settings.n_estimators,
-        seed=settings.random_state,
-        **RISK_FOREST,
-    )
-    return forest.fit(training.space.assemble(weighted))
+    options = {"labelCol": "maintenance_due", "weightCol": "weight", **RISK_FOREST}
+    return _grow_forest(training, weighted, partial(RandomForestClassifier, **options))
 
 
-# How to fit, and how to load, each candidate for the remaining-life model.
+# The candidates for the remaining-life model.
 FIT_REGRESSOR = {FOREST: fit_life_forest, BOOSTING: fit_life_boosting}
-REGRESSOR_TYPES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegressionModel}
 
 
-def with_life(assembled: DataFrame, regressor: Regressor) -> DataFrame:
+def with_life(assembled: DataFrame, regressor: Ensemble) -> DataFrame:
     """Add ``predicted_rul``, which is never negative."""
-    life = floor_at_zero(F.col("prediction")).alias("predicted_rul")
-    return regressor.transform(assembled).select(*assembled.columns, life)
+    predicted = regressor.predict(assembled, "predicted_rul")
+    return predicted.withColumn("predicted_rul", floor_at_zero(F.col("predicted_rul")))
 
 
-def with_risk(assembled: DataFrame, classifier: RandomForestClassificationModel) -> DataFrame:
+def with_risk(assembled: DataFrame, classifier: Ensemble) -> DataFrame:
     """Add ``risk``: the probability of failure within the maintenance horizon."""
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return classifier.transform(assembled).select(*assembled.columns, risk)
+    return classifier.predict(assembled, "risk")
+
+
+def _grow_forest(
+    training: TrainingSet, rows: DataFrame, forest: Callable[..., Estimator]
+) -> Ensemble:
+    seed = training.settings.random_state
+    assembled = training.space.assemble(rows)
+    fits = [
+        partial(forest(numTrees=trees, seed=seed + group).fit, training.shard(assembled, group))
+        for group, trees in enumerate(tree_groups(training.settings.n_estimators))
+    ]
+    return Ensemble(tuple(concurrently(rows.sparkSession, *fits)))

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, READING_ID, SIGNALS, UNIT
 from wearline.operators import features, labels, splits
 from wearline.operators.statistics import profile, varying
-from wearline.session import concurrently, materialize
+from wearline.session import concurrently
 from wearline.settings import EXPERIMENT, ExperimentSettings
+from wearline.sources.folders import Folder
 
-# Every partition keeps statistics for every tree node, so it should not be tiny; and the tree
-# learners hold a partition's rows in memory, so it must not be huge.
-_MIN_PARTITION_ROWS = 1_500
-_MAX_PARTITION_ROWS = 250_000
+# Forests are grown in groups of trees. Given enough rows, each group has a shard to itself.
+_MAX_GROUPS = 8
+_MIN_GROUP_TREES = 25
+_MIN_SHARD_ROWS = 1_000
+_SHARD = "shard"
+# Every partition keeps statistics for every tree node, so partitions should not be small.
+_FILE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,7 @@ class TrainingSet:
     space: FeatureSpace
     row_count: int
     engine_count: int
+    shards: int
     settings: ExperimentSettings
 
     @classmethod
@@ -86,7 +91,8 @@ class TrainingSet:
         kept = readings.select(*dict.fromkeys([READING_ID, UNIT, CYCLE, *signals]))
         featured = features.with_health_features(kept, sensors)
         labelled = labels.with_labels(featured, settings, engines.drop("row_count"))
-        rows = materialize(_deal_out(labelled, row_count))
+        shards = max(1, min(len(tree_groups(settings.n_estimators)), row_count // _MIN_SHARD_ROWS))
+        rows = _store_in_shards(labelled, row_count, shards, settings.random_state)
 
         development = rows.where(F.col("split_name") == splits.DEVELOPMENT)
         overall, learned = concurrently(
@@ -94,7 +100,12 @@ class TrainingSet:
         )
         names = (*signals, *varying(overall))
         space = FeatureSpace(names, tuple(learned[name].mean or 0.0 for name in names))
-        return cls(rows, space, row_count, sum(sizes.values()), settings)
+        return cls(rows, space, row_count, sum(sizes.values()), shards, settings)
+
+    def shard(self, rows: DataFrame, group: int) -> DataFrame:
+        """The part of some of the set's rows from which a group of trees learns."""
+        own = rows.where(F.col(_SHARD) == group % self.shards)
+        return own.coalesce(_files_per_shard(self.row_count, self.shards))
 
     @property
     def development(self) -> DataFrame:
@@ -112,16 +123,29 @@ class TrainingSet:
         return self.validation.where(F.col("rul_raw").isin(*labels.CHECKPOINT_LIVES))
 
 
-def _deal_out(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spread the rows evenly, whatever the engines' lengths, in an order that is reproducible.
+def tree_groups(trees: int) -> list[int]:
+    """The sizes of the groups in which a forest of this many trees is grown."""
+    groups = max(1, min(_MAX_GROUPS, trees // _MIN_GROUP_TREES))
+    return [len(range(group, trees, groups)) for group in range(groups)]
+
+
+def _files_per_shard(row_count: int, shards: int) -> int:
+    return math.ceil(row_count / shards / _FILE_ROWS)
+
+
+def _store_in_shards(rows: DataFrame, row_count: int, shards: int, seed: int) -> DataFrame:
+    """Deal the rows out evenly, whatever the engines' lengths, into a table in the shared folder.
 
-    Bootstrap draws follow the row order. Sorting by life also sends neighbouring rows to the same
-    tree nodes, which makes fitting faster.
+    Bootstrap draws follow the row order, so each file is sorted. Sorting by life also sends
+    neighbouring rows to the same tree nodes, which suits the processor's cache.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS)),
-        math.ceil(row_count / _MAX_PARTITION_ROWS),
+    files = shards * _files_per_shard(row_count, shards)
+    file_no = F.pmod(F.xxhash64(UNIT, READING_ID, F.lit(seed)), F.lit(files)).cast("int")
+    dealt = (
+        rows.withColumn(_SHARD, file_no % shards)
+        .repartitionById(files, file_no)
+        .sortWithinPartitions(_SHARD, "rul_raw", UNIT, READING_ID)
     )
-    dealt = rows.repartition(partitions, UNIT, READING_ID)
-    return dealt.sortWithinPartitions("rul_raw", UNIT, READING_ID)
+    folder = Folder.for_job(rows.sparkSession, None, "training")
+    folder.write_table("rows", dealt, partition_by=_SHARD)
+    return folder.read_table("rows")
