@@ -1,30 +1,25 @@
-"""Comparing results, and running the SQL restatements in DuckDB."""
+"""Reading outputs, comparing results, and running the SQL restatements in DuckDB."""
 
-import importlib
+import csv
+import importlib.util
+import io
+import json
 import math
-import pkgutil
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 
-from wearline import plans
 
-
-def queries_with_sql() -> dict[str, tuple[Callable, str]]:
-    """Every ready-made query that is restated in SQL, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql"):
-            statements = vars(importlib.import_module(module.name))
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                is_own = getattr(query, "__module__", None) == queries.__name__
-                if is_own and not name.startswith("_") and name.upper() in statements:
-                    found[name] = (query, statements[name.upper()])
-    return found
+def sql_for(job: Callable) -> str | None:
+    """The SQL that restates a job, if there is any."""
+    neighbour = f"{job.__module__}_sql"
+    if importlib.util.find_spec(neighbour) is None:
+        return None
+    return getattr(importlib.import_module(neighbour), job.__name__.upper(), None)
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -52,20 +47,34 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
         assert _close(got, wanted), f"got {got}, expected {wanted}"
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: dict):
-    """Run a block under other session settings."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield spark
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def relative_error(actual: pd.Series, predicted: pd.Series) -> float:
+    """The root mean squared error, in standard deviations of the truth."""
+    return math.sqrt(((predicted - actual) ** 2).mean(skipna=False)) / actual.std()
+
+
+def roc_area(is_due: pd.Series, risk: pd.Series) -> float:
+    """The chance that a due row has a higher risk than a healthy one."""
+    due, healthy = (is_due == 1).sum(), (is_due == 0).sum()
+    return (risk.rank()[is_due == 1].sum() - due * (due + 1) / 2) / (due * healthy)
+
+
+def read_csv(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder of CSV part files, in the order of the parts."""
+    parts = sorted(folder.glob("part-*"))
+    return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
+
+
+def read_json_lines(folder: Path) -> list[dict]:
+    """The records of a folder of JSON-lines part files, in the order of the parts."""
+    parts = sorted(folder.glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark would compute the rows."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def _plain(value):

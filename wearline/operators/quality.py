@@ -25,8 +25,9 @@ OUTSIDE_RATE_LIMIT = 0.01
 # The counts of ``engine_checks`` that must all be zero for an engine to pass.
 HARD_CHECKS = ("missing_values", "duplicate_cycles", "order_breaks")
 
-# 2^14 registers per distinct-count sketch, for a standard error of 0.8%.
+# A distinct-count sketch keeps 2^14 hashes, for a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 1_000
 
 
 class NormalRange(NamedTuple):
@@ -46,6 +47,10 @@ class Check(NamedTuple):
     detail: str
 
 
+class TelemetryRejected(RuntimeError):
+    """Telemetry failed a hard check, and must be corrected before it is used."""
+
+
 def normal_ranges(training: DataFrame) -> dict[str, NormalRange]:
     """The exact normal range of each signal that varies in training."""
     profiles = varying(profile(training, SIGNALS))
@@ -212,21 +217,36 @@ def quality_report(
     )
 
 
+def enforce(report: DataFrame) -> None:
+    """Raise ``TelemetryRejected`` if any check of a quality report failed."""
+    failed = [line.check_name for line in report.where(F.col("status") == FAIL).collect()]
+    if failed:
+        raise TelemetryRejected(f"Inference is blocked by these checks: {', '.join(failed)}")
+
+
 def estimate_activity(readings: DataFrame) -> DataFrame:
-    """Exact rows and estimated distinct engines and cycles, per UTC month and for ``all``."""
-    months = readings.groupBy(utc_month("recorded_at").alias("month")).agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_agg(UNIT, _SKETCH_BITS).alias("engines"),
-        F.hll_sketch_agg(F.xxhash64(UNIT, CYCLE), _SKETCH_BITS).alias("engine_cycles"),
+    """Exact rows and estimated distinct engines and cycles, per UTC month and for ``all``.
+
+    A theta sketch keeps the smallest hashes it has seen, so neither repeats nor the order of rows
+    affect it. A month's sketches are merged in two steps, so that no task receives them all.
+    """
+    keys = {"engines": F.col(UNIT), "engine_cycles": F.xxhash64(UNIT, CYCLE)}
+    lane = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    partial = (
+        readings.withColumn("lane", lane)
+        .groupBy(utc_month("recorded_at").alias("month"), "lane")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.theta_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()),
+        )
     )
     totals = [
         _sum(F.col("row_count")).alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("engines")).alias("engines"),
-        F.hll_sketch_estimate(F.hll_union_agg("engine_cycles")).alias("engine_cycles"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(n, _SKETCH_BITS)).alias(n) for n in keys),
     ]
     label = F.substring(F.col("month").cast("string"), 1, len("YYYY-MM"))
-    overall = months.agg(*totals).withColumn("period_label", F.lit("all"))
-    return months.groupBy(label.alias("period_label")).agg(*totals).unionByName(overall)
+    overall = partial.agg(*totals).withColumn("period_label", F.lit("all"))
+    return partial.groupBy(label.alias("period_label")).agg(*totals).unionByName(overall)
 
 
 def _outside(signal: str, limits: NormalRange) -> tuple[str, str]:

@@ -13,6 +13,9 @@ from wearline.session import materialize
 
 RECENCY = "recency"
 
+# One task merges every partition's share of a top list, so longer lists call for ``rank_all``.
+MAX_TOP_LIST = 1_000
+
 # monotonically_increasing_id holds the partition above these bits and the row's index in them.
 _ROW_BITS = 33
 

@@ -1,5 +1,7 @@
 """From the score log to alerts, triage, the work queue and its audit log."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from wearline.sources import audit
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def persistent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's current run of threshold breaches, which tells lasting risk from noise."""
@@ -101,7 +105,8 @@ def calibrated_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue under limits learned afresh from the backtest instead of those in force.
 
     Risk is calibrated, and threshold, interval radius and outlier limit all come from engines that
-    the monitoring service did not learn from.
+    the monitoring service did not learn from. That takes two such engines at least; with fewer, the
+    limits in force stay.
     """
     checkpoints = materialize(backtest_checkpoints(spark, data_dir))
     policy, interval, outlier_limit = concurrently(
@@ -110,11 +115,14 @@ def calibrated_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: conformal.conformal_radius(checkpoints, OPERATIONS.interval_alpha),
         lambda: outliers.outlier_limit(backtest_cycles(spark, data_dir)),
     )
-    if interval.radius is None:
-        raise ValueError("The backtest has no checkpoint from which limits could be learned")
-    limits = DecisionLimits(policy.threshold, interval.radius, outlier_limit)
-    calibrated = policy.calibrator.replace_risk(_model_outputs(spark, data_dir))
-    return triage.work_queue(triage.triage_scores(calibrated, limits))
+    scores, limits = _model_outputs(spark, data_dir), LIMITS
+    if policy.policy_engines:
+        scores = policy.calibrator.replace_risk(scores)
+        limits = DecisionLimits(policy.threshold, interval.radius, outlier_limit)
+    else:
+        _log.warning("The backtest is too small to learn limits from; keeping those in force")
+        scores = scores.withColumnRenamed("risk", "raw_risk").withColumn("risk", F.col("raw_risk"))
+    return triage.work_queue(triage.triage_scores(scores, limits))
 
 
 def _model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

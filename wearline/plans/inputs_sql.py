@@ -11,8 +11,11 @@ ROLLING_FEATURES = [f"{sensor}_{kind}_5" for sensor in SENSORS for kind in ("mea
 
 
 def number(column: str) -> str:
-    """A column's value, with NaN as null."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """A column's value, with NaN as null.
+
+    NaN is recognised by its text, because DuckDB can optimise ``isnan`` away on Parquet columns.
+    """
+    return f"CASE WHEN {column}::VARCHAR NOT LIKE '%nan' THEN {column} END"
 
 
 def readings(name: str) -> str:
@@ -56,7 +59,7 @@ def quantile(values: str, numerator: int | str, denominator: int) -> str:
 
 def standing(table: str, name: str, outputs: list[str]) -> str:
     """The first complete score of each engine and cycle."""
-    complete = " AND ".join(f"NOT isnan({column})" for column in outputs)
+    complete = " AND ".join(f"{number(column)} IS NOT NULL" for column in outputs)
     return f"""{name} AS (
         SELECT *, greatest(rul_estimate, 0) AS predicted_rul FROM {table} WHERE {complete}
         QUALIFY row_number() OVER (PARTITION BY unit_number, time_in_cycles ORDER BY score_id) = 1)"""

@@ -27,16 +27,19 @@ def constant_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_quality_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The five checks on the fleet's readings, and whether they block inference.
 
-    Also publishes them as CSV, with a detail column that names any absent columns.
+    Also publishes them as CSV, with a detail column that names any absent columns. With ``strict``
+    a failed check then raises an error, which stops whatever was scheduled to follow.
     """
     ranges = quality.normal_ranges(read_table(spark, data_dir, "train_readings"))
     report = quality.quality_report(read_as_stored(spark, data_dir, "fleet_readings"), ranges)
     with Folder.for_job(spark, output_dir, "quality").new_version() as draft:
         draft.write_csv("quality_report", report)
+    if strict:
+        quality.enforce(report)
     return report.drop("detail")
 
 
