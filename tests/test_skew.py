@@ -31,7 +31,8 @@ def skewed(strained):
 
 
 def test_only_hot_engines_are_cut_even_within_one_cycle(skewed):
-    cuts = Segments.of(skewed, ORDER).cuts
+    segments = Segments.of(skewed, ORDER)
+    cuts = segments.sample.iloc[list(segments.cuts)].to_numpy()
     assert {unit for unit, _, _ in cuts} == {7, 8}
     assert sum((unit, cycle) == (8, 5) for unit, cycle, _ in cuts) >= 2
 

@@ -18,6 +18,8 @@ WINDOW_ROWS = 5
 LOOKBACK = WINDOW_ROWS - 1
 IS_ENDPOINT = "is_endpoint"
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
+
 
 def mean_of(sensor: str) -> str:
     """The name of a sensor's rolling mean."""
@@ -45,33 +47,20 @@ def sensors_rolled_in(features: Iterable[str]) -> list[str]:
     return [sensor for sensor in SENSORS if not wanted.isdisjoint(rolling_names([sensor]))]
 
 
-def rolling_expressions(sensors: Iterable[str]) -> list[str]:
-    """SQL for the rolling features, given each sensor's lags.
-
-    Null values take a place in the window but do not enter the statistics. The deviation comes from
-    the differences between the window's values, so it is exactly 0 when they are equal and loses no
-    digits to a large mean. This is about three times faster than aggregates over a sliding frame.
-    """
-    expressions = []
-    for sensor in sensors:
-        window = [lagged(sensor, steps) for steps in reversed(range(WINDOW_ROWS))]
-        count = " + ".join(f"if({value} IS NULL, 0D, 1D)" for value in window)
-        total = " + ".join(f"coalesce({value}, 0D)" for value in window)
-        spread = " + ".join(
-            f"coalesce(({a} - {b}) * ({a} - {b}), 0D)" for a, b in combinations(window, 2)
-        )
-        expressions.append(f"try_divide({total}, {count}) AS {mean_of(sensor)}")
-        expressions.append(f"sqrt({spread}) / greatest({count}, 1D) AS {deviation_of(sensor)}")
-    return expressions
-
-
 def with_health_features(
     readings: DataFrame, sensors: Sequence[str], segments: Segments | None = None
 ) -> DataFrame:
     """Add the rolling features of the given sensors to every reading."""
     segments = segments or Segments.of(readings, READING_ORDER)
-    with_lags = segments.with_lags(readings, sensors, LOOKBACK)
-    return with_lags.selectExpr(*readings.columns, *rolling_expressions(sensors))
+    return roll_up(segments.with_lags(readings, sensors, LOOKBACK), sensors, readings.columns)
+
+
+def roll_up(with_lags: DataFrame, sensors: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Turn the sensors' lags into rolling features, which follow the ``keep`` expressions."""
+    rolled = with_lags.selectExpr(*keep, *_rolling_expressions(sensors))
+    # This merges no partitions. It only stops Spark from fusing the next step into this one, whose
+    # generated code is too large to compile whole; that would halve the speed of both.
+    return rolled.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
 def endpoints(readings: DataFrame) -> DataFrame:
@@ -96,10 +85,10 @@ def engine_tails(readings: DataFrame, depth: int = 1) -> DataFrame:
     rows up to it and those after it are trimmed separately. The tails of two sets of readings
     contain the tail of their union, which lets a stream keep tails instead of histories.
     """
-    ends = readings.groupBy(UNIT).agg(at_endpoint(READING_ORDER, READING_ID).alias("end"))
-    ends = ends.selectExpr(UNIT, f"end.{CYCLE} AS _end_cycle", f"end.{READING_ID} AS _end_id")
+    bounds = materialize(_tail_bounds(readings, depth + LOOKBACK))
+    near_end = lookup(readings, bounds, [UNIT]).where(F.col(CYCLE) >= F.col("_start_cycle"))
     is_endpoint = F.col(READING_ID) == F.col("_end_id")
-    marked = lookup(readings, materialize(ends), [UNIT]).withColumns(
+    marked = near_end.withColumns(
         {IS_ENDPOINT: is_endpoint, "_resent": (F.col(CYCLE) == F.col("_end_cycle")) & ~is_endpoint}
     )
     trimmed = newest_rows(marked, depth + LOOKBACK, READING_ORDER, (UNIT, "_resent"))
@@ -108,10 +97,10 @@ def engine_tails(readings: DataFrame, depth: int = 1) -> DataFrame:
 
 def tail_features(tails: DataFrame, sensors: Sequence[str], depth: int = 0) -> DataFrame:
     """The endpoints and last ``depth`` rows of ``engine_tails``, with features and ``recency``."""
-    featured = with_health_features(tails, sensors, Segments(READING_ORDER))
     newest_first = Window.partitionBy(UNIT).orderBy(*(F.desc(key) for key in READING_ORDER))
-    ranked = featured.withColumn(RECENCY, F.row_number().over(newest_first))
-    return ranked.where(F.col(IS_ENDPOINT) | (F.col(RECENCY) <= depth))
+    ranked = tails.withColumn(RECENCY, F.row_number().over(newest_first))
+    featured = with_health_features(ranked, sensors, Segments(READING_ORDER))
+    return featured.where(F.col(IS_ENDPOINT) | (F.col(RECENCY) <= depth))
 
 
 def recent_features(readings: DataFrame, features: Iterable[str], depth: int = 0) -> DataFrame:
@@ -138,3 +127,50 @@ def melt(readings: DataFrame) -> DataFrame:
     keys = [READING_ID, UNIT, CYCLE]
     long_form = readings.unpivot(keys, list(MEASUREMENTS), "signal_name", "signal_value")
     return long_form.select(READING_ID, "signal_name", UNIT, CYCLE, "signal_value")
+
+
+def _rolling_expressions(sensors: Iterable[str]) -> list[str]:
+    """SQL for the rolling features, given each sensor's lags.
+
+    Null values take a place in the window but do not enter the statistics. The deviation comes from
+    the differences between the window's values, so it is exactly 0 when they are equal and loses no
+    digits to a large mean. This is about three times faster than aggregates over a sliding frame.
+    """
+    expressions = []
+    for sensor in sensors:
+        window = [lagged(sensor, steps) for steps in reversed(range(WINDOW_ROWS))]
+        count = " + ".join(f"if({value} IS NULL, 0D, 1D)" for value in window)
+        total = " + ".join(f"coalesce({value}, 0D)" for value in window)
+        spread = " + ".join(
+            f"coalesce(({a} - {b}) * ({a} - {b}), 0D)" for a, b in combinations(window, 2)
+        )
+        expressions.append(f"try_divide({total}, {count}) AS {mean_of(sensor)}")
+        expressions.append(f"sqrt({spread}) / greatest({count}, 1D) AS {deviation_of(sensor)}")
+    return expressions
+
+
+def _tail_bounds(readings: DataFrame, rows: int) -> DataFrame:
+    """Per engine, its endpoint and a cycle from which at least ``rows`` readings lead up to it.
+
+    Keys are counted in blocks of cycles, so that most readings need be neither sorted nor shuffled.
+    """
+    blocks = readings.groupBy(UNIT, F.floor(F.col(CYCLE) / rows).alias("block")).agg(
+        F.count("*").alias("size"),
+        F.min(CYCLE).alias("start"),
+        at_endpoint(READING_ORDER, READING_ID).alias("end"),
+    )
+    newer = Window.partitionBy(UNIT).orderBy(RECENCY).rowsBetween(Window.unboundedPreceding, -1)
+    # The newest block does not count, as it may hold nothing but copies of the endpoint.
+    collected = F.sum(F.when(F.col(RECENCY) > 1, F.col("size"))).over(newer)
+    end = F.min_by("end", RECENCY)
+    return (
+        newest_rows(blocks, rows + 1, ["block"])
+        .withColumn("collected", F.coalesce(collected, F.lit(0)))
+        .where(F.col("collected") < rows)
+        .groupBy(UNIT)
+        .agg(
+            F.min("start").alias("_start_cycle"),
+            end[CYCLE].alias("_end_cycle"),
+            end[READING_ID].alias("_end_id"),
+        )
+    )

@@ -13,7 +13,7 @@ from wearline.functions.literals import small_table
 from wearline.functions.numeric import count_nulls, count_true
 from wearline.operators.joins import lookup
 from wearline.operators.segments import Segments, lagged
-from wearline.operators.statistics import exact_quantiles, profile, varying
+from wearline.operators.statistics import profile, quantiles, varying
 from wearline.session import concurrently, materialize
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -51,12 +51,13 @@ class TelemetryRejected(RuntimeError):
     """Telemetry failed a hard check, and must be corrected before it is used."""
 
 
-def normal_ranges(training: DataFrame) -> dict[str, NormalRange]:
-    """The exact normal range of each signal that varies in training."""
+def normal_ranges(training: DataFrame, rank_error: float = 0.0) -> dict[str, NormalRange]:
+    """The normal range of each signal that varies in training; exact unless an error is allowed."""
     profiles = varying(profile(training, SIGNALS))
+    bounds = quantiles(training, profiles, RANGE_LEVELS, rank_error)
     return {
         signal: NormalRange(profiles[signal].count, lower.value, upper.value)
-        for signal, (lower, upper) in exact_quantiles(training, profiles, RANGE_LEVELS).items()
+        for signal, (lower, upper) in bounds.items()
     }
 
 

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from wearline.columns import UNIT
 from wearline.functions.literals import count_at_most, records
-from wearline.operators.ranking import RECENCY, newest_rows
 from wearline.session import MIN_SEGMENT_ROWS, size_limit
 
-SAMPLES_PER_SEGMENT = 20
+SAMPLES_PER_SEGMENT = 64
 
 _SEGMENTS_PER_PARTITION = 4
-_MAX_SEGMENTS = 50_000
+_MAX_SEGMENTS = 30_000
 _SEGMENT = "_segment"
 _BORROWED = "_borrowed"
 
@@ -34,7 +33,7 @@ def lagged(column: str, steps: int) -> str:
 def sample_keys(keys: DataFrame) -> pd.DataFrame:
     """A sample in which ``SAMPLES_PER_SEGMENT`` rows stand for as many as one task should take.
 
-    It has about a million rows at most, and none if a single task can take the whole input.
+    It has about two million rows at most, and none if a single task can take the whole input.
     """
     spark = keys.sparkSession
     row_count = keys.count()
@@ -50,50 +49,41 @@ def sample_keys(keys: DataFrame) -> pd.DataFrame:
 class Segments:
     """A division of each group's ordered rows into pieces that one task can handle.
 
-    ``order`` must be unique and free of nulls within a group. ``cuts`` holds, sorted, the group and
-    order values of the rows that start a further segment. Without cuts every group stays whole,
-    which suits rows that were already reduced to a few per group.
+    ``order`` must be unique and free of nulls within a group. ``cuts`` are places in ``sample``,
+    the sorted keys of some of the rows; the row at each starts a further segment of its group.
+    Without cuts every group stays whole, which suits rows that were already trimmed per group.
     """
 
     order: tuple[str, ...]
     group: str = UNIT
-    cuts: tuple[tuple, ...] = ()
+    sample: pd.DataFrame | None = None
+    cuts: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], group: str = UNIT) -> "Segments":
-        """Find the cuts for these rows, reading only their key columns.
-
-        Every segment that is followed by another has at least ``SAMPLES_PER_SEGMENT`` rows.
-        """
-        sample = sample_keys(rows.select(group, *order)).sort_values([group, *order])
+        """Find the cuts for these rows, reading only their key columns."""
+        keys = [group, *order]
+        sample = sample_keys(rows.select(*keys)).sort_values(keys, ignore_index=True)
         place = sample.groupby(group).cumcount()
-        starts = sample[(place > 0) & (place % SAMPLES_PER_SEGMENT == 0)]
-        return cls(tuple(order), group, tuple(starts.itertuples(index=False, name=None)))
+        cuts = sample.index[(place > 0) & (place % SAMPLES_PER_SEGMENT == 0)]
+        return cls(tuple(order), group, sample, tuple(cuts))
 
     def with_lags(self, rows: DataFrame, columns: Sequence[str], steps: int) -> DataFrame:
         """Add the columns' values from 1 to ``steps`` rows before, named by ``lagged``.
 
-        Each segment borrows the last rows of the one before it, so the rows are shuffled once.
+        The rows are read once and shuffled once.
         """
-        if steps > SAMPLES_PER_SEGMENT:
-            raise ValueError(f"Cannot look back more than {SAMPLES_PER_SEGMENT} rows")
-        if steps == 0 or not columns:
-            return rows
+        if steps >= SAMPLES_PER_SEGMENT:
+            raise ValueError(f"Cannot look back {SAMPLES_PER_SEGMENT} rows or more")
         lags = [
             f"lag({column}, {step}) OVER ({self._window}) AS {lagged(column, step)}"
             for step in range(1, steps + 1)
             for column in columns
         ]
-        if not self.cuts:
+        if not self.cuts or not lags:
             return rows.selectExpr("*", *lags)
-        own = self._numbered(rows).withColumn(_BORROWED, F.lit(False))
-        borrowed = (
-            newest_rows(own.where(self._is_cut()), steps, self.order, (self.group, _SEGMENT))
-            .drop(RECENCY)
-            .withColumns({_SEGMENT: F.col(_SEGMENT) + 1, _BORROWED: F.lit(True)})
-        )
-        padded = own.unionByName(borrowed).selectExpr("*", *lags)
-        return padded.where(~F.col(_BORROWED)).drop(_SEGMENT, _BORROWED)
+        padded = self._overlapping(rows, steps).selectExpr("*", *lags)
+        return padded.where(F.col(_BORROWED) == 0).drop(_SEGMENT, _BORROWED)
 
     def with_count_before(self, rows: DataFrame, condition: str, name: str) -> DataFrame:
         """Add the number of the group's earlier rows for which a SQL condition holds."""
@@ -101,7 +91,7 @@ class Segments:
         within = F.expr(f"count_if({condition}) OVER ({frame})")
         if not self.cuts:
             return rows.withColumn(name, within)
-        own = self._numbered(rows)
+        own = rows.withColumn(_SEGMENT, self._marks_passed(rows, self.cuts))
         earlier = Window.partitionBy(self.group).orderBy(_SEGMENT)
         # At most two rows per cut, which bounds both this window and the broadcast.
         carried = (
@@ -125,11 +115,23 @@ class Segments:
         partition = f"{self.group}, {_SEGMENT}" if self.cuts else self.group
         return f"PARTITION BY {partition} ORDER BY {', '.join(self.order)}"
 
-    def _is_cut(self) -> Column:
-        return F.col(self.group).isin(sorted({cut[0] for cut in self.cuts}))
+    def _overlapping(self, rows: DataFrame, steps: int) -> DataFrame:
+        """Assign the rows to segments, and lend those shortly before a cut to the next as well.
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
+        Lending starts ``steps`` sampled rows before the cut, so at least that many rows are lent.
+        """
+        marks = [place for cut in self.cuts for place in (cut - steps, cut)]
+        segments = "sequence(shiftright(_passed, 1), shiftright(_passed + 1, 1))"
+        return rows.withColumn("_passed", self._marks_passed(rows, marks)).selectExpr(
+            *rows.columns, f"posexplode({segments}) AS ({_BORROWED}, {_SEGMENT})"
+        )
+
+    def _marks_passed(self, rows: DataFrame, places: Sequence[int]) -> Column:
+        """How many of these sampled keys a row of a cut group has reached; 0 for other groups."""
         keys = [self.group, *self.order]
-        cuts = records(self.cuts, rows.select(*keys).schema)
-        cuts_passed = count_at_most(cuts, len(self.cuts), F.struct(*keys))
-        return rows.withColumn(_SEGMENT, F.when(self._is_cut(), cuts_passed).otherwise(0))
+        marks = self.sample.iloc[list(places)].itertuples(index=False, name=None)
+        passed = count_at_most(records(marks, rows.select(*keys).schema), len(places), F.struct(*keys))
+        return F.when(self._is_cut(), passed).otherwise(0)
+
+    def _is_cut(self) -> Column:
+        return F.col(self.group).isin(self.sample[self.group].iloc[list(self.cuts)].unique().tolist())

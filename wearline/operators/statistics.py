@@ -1,4 +1,4 @@
-"""Moments and exact quantiles of many columns at once.
+"""Moments and quantiles of many columns at once.
 
 Spark's exact ``percentile`` holds every distinct value of a column in the memory of one task. Here
 quantiles are found by narrowing instead: a pass counts the values in a bounded number of buckets,
@@ -8,7 +8,7 @@ Only bucket counts are ever shuffled or collected.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -93,19 +93,11 @@ def exact_quantiles(
         for column, summary in profiles.items()
         if summary.count
     }
-    spans = {}
-    for column, wanted in positions.items():
-        summary = profiles[column]
-        everything = _Span(column, summary.minimum, summary.maximum, 0, summary.count)
-        for position in wanted:
-            spans[column, math.floor(position)] = spans[column, math.ceil(position)] = everything
-
-    while unsettled := sorted({span for span in spans.values() if span.low < span.high}):
-        buckets = _count_buckets(rows, unsettled)
-        for (column, rank), span in spans.items():
-            if span in buckets:
-                spans[column, rank] = _bucket_holding(rank, span, buckets[span])
-
+    ranks = {
+        column: [rank for at in wanted for rank in (math.floor(at), math.ceil(at))]
+        for column, wanted in positions.items()
+    }
+    spans = _locate(rows, profiles, ranks, rank_error=0.0)
     return {
         column: [
             _interpolate(spans[column, math.floor(at)], spans[column, math.ceil(at)], float(at % 1))
@@ -121,28 +113,53 @@ def column_quantiles(rows: DataFrame, column: str, levels: Sequence[Fraction]) -
     return [quantile.value for quantile in found.get(column, [])]
 
 
-def sketched_quantiles(
-    rows: DataFrame, columns: Sequence[str], levels: Iterable[Fraction], rank_error: float
-) -> DataFrame:
-    """Approximate quantiles of the columns that vary, from a single pass.
+def approximate_quantiles(
+    rows: DataFrame, profiles: Mapping[str, Profile], levels: Sequence[Fraction], rank_error: float
+) -> dict[str, list[Quantile]]:
+    """Values of each column whose ranks are off by at most ``rank_error`` times its count.
 
-    Each is a value of its column whose rank is off by at most ``rank_error`` times the count.
-    Returns ``column_name``, ``value_count`` and the array ``quantiles``.
+    Narrowing stops as soon as a bucket is that small, so the passes do not grow with the table.
     """
-    # Half of the allowance is kept in reserve for the rounding of ranks when sketches are merged.
-    sketch = F.percentile_approx(VALUE, [float(level) for level in levels], round(2 / rank_error))
-    return (
-        cells(rows, columns)
-        .groupBy(COLUMN_NO)
-        .agg(
-            F.count(VALUE).alias("value_count"),
-            F.var_samp(VALUE).alias("variance"),
-            sketch.alias("quantiles"),
-        )
-        .where(F.col("variance") > VARIANCE_FLOOR)
-        .withColumn("column_name", F.lit(list(columns))[F.col(COLUMN_NO)])
-        .select("column_name", "value_count", "quantiles")
-    )
+    ranks = {
+        column: [max(0, round(level * summary.count) - 1) for level in levels]
+        for column, summary in profiles.items()
+        if summary.count
+    }
+    spans = _locate(rows, profiles, ranks, rank_error)
+    return {
+        column: [Quantile(spans[column, rank].low, spans[column, rank].below) for rank in wanted]
+        for column, wanted in ranks.items()
+    }
+
+
+def quantiles(
+    rows: DataFrame, profiles: Mapping[str, Profile], levels: Sequence[Fraction], rank_error: float
+) -> dict[str, list[Quantile]]:
+    """Approximate quantiles if any rank error is allowed, and else exact ones."""
+    if rank_error:
+        return approximate_quantiles(rows, profiles, levels, rank_error)
+    return exact_quantiles(rows, profiles, levels)
+
+
+def _locate(
+    rows: DataFrame, profiles: Mapping[str, Profile], ranks: Mapping[str, list[int]], rank_error: float
+) -> dict[tuple[str, int], _Span]:
+    """For each column and rank from 0, a span around it that has one value or is small enough."""
+    spans = {
+        (column, rank): _Span(column, summary.minimum, summary.maximum, 0, summary.count)
+        for column, summary in profiles.items()
+        for rank in ranks.get(column, [])
+    }
+
+    def is_open(span: _Span) -> bool:
+        return span.low < span.high and span.size > rank_error * profiles[span.column].count
+
+    while unsettled := sorted(set(filter(is_open, spans.values()))):
+        buckets = _count_buckets(rows, unsettled)
+        for (column, rank), span in spans.items():
+            if is_open(span):
+                spans[column, rank] = _bucket_holding(rank, span, buckets[span])
+    return spans
 
 
 def _count_buckets(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, pd.DataFrame]:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import MEASUREMENTS, SIGNALS, UNIT
+from wearline.columns import MEASUREMENTS, UNIT
 from wearline.functions.literals import small_table
 from wearline.functions.numeric import count_nulls, flag, snap
 from wearline.operators import drift, features, forests, metrics, outliers, quality
 from wearline.operators.release import Evidence, decide_release
-from wearline.operators.statistics import profile, varying
+from wearline.operators.statistics import profile
 from wearline.plans.inputs import backtest_cycles, current_fleet, fleet_predictions
 from wearline.session import concurrently, materialize
 from wearline.settings import LIMITS
@@ -22,8 +22,7 @@ _FEATURE_DECIMALS = 6
 
 def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each varying signal's drift from training to fleet; also published as CSV, worst first."""
-    training = read_table(spark, data_dir, "train_readings")
-    baseline = drift.exact_baseline(training, varying(profile(training, SIGNALS)))
+    baseline = drift.signal_baseline(read_table(spark, data_dir, "train_readings"))
     report = drift.measure_drift(read_table(spark, data_dir, "fleet_readings"), baseline)
     with Folder.for_job(spark, output_dir, "drift").new_version() as draft:
         draft.write_csv("drift_report", report)
@@ -32,8 +31,7 @@ def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def approx_drift_report(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Drift over bins cut at approximate training deciles, which are reported too."""
-    training = read_table(spark, data_dir, "train_readings")
-    baseline = drift.sketched_baseline(training, SIGNALS, rank_error)
+    baseline = drift.signal_baseline(read_table(spark, data_dir, "train_readings"), rank_error)
     counts = drift.bin_counts(read_table(spark, data_dir, "fleet_readings"), baseline)
     return drift.stability(counts, baseline)
 
@@ -55,7 +53,7 @@ def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(watched_values("train_readings")),
         lambda: watched_values("fleet_readings"),
     )
-    return drift.measure_drift(fleet, drift.exact_baseline(training, profile(training, watched)))
+    return drift.measure_drift(fleet, drift.learn_baseline(training, profile(training, watched)))
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def worst_drift() -> float | None:
         training = read_table(spark, data_dir, "train_readings")
-        baseline = drift.exact_baseline(training, profile(training, MEASUREMENTS))
+        baseline = drift.learn_baseline(training, profile(training, MEASUREMENTS))
         return drift.measure_drift(readings, baseline).agg(F.max("psi")).first()[0]
 
     def outlier_rate_and_coverage() -> tuple[float | None, float | None]:

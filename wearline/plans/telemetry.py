@@ -72,26 +72,14 @@ def out_of_order_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each varying signal's normal range: its exact 0.1% and 99.9% training quantiles."""
-    ranges = quality.normal_ranges(read_table(spark, data_dir, "train_readings"))
-    return small_table(
-        spark,
-        ((signal, *limits) for signal, limits in ranges.items()),
-        "signal_name string, value_count bigint, lower_bound double, upper_bound double",
-    )
+    return _range_table(spark, data_dir, rank_error=0.0)
 
 
 def approx_reference_ranges(
     spark: SparkSession, data_dir: str, rank_error: float = 0.0001
 ) -> DataFrame:
-    """The normal ranges from a single pass, each bound within ``rank_error`` of its true rank."""
-    training = read_table(spark, data_dir, "train_readings")
-    sketches = statistics.sketched_quantiles(training, SIGNALS, quality.RANGE_LEVELS, rank_error)
-    return sketches.selectExpr(
-        "column_name AS signal_name",
-        "value_count",
-        "quantiles[0] AS lower_bound",
-        "quantiles[1] AS upper_bound",
-    )
+    """The normal ranges in fewer passes, each bound within ``rank_error`` of its true rank."""
+    return _range_table(spark, data_dir, rank_error)
 
 
 def out_of_range_by_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +96,12 @@ def melt_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick profile of the feed: rows, and estimated engines and cycles, by month and overall."""
     return quality.estimate_activity(read_table(spark, data_dir, "fleet_readings"))
+
+
+def _range_table(spark: SparkSession, data_dir: str, rank_error: float) -> DataFrame:
+    ranges = quality.normal_ranges(read_table(spark, data_dir, "train_readings"), rank_error)
+    return small_table(
+        spark,
+        ((signal, *limits) for signal, limits in ranges.items()),
+        "signal_name string, value_count bigint, lower_bound double, upper_bound double",
+    )

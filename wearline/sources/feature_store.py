@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, READING_ID, READING_ORDER, SENSORS, UNIT
-from wearline.operators.features import LOOKBACK, rolling_expressions, rolling_names
+from wearline.operators.features import LOOKBACK, roll_up, rolling_names
 from wearline.operators.joins import lookup
 from wearline.operators.ranking import newest_rows
 from wearline.operators.segments import Segments, lagged
@@ -67,5 +67,4 @@ def _changes(readings: DataFrame) -> DataFrame:
     with_lags = segments.with_lags(readings, [*SENSORS, "is_new"], LOOKBACK)
     affected = " OR ".join(lagged("is_new", steps) for steps in range(LOOKBACK + 1))
     change_type = "if(is_new, 'insert', 'update') AS change_type"
-    features = rolling_expressions(SENSORS)
-    return with_lags.where(affected).selectExpr(*_KEYS, *SENSORS, change_type, *features)
+    return roll_up(with_lags.where(affected), SENSORS, [*_KEYS, *SENSORS, change_type])

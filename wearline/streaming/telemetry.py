@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, MEASUREMENTS, READING_ID, SIGNALS, UNIT
+from wearline.columns import CYCLE, MEASUREMENTS, READING_ID, UNIT
 from wearline.functions.dates import utc_date, utc_month
 from wearline.functions.numeric import count_nulls
 from wearline.operators import drift, features, quality
-from wearline.operators.statistics import profile, varying
 from wearline.session import materialize
 from wearline.sources.folders import Folder
 from wearline.sources.keyed_table import KeyedTable
@@ -98,9 +97,7 @@ class MonthlyDrift(StreamJob):
 
     def __init__(self, folder: Folder, training: DataFrame) -> None:
         super().__init__(folder)
-        baseline = self.pinned(
-            "baseline", lambda: drift.exact_baseline(training, varying(profile(training, SIGNALS)))
-        )
+        baseline = self.pinned("baseline", lambda: drift.signal_baseline(training))
         self.baseline = {name: drift.Distribution(*known) for name, known in baseline.items()}
         self.table = KeyedTable(
             folder / "drift",
