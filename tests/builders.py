@@ -32,7 +32,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     if name == "run_history":
         return pa.Table.from_pylist(rows, pa.Table.from_pylist([run(1, "{}")]).schema)
     fields = (field.split() for field in SCHEMAS[name].split(", "))
-    return pa.Table.from_pylist(rows, pa.schema([(column, _TYPES[kind]) for column, kind in fields]))
+    schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -105,7 +106,9 @@ def wearing_engines(lives: dict[int, int], seed: int, unseen: dict[int, int] | N
     for unit, life in lives.items():
         for cycle in range(1, life - (unseen or {}).get(unit, 0) + 1):
             wear = math.exp((cycle - life) / 40)
-            values = {f"sensor_{n}": round(100 * n + n * wear + rng.gauss(0, 0.05), 2) for n in (1, 2)}
+            values = {
+                f"sensor_{n}": round(100 * n + n * wear + rng.gauss(0, 0.05), 2) for n in (1, 2)
+            }
             rows.append(reading(len(rows) + 1, unit, cycle, setting_1=rng.random(), **values))
     return rows
 
@@ -131,7 +134,7 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 
 def _damage(rows: list[dict], seed: int) -> list[dict]:
-    """Lose, blank, resend and delay readings; resend one engine's newest cycle a great many times."""
+    """Lose, blank, resend and delay readings; resend one engine's newest cycle 300 times."""
     rng, damaged = random.Random(seed), []
     for row in rows:
         if row["time_in_cycles"] > 1 and rng.random() < 0.04:
@@ -150,10 +153,11 @@ def _damage(rows: list[dict], seed: int) -> list[dict]:
 def _score_log(lives: dict[int, int], seed: int, repeat_ids: bool) -> list[dict]:
     """Scores that often lie exactly on a limit, with failed calls, rescoring and late rows."""
     rng, rows = random.Random(seed), []
+    breaches = [0.14, 0.2, 0.29, 0.4, 0.57, 0.6, 0.65, 0.8, 1.0]
     for unit, life in lives.items():
         for cycle in range(1, life + 1):
             near_failure = life - cycle <= 30 or 100 < cycle < 300
-            risks = [0.14, 0.2, 0.29, 0.4, 0.57, 0.6, 0.65, 0.8, 1.0] if near_failure else [0.0, 0.14]
+            risks = breaches if near_failure else [0.0, 0.14]
             for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 2, 3])):
                 values = {
                     "rul_estimate": rng.choice([-4.0, 27.0, 35.0, 50.0, 50.0, 61.5, 80.25, 120.0]),
@@ -234,7 +238,8 @@ def _runs() -> list[dict]:
         "validation_regression": {"only": None},
     }
     documents = [json.dumps(sound), json.dumps(sound, indent=2), json.dumps(mistyped), "{}"]
-    documents += [None, "", "null", "[{}]", json.dumps(sound)[:-9], "{} {}", '{"a": 1}]', "{'a': 1}"]
+    documents += [None, "", "null", "[{}]", json.dumps(sound)[:-9]]
+    documents += ["{} {}", '{"a": 1}]', "{'a': 1}"]
     runs = [run(no, text, delivery=1 + no % 2) for no, text in enumerate(documents)]
     return [*runs, run(99, '{"validation_regression": 5}', delivery=404, rul_cap=None)]
 
@@ -242,9 +247,11 @@ def _runs() -> list[dict]:
 def _deliveries() -> dict[str, list[dict]]:
     train = "\n".join([line(1, 1, ".5"), "", line(1, 2, "-5.e+1", "\t"), line("002", 1, "NaN")])
     test = f" {line(9, 4)} \r\n{line(3, 1)}\r\n \r\n{line(9, 2)}\r\n{line(9, 2)}\r\n"
-    bad_values = ["1,5", "1.5f", "nan", "0x10", "Infinity", "−1", "1\N{NO-BREAK SPACE}2", ".", "1e", "٣"]
+    bad_values = ["1,5", "1.5f", "nan", "0x10", "Infinity", ".", "1e"]
+    bad_values += ["\N{MINUS SIGN}1", "1\N{NO-BREAK SPACE}2", "\N{ARABIC-INDIC DIGIT THREE}"]
     malformed = [line(1, 1, value) for value in bad_values]
-    malformed += ["1 2 3", line(-1, 1), line(1, "1.0"), line("9" * 19, 1), line(1, 1) + "\N{LINE SEPARATOR}"]
+    malformed += ["1 2 3", line(-1, 1), line(1, "1.0"), line("9" * 19, 1)]
+    malformed += [line(1, 1) + "\N{LINE SEPARATOR}"]
     contents = {
         1: (train, test, "7 ignored\n\n1.5e1"),
         2: ("\n".join(malformed), test + line(4, 1, "ERR"), "1\nn/a\n3\n"),

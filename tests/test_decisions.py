@@ -10,7 +10,7 @@ from wearline.operators.dashboard import Search
 from wearline.plans import decisions, fleet
 from wearline.settings import OperationsSettings
 
-# An engine's risks from oldest to newest, its other current scores, and the action that they call for.
+# An engine's risks from oldest to newest, its other scores, and the action that they call for.
 CASES = [
     ([1.0], {"ood_score": -0.57}, "MANUAL_REVIEW"),
     ([0.0], {"ood_score": -0.56}, "ROUTINE"),
@@ -48,7 +48,8 @@ def test_slots_go_by_priority_and_critical_engines_need_none(triaged, capacity,
     assert [status[unit] for unit in (4, 5, 6)] == [
         "Assigned" if unit in assigned else "Capacity backlog" for unit in (4, 5, 6)
     ]
-    assert (status[0], status[2], status[7]) == ("Engineering review", "Safety override", "Not requested")
+    assert (status[0], status[2]) == ("Engineering review", "Safety override")
+    assert status[7] == "Not requested"
 
 
 def test_settings_that_make_no_sense_are_refused():

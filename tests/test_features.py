@@ -12,7 +12,7 @@ from wearline.columns import SENSORS
 from wearline.operators import features, labels, splits
 from wearline.plans import preparation
 from wearline.settings import ExperimentSettings
-from wearline.sources.feature_store import FeatureStore
+from wearline.sinks.feature_store import FeatureStore
 from wearline.sources.folders import Folder
 
 

@@ -21,7 +21,8 @@ FILES = {
 
 
 def written(folder):
-    return {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path.relative_to(folder): path.read_bytes() for path in files}
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,8 @@ def data_dir(tmp_path_factory):
 def test_only_complete_deliveries_are_published(spark, awkward_dir, tmp_path):
     intake.acquire_deliveries(spark, awkward_dir, str(tmp_path))
     pinned = awkward_tables()["file_manifest"]
-    found = {str(path): hashlib.sha256(data).hexdigest() for path, data in written(tmp_path).items()}
+    files = written(tmp_path)
+    found = {str(path): hashlib.sha256(data).hexdigest() for path, data in files.items()}
     assert found == {
         f"{row['delivery_id']}/{row['file_name']}": row["expected_sha256"]
         for row in pinned
@@ -94,7 +96,8 @@ def test_lines_of_a_large_file_keep_their_numbers_across_tasks(strained, tmp_pat
     (tmp_path / "texts" / "notes.txt").write_text(line(1, 1))
     strained.conf.set("spark.sql.files.maxPartitionBytes", 2000)
     try:
-        rows = intake.read_trajectories(strained, "", str(tmp_path), str(tmp_path / "texts")).collect()
+        parsed = intake.read_trajectories(strained, "", str(tmp_path), str(tmp_path / "texts"))
+        rows = parsed.collect()
     finally:
         strained.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == sum(map(bool, lines))
@@ -118,6 +121,7 @@ def test_a_run_id_is_the_digest_of_its_canonical_description(spark, tmp_path):
 
 def test_a_fingerprint_follows_the_content_but_not_the_layout(spark):
     rows = spark.range(100).selectExpr("id", "id / 3 AS x")
-    variants = [rows, rows.repartition(7).select("x", "id"), rows.union(rows), rows.replace(1, 2, "x")]
+    shuffled = rows.repartition(7).select("x", "id")
+    variants = [rows, shuffled, rows.union(rows), rows.replace(1, 2, "x")]
     original, rearranged, doubled, altered = map(table_fingerprint, variants)
     assert original == rearranged and len({original, doubled, altered}) == 3

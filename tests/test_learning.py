@@ -89,8 +89,8 @@ def test_a_risk_model_can_be_fitted_when_every_reading_is_due(spark):
 
 
 def test_isolation_trees_are_whole_and_reproducible(awkward_training):
-    sample = reference_sample(awkward_training)
-    first, second = (fit_outlier_model(sample, awkward_training.space, 1, trees=4) for _ in range(2))
+    sample, space = reference_sample(awkward_training), awkward_training.space
+    first, second = (fit_outlier_model(sample, space, seed=1, trees=4) for _ in range(2))
     nodes = {(node.tree_no, node.node_no): node for node in first.nodes.collect()}
     assert sorted(nodes.values()) == sorted(second.nodes.collect())
     assert [nodes[tree, 0].sample_count for tree in range(4)] == [256] * 4
@@ -104,7 +104,8 @@ def test_isolation_trees_are_whole_and_reproducible(awkward_training):
 def test_life_models_beat_the_mean_on_unseen_engines(spark, sample_dir, fit):
     result = fit(spark, sample_dir, trees=TREES).toPandas()
     held_out = preparation.engine_split(spark, sample_dir).where("split_name = 'validation'")
-    assert result.unit_number.value_counts().to_dict() == {r[0]: r.row_count for r in held_out.collect()}
+    row_counts = dict(held_out.select("unit_number", "row_count").collect())
+    assert result.unit_number.value_counts().to_dict() == row_counts
     assert (result.predicted_rul >= 0).all()
     assert relative_error(result.rul, result.predicted_rul) < 0.6
 
@@ -125,7 +126,8 @@ def test_the_candidate_with_the_lowest_score_is_selected_and_saved(spark, sample
     saved = Folder(spark, tmp_path).current_version()
     description = saved.read_document("regressor.json")
     assert description["model_name"] == scores.idxmin()
-    assert len(Ensemble.load(saved / "regressor").feature_importances()) == len(description["features"])
+    regressor = Ensemble.load(saved / "regressor")
+    assert len(regressor.feature_importances()) == len(description["features"])
 
 
 def test_importances_sum_to_one_and_twelve_are_watched(spark, sample_dir):

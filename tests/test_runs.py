@@ -46,7 +46,8 @@ def test_an_experiment_publishes_its_predictions_and_metrics(experiment):
     metrics = document(output / "v000001" / "metrics.json")
     candidates = metrics["validation_regression"]
     assert list(metrics) == sorted(metrics)
-    assert metrics["selected_regressor"] == min(candidates, key=lambda n: candidates[n]["asymmetric_score"])
+    best = min(candidates, key=lambda name: candidates[name]["asymmetric_score"])
+    assert metrics["selected_regressor"] == best
     error = (predictions.rul_predicted - predictions.rul_actual).abs().mean()
     assert metrics["test_regression"]["mae"] == pytest.approx(error)
     assert metrics["test_engines"] == len(read_csv(output / "v000001" / "predictions"))
@@ -90,7 +91,8 @@ def test_a_second_export_takes_the_place_of_the_first(spark, awkward_dir, tmp_pa
     engines = read_json_lines(tmp_path / "v000002" / "engines")
     assert len(engines) == 7 and set(engines[0]["history"][0]) == {"cycle", "predicted_rul", "risk"}
     meta = document(tmp_path / "v000002" / "dashboard.json")["meta"]
-    assert (meta["model"], meta["threshold"], meta["maintenance_horizon"]) == ("Random Forest", 0.14, 30)
+    assert meta["model"] == "Random Forest"
+    assert (meta["threshold"], meta["maintenance_horizon"]) == (0.14, 30)
 
 
 def test_an_export_without_models_says_so(spark, awkward_dir, tmp_path):

@@ -43,8 +43,9 @@ def test_a_table_that_fits_one_task_is_not_cut(spark):
 
 
 def test_lags_reach_across_cuts(skewed):
-    naive = skewed.withColumns({lagged("x", n): F.lag("x", n).over(whole_engine()) for n in (1, 2, 3)})
-    assert_same_rows(Segments.of(skewed, ORDER).with_lags(skewed, ["x"], 3).collect(), naive.collect())
+    naive = {lagged("x", steps): F.lag("x", steps).over(whole_engine()) for steps in (1, 2, 3)}
+    segmented = Segments.of(skewed, ORDER).with_lags(skewed, ["x"], 3)
+    assert_same_rows(segmented.collect(), skewed.withColumns(naive).collect())
 
 
 def test_lags_beyond_what_a_segment_can_lend_are_refused(skewed):

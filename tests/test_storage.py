@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.literals import small_table
 from wearline.session import shared_folder
+from wearline.sinks.keyed_table import KeyedTable
 from wearline.sources.folders import Folder
-from wearline.sources.keyed_table import KeyedTable
 
 SCHEMA = "key bigint, amount bigint"
 
@@ -41,7 +41,8 @@ def test_a_name_is_never_published_twice(spark, tmp_path):
 
 
 def test_jobs_without_an_output_folder_write_to_the_shared_one(spark):
-    assert Folder.for_job(spark, None, "job").path.startswith(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert Folder.for_job(spark, None, "job").path.startswith(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -48,6 +48,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.default is parameter.empty:
             command.add_argument(name, **style)
         else:
-            flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **style)
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument("--" + name.replace("_", "-"), **optional, **style)
     command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")

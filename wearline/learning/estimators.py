@@ -41,7 +41,8 @@ _BOOSTING_PARTITION_ROWS = 5_000
 
 def fit_life_forest(training: TrainingSet, rows: DataFrame) -> Ensemble:
     """Fit a random forest to the capped remaining life of some of the set's rows."""
-    return _grow_forest(training, rows, partial(RandomForestRegressor, labelCol="rul", **LIFE_FOREST))
+    forest = partial(RandomForestRegressor, labelCol="rul", **LIFE_FOREST)
+    return _grow_forest(training, rows, forest)
 
 
 def fit_life_boosting(training: TrainingSet, rows: DataFrame, stop_early: bool = True) -> Ensemble:

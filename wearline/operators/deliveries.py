@@ -10,7 +10,6 @@ from wearline.columns import CYCLE, TELEMETRY, UNIT
 from wearline.operators import parsing
 from wearline.operators.joins import lookup
 from wearline.operators.segments import Segments
-from wearline.session import materialize
 
 DELIVERY = "delivery_id"
 FILE_KEY = (DELIVERY, "file_name")
@@ -44,7 +43,7 @@ def fingerprints(copies: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def choose_copies(copies: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per listed file, its ``status`` and the intact copy to use: the primary's, else a mirror's."""
+    """Per listed file, its ``status`` and the intact copy to use, the primary's if possible."""
     intact = F.col("sha256").eqNullSafe(F.col("expected_sha256"))
     preference = F.struct(F.col("origin") != "primary", "file_id", "origin", "size_bytes")
     verdicts = (

@@ -55,6 +55,11 @@ def with_health_features(
     return roll_up(segments.with_lags(readings, sensors, LOOKBACK), sensors, readings.columns)
 
 
+def with_features(readings: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add whatever every reading still lacks of a model's features."""
+    return with_health_features(readings, sensors_rolled_in(features))
+
+
 def roll_up(with_lags: DataFrame, sensors: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Turn the sensors' lags into rolling features, which follow the ``keep`` expressions."""
     rolled = with_lags.selectExpr(*keep, *_rolling_expressions(sensors))

@@ -54,7 +54,8 @@ class Forest:
             nodes = np.tile(self.roots, (len(block), 1))
             for _ in range(self.depth):
                 values = block.take(row_starts + self.feature_no.take(nodes))
-                nodes = self.right_then_left.take(2 * nodes + (values <= self.threshold.take(nodes)))
+                goes_left = values <= self.threshold.take(nodes)
+                nodes = self.right_then_left.take(2 * nodes + goes_left)
             means[start : start + step] = self.value.take(nodes).mean(axis=1)
         return means
 

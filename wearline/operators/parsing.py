@@ -66,7 +66,7 @@ def parse_readings(lines: DataFrame) -> DataFrame:
 
 
 def parse_truth(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per line of each truth file: its ``engine_ordinal``, and ``rul`` if it is a number."""
+    """Per line of each truth file, its ``engine_ordinal``, and ``rul`` if it is a number."""
     lines = F.filter(F.split("file_text", "\n"), lambda line: filled(line))
     return files.select(*keep, F.posexplode(lines).alias("place", "line")).select(
         *keep,

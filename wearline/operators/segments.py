@@ -129,9 +129,11 @@ class Segments:
     def _marks_passed(self, rows: DataFrame, places: Sequence[int]) -> Column:
         """How many of these sampled keys a row of a cut group has reached; 0 for other groups."""
         keys = [self.group, *self.order]
-        marks = self.sample.iloc[list(places)].itertuples(index=False, name=None)
-        passed = count_at_most(records(marks, rows.select(*keys).schema), len(places), F.struct(*keys))
+        marked = self.sample.iloc[list(places)].itertuples(index=False, name=None)
+        marks = records(marked, rows.select(*keys).schema)
+        passed = count_at_most(marks, len(places), F.struct(*keys))
         return F.when(self._is_cut(), passed).otherwise(0)
 
     def _is_cut(self) -> Column:
-        return F.col(self.group).isin(self.sample[self.group].iloc[list(self.cuts)].unique().tolist())
+        cut_groups = self.sample[self.group].iloc[list(self.cuts)].unique()
+        return F.col(self.group).isin(cut_groups.tolist())

@@ -142,7 +142,10 @@ def quantiles(
 
 
 def _locate(
-    rows: DataFrame, profiles: Mapping[str, Profile], ranks: Mapping[str, list[int]], rank_error: float
+    rows: DataFrame,
+    profiles: Mapping[str, Profile],
+    ranks: Mapping[str, list[int]],
+    rank_error: float,
 ) -> dict[tuple[str, int], _Span]:
     """For each column and rank from 0, a span around it that has one value or is small enough."""
     spans = {

@@ -16,7 +16,7 @@ from wearline.plans.inputs import (
 from wearline.plans.uncertainty import backtest_policy
 from wearline.session import concurrently, materialize
 from wearline.settings import EXPERIMENT, LIMITS, OPERATIONS, DecisionLimits
-from wearline.sources import audit
+from wearline.sinks import audit
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def decision_log(
 ) -> DataFrame:
     """Append this run's decisions to the audit log, and return them as read back from it.
 
-    A restart that passes the first attempt's ``created_at`` is the same run, and adds nothing twice.
+    A restart that passes the first attempt's ``created_at`` is the same run, and is logged once.
     """
     data = {"fleet_scores": read_table(spark, data_dir, "fleet_scores")}
     stamp, queue = concurrently(

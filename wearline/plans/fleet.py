@@ -36,7 +36,9 @@ def risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.risk_histogram(current_fleet(spark, data_dir))
 
 
-def risk_queue(spark: SparkSession, data_dir: str, threshold: float = LIMITS.threshold) -> DataFrame:
+def risk_queue(
+    spark: SparkSession, data_dir: str, threshold: float = LIMITS.threshold
+) -> DataFrame:
     """The engines at or above a threshold, riskiest first."""
     return dashboard.risk_queue(current_fleet(spark, data_dir), threshold)
 

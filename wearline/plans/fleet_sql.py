@@ -13,7 +13,8 @@ FLEET_SEARCH = f"""WITH {LATEST},
     searches (search_no, phrase, state) AS (
         VALUES (1, '', NULL), (2, 'eNg-0', 'critical'), (3, '7', 'watch'))
     SELECT search_no, labelled.*,
-        row_number() OVER (PARTITION BY search_no ORDER BY risk DESC, unit_number) AS result_position
+        row_number() OVER (PARTITION BY search_no ORDER BY risk DESC, unit_number)
+            AS result_position
     FROM searches JOIN labelled
         ON contains(lower(engine_label), lower(phrase)) AND coalesce(state = risk_state, true)"""
 

@@ -30,7 +30,9 @@ def _settings_json(column: str, settings: type) -> str:
     return f"""'"{column}": {{' || concat_ws(', ', {members}) || '}}'"""
 
 
-_TEST_ERRORS = ", ".join(f"{_field(f'test_regression.{m}', 'DOUBLE')} AS {m}" for m in ERROR_METRICS)
+_TEST_ERRORS = ", ".join(
+    f"{_field(f'test_regression.{m}', 'DOUBLE')} AS {m}" for m in ERROR_METRICS
+)
 _ENTRY_ERRORS = ", ".join(f"{_field(m, 'DOUBLE', 'entry.value')} AS {m}" for m in ERROR_METRICS)
 
 READ_RUN_METRICS = f"""WITH {_DOCUMENTS},

@@ -41,7 +41,8 @@ def rolled(name: str) -> str:
     )
     return f"""{readings(name)}, {name}_rolled AS (
         SELECT *, {features} FROM {name}
-        WINDOW w AS (PARTITION BY unit_number ORDER BY time_in_cycles, reading_id ROWS 4 PRECEDING))"""
+        WINDOW w AS (
+            PARTITION BY unit_number ORDER BY time_in_cycles, reading_id ROWS 4 PRECEDING))"""
 
 
 def rolled_cells(name: str) -> str:
@@ -62,7 +63,8 @@ def standing(table: str, name: str, outputs: list[str]) -> str:
     complete = " AND ".join(f"{number(column)} IS NOT NULL" for column in outputs)
     return f"""{name} AS (
         SELECT *, greatest(rul_estimate, 0) AS predicted_rul FROM {table} WHERE {complete}
-        QUALIFY row_number() OVER (PARTITION BY unit_number, time_in_cycles ORDER BY score_id) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY unit_number, time_in_cycles ORDER BY score_id) = 1)"""
 
 
 TRAIN, FLEET = readings("train"), readings("fleet")

@@ -4,7 +4,8 @@ from wearline.columns import MEASUREMENTS
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _HAS_KEYS = """len(tokens) = 26
-    AND regexp_full_match(tokens[1], '[0-9]{1,18}') AND regexp_full_match(tokens[2], '[0-9]{1,18}')"""
+    AND regexp_full_match(tokens[1], '[0-9]{1,18}')
+    AND regexp_full_match(tokens[2], '[0-9]{1,18}')"""
 _IS_READING = f"""{_HAS_KEYS}
     AND len([t FOR t IN tokens[3:] IF NOT regexp_full_match(t, '{_NUMBER}|NaN')]) = 0"""
 
@@ -107,7 +108,8 @@ TRUTH_COUNT_CHECK = f"""WITH {_TRUTH_AND_ENGINES}
 
 ATTACH_TRUTH_BY_POSITION = f"""WITH {_TRUTH_AND_ENGINES},
     placed AS (
-        SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY unit_number) AS engine_ordinal
+        SELECT *,
+            row_number() OVER (PARTITION BY delivery_id ORDER BY unit_number) AS engine_ordinal
         FROM engines)
     SELECT delivery_id, unit_number, engine_ordinal, last_cycle, rul
     FROM placed JOIN truth USING (delivery_id, engine_ordinal) JOIN agreement USING (delivery_id)

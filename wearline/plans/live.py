@@ -7,8 +7,8 @@ the same ``work_dir``, it reads only the files that are new. With an ``interval`
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.learning.saved_models import load_models
 from wearline.sources.folders import Folder
-from wearline.sources.saved_models import load_models
 from wearline.sources.tables import read_feed, read_table
 from wearline.streaming.intake import FileIntake
 from wearline.streaming.scores import AlertEpisodes, TriageBoard
@@ -27,7 +27,7 @@ def stream_file_intake(
 def stream_telemetry_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep one reading per engine and cycle, letting a resent correction replace the earlier one."""
+    """Keep one reading per engine and cycle, letting a correction replace the earlier one."""
     job = TelemetryUpsert(Folder.for_job(spark, work_dir, "telemetry"))
     return job.follow(read_feed(spark, data_dir, "fleet_readings"), interval)
 

@@ -68,7 +68,8 @@ STREAM_ALERT_EPISODES = f"""WITH {SCORES},
     SELECT unit_number, min(time_in_cycles) AS start_cycle,
         list_sort(list(time_in_cycles))[3] AS alert_cycle, max(time_in_cycles) AS end_cycle,
         count(*) AS breaches, max(risk) AS peak_risk, end_cycle = last_cycle AS still_open
-    FROM numbered WHERE risk >= 0.14 GROUP BY unit_number, island, last_cycle HAVING count(*) >= 3"""
+    FROM numbered WHERE risk >= 0.14
+    GROUP BY unit_number, island, last_cycle HAVING count(*) >= 3"""
 
 STREAM_TRIAGE_BOARD = f"""WITH {QUEUE}
     SELECT unit_number, cycle, consecutive_alert_cycles, triage, priority_score FROM triaged"""

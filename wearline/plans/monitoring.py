@@ -45,7 +45,7 @@ def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def watched_values(table: str) -> DataFrame:
         readings = read_table(spark, data_dir, table)
-        rolled = features.with_health_features(readings, features.sensors_rolled_in(watched))
+        rolled = features.with_features(readings, watched)
         return rolled.select([snap(F.col(name), _FEATURE_DECIMALS).alias(name) for name in watched])
 
     training, fleet = concurrently(
@@ -57,7 +57,7 @@ def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engines whose current score is stranger than 99% of the replayed scores, and their rate."""
+    """Which engines are now stranger than 99% of the replayed scores, and their share."""
     limit, fleet = concurrently(
         spark,
         lambda: outliers.outlier_limit(backtest_cycles(spark, data_dir)),
@@ -86,7 +86,9 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         has_gaps = not readings.where(count_nulls(MEASUREMENTS) > 0).isEmpty()
         return has_gaps or not quality.order_breaks(readings).isEmpty()
 
-    psi, rates, failed = concurrently(spark, worst_drift, outlier_rate_and_coverage, telemetry_fails)
+    psi, rates, failed = concurrently(
+        spark, worst_drift, outlier_rate_and_coverage, telemetry_fails
+    )
     evidence = Evidence(psi, *rates, failed)
     return small_table(
         spark,

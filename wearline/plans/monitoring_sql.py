@@ -31,7 +31,8 @@ def stability(periods: str = "SELECT 0 AS period") -> str:
             SELECT period, feature, len([e FOR e IN edges IF e <= x]) AS bin_no, count(*) AS seen
             FROM observed JOIN deciles USING (feature) WHERE x IS NOT NULL GROUP BY ALL),
         grid AS (
-            SELECT period, feature, unnest(range(len(edges) + 1)) AS bin_no FROM deciles, ({periods})),
+            SELECT period, feature, unnest(range(len(edges) + 1)) AS bin_no
+            FROM deciles, ({periods})),
         shares AS (
             SELECT period, feature, coalesce(seen, 0) AS seen,
                 greatest(coalesce(expected / sum(expected) OVER w, 0), 1e-6) AS r,
@@ -40,7 +41,8 @@ def stability(periods: str = "SELECT 0 AS period") -> str:
                 LEFT JOIN observed_bins USING (period, feature, bin_no)
             WINDOW w AS (PARTITION BY period, feature)),
         drift AS (
-            SELECT period, feature, sum(seen)::BIGINT AS value_count, sum((c - r) * ln(c / r)) AS psi,
+            SELECT period, feature, sum(seen)::BIGINT AS value_count,
+                sum((c - r) * ln(c / r)) AS psi,
                 CASE WHEN psi >= 0.25 THEN 'ALERT' WHEN psi >= 0.1 THEN 'WARN' ELSE 'PASS' END
                     AS status
             FROM shares GROUP BY period, feature)"""
@@ -85,11 +87,13 @@ RELEASE_GATE = f"""WITH {TRAIN}, {cells("train", MEASUREMENTS)},
             if(max_psi >= 0.25, 'Population drift alert', NULL),
             if(ood_rate > 0.05, 'OOD rate exceeds limit', NULL),
             if(coverage < 0.88, 'RUL interval coverage below release limit', NULL),
-            if(faulty, 'Telemetry contract failure', NULL)] IF reason IS NOT NULL] AS release_reasons
+            if(faulty, 'Telemetry contract failure', NULL)] IF reason IS NOT NULL]
+            AS release_reasons
         FROM measures)
     SELECT if(len(release_reasons) > 0, 'HOLD_AUTOMATED_RECOMMENDATIONS', 'HUMAN_REVIEW_ENABLED')
         AS release_status, release_reasons, max_psi, ood_rate, coverage
     FROM objections"""
 
 MODEL_CARD_FACTS = f"""
-    SELECT release_status, errors.*, coverage FROM ({RELEASE_GATE}), ({REGRESSION_METRICS}) errors"""
+    SELECT release_status, errors.*, coverage
+    FROM ({RELEASE_GATE}), ({REGRESSION_METRICS}) errors"""

@@ -11,7 +11,7 @@ from wearline.operators.joins import lookup
 from wearline.operators.outliers import REFERENCE_ROWS
 from wearline.operators.statistics import profile, varying
 from wearline.settings import EXPERIMENT
-from wearline.sources.feature_store import FeatureStore
+from wearline.sinks.feature_store import FeatureStore
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_table
 
@@ -60,7 +60,9 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in ("train_readings", "fleet_readings")
     )
     kept = select_features(spark, data_dir).agg(F.count_if("kept").alias("feature_count"))
-    return kept.select(train_engines.alias("train_engines"), test_engines.alias("test_engines"), "*")
+    return kept.select(
+        train_engines.alias("train_engines"), test_engines.alias("test_engines"), "feature_count"
+    )
 
 
 def health_features(spark: SparkSession, data_dir: str) -> DataFrame:

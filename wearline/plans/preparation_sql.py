@@ -22,7 +22,8 @@ _LABELLED = f"""{TRAIN}, {FAILURES},
 
 _HELD_OUT = """held_out AS (
     SELECT unit_number FROM failures
-    QUALIFY row_number() OVER (ORDER BY md5(unit_number || '-42')) <= (count(*) OVER () + 4) // 5)"""
+    QUALIFY row_number() OVER (ORDER BY md5(unit_number || '-42'))
+        <= (count(*) OVER () + 4) // 5)"""
 
 _SELECTION = f"""{rolled_cells("train")},
     variances AS (
@@ -47,7 +48,8 @@ COHORT_TRAJECTORIES = f"""WITH {_LABELLED}
 
 SELECT_FEATURES = f"""WITH {_SELECTION}
     SELECT feature, if(variance <= 1e-12, 0, variance) AS sample_variance, kept,
-        if(kept, row_number() OVER (PARTITION BY kept ORDER BY list_position({_CANDIDATES}, feature)),
+        if(kept,
+            row_number() OVER (PARTITION BY kept ORDER BY list_position({_CANDIDATES}, feature)),
             NULL)::INT AS feature_position
     FROM selection"""
 
@@ -72,8 +74,8 @@ FLEET_ENDPOINTS = f"""WITH {FLEET}
         first(time_in_cycles) OVER arrival AS last_arrived_cycle,
         reading_id = last_reading_id AS arrived_last
     FROM fleet WINDOW arrival AS (PARTITION BY unit_number ORDER BY reading_id DESC)
-    QUALIFY row_number() OVER (PARTITION BY unit_number ORDER BY time_in_cycles DESC, reading_id) = 1
-"""
+    QUALIFY row_number() OVER (
+        PARTITION BY unit_number ORDER BY time_in_cycles DESC, reading_id) = 1"""
 
 ENGINE_SPLIT = f"""WITH {FAILURES}, {_HELD_OUT},
     roles AS (

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, READING_ID, UNIT
 from wearline.functions.numeric import flag
+from wearline.learning.saved_models import load_models
 from wearline.operators import dashboard, features, forests, outliers
 from wearline.session import concurrently, materialize
-from wearline.sources.dashboard_export import write_dashboard
+from wearline.sinks.dashboard_export import write_dashboard
 from wearline.sources.folders import Folder
-from wearline.sources.saved_models import load_models
 from wearline.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def score_fleet_readings(
     """Remaining life, risk and the maintenance decision for every fleet reading."""
     models, _ = load_models(spark, model_dir or data_dir)
     readings = read_table(spark, data_dir, "fleet_readings")
-    featured = features.with_health_features(readings, features.sensors_rolled_in(models.features))
+    featured = features.with_features(readings, models.features)
     decision = flag(F.col("risk") >= models.threshold).alias("maintenance_predicted")
     return models.score(featured).select(READING_ID, UNIT, CYCLE, "predicted_rul", "risk", decision)
 
@@ -30,7 +30,7 @@ def score_endpoint_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def training_limit() -> float | None:
         readings = read_table(spark, data_dir, "train_readings")
-        rolled = features.with_health_features(readings, features.sensors_rolled_in(forest.features))
+        rolled = features.with_features(readings, forest.features)
         return outliers.outlier_limit(forests.with_outlier_score(rolled, forest))
 
     def current_scores() -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import SENSORS, SIGNALS, UNIT
+from wearline.columns import SENSORS, UNIT
 from wearline.functions.literals import small_table
 from wearline.operators import features, quality, statistics
 from wearline.operators.joins import lookup

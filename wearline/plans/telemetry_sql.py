@@ -11,7 +11,8 @@ ARRIVALS = """arrivals AS (
 
 def _summary(name: str) -> str:
     return f"""
-        SELECT '{name}' AS split_name, count(*) AS row_count, count(DISTINCT unit_number) AS engines,
+        SELECT '{name}' AS split_name, count(*) AS row_count,
+            count(DISTINCT unit_number) AS engines,
             min(time_in_cycles) AS minimum_cycle, max(time_in_cycles) AS maximum_cycle,
             coalesce(sum({NULL_CELLS}), 0)::BIGINT AS missing_values,
             count(*) - count(DISTINCT (unit_number, time_in_cycles, {MEASUREMENT_LIST}))

@@ -11,7 +11,8 @@ from wearline.plans.inputs_sql import (
 )
 
 RADIUS = """residuals AS (
-        SELECT count(*) AS n, list_sort(list(abs(life - predicted_rul))) AS sorted FROM checkpoints),
+        SELECT count(*) AS n, list_sort(list(abs(life - predicted_rul))) AS sorted
+        FROM checkpoints),
     conformal AS (
         SELECT n, least(n, (9 * (n + 1) + 9) // 10 + 1) AS place, sorted[place] AS radius
         FROM residuals)"""
@@ -39,7 +40,8 @@ def calibrated(source: str) -> str:
         SELECT s.*, CASE WHEN a.x < b.x THEN a.y + (b.y - a.y) * (s.risk - a.x) / (b.x - a.x)
                 ELSE coalesce(a.y, b.y) END AS calibrated_risk,
             round(calibrated_risk, 9) AS rounded_risk
-        FROM {source} s ASOF LEFT JOIN fit a ON s.risk >= a.x ASOF LEFT JOIN fit b ON s.risk <= b.x)"""
+        FROM {source} s ASOF LEFT JOIN fit a ON s.risk >= a.x
+            ASOF LEFT JOIN fit b ON s.risk <= b.x)"""
 
 
 def _reliability(points: str, risk: str) -> str:

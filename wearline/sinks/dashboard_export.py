@@ -4,11 +4,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from wearline.learning.saved_models import Scorer
 from wearline.operators.dashboard import TOP_FEATURES
 from wearline.operators.forests import most_important
-from wearline.sources.audit import utc_now
+from wearline.sinks.audit import utc_now
 from wearline.sources.folders import Folder
-from wearline.sources.saved_models import Scorer
 
 
 def write_dashboard(

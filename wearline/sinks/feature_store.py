@@ -9,8 +9,8 @@ from wearline.operators.joins import lookup
 from wearline.operators.ranking import newest_rows
 from wearline.operators.segments import Segments, lagged
 from wearline.session import materialize
+from wearline.sinks.keyed_table import KeyedTable
 from wearline.sources.folders import Folder
-from wearline.sources.keyed_table import KeyedTable
 
 # A reading's id settles its engine and cycle. They are keys so that reads can be narrowed by them.
 _KEYS = (READING_ID, UNIT, CYCLE)

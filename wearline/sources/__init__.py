@@ -1 +1 @@
-"""Readers and writers: input tables, text deliveries, reports and keyed tables."""
+"""Access to files: the input tables, deliveries of text files, and folders of results."""

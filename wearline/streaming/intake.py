@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wearline.operators.deliveries import DELIVERY, FILE_KEY, fingerprints
 from wearline.session import materialize
+from wearline.sinks.keyed_table import KeyedTable
 from wearline.sources.folders import Folder
-from wearline.sources.keyed_table import KeyedTable
 from wearline.streaming.job import StreamJob, touched_by
 
 

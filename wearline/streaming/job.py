@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearline.operators.joins import lookup
 from wearline.session import materialize
+from wearline.sinks.keyed_table import Transform
 from wearline.sources.folders import Folder
-from wearline.sources.keyed_table import Transform
 
 
 class StreamJob(ABC):

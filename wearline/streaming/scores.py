@@ -10,8 +10,8 @@ from wearline.operators.ranking import RECENCY, newest_rows
 from wearline.operators.scores import standing_scores, with_predicted_rul
 from wearline.session import materialize
 from wearline.settings import LIMITS, OPERATIONS, DecisionLimits, OperationsSettings
+from wearline.sinks.keyed_table import KeyedTable, Transform
 from wearline.sources.folders import Folder
-from wearline.sources.keyed_table import KeyedTable, Transform
 from wearline.streaming.job import StreamJob, touched_by
 
 _RISK = f"{UNIT} bigint, {CYCLE} bigint, {SCORE_ID} bigint, risk double"
@@ -57,7 +57,7 @@ class TriageBoard(StreamJob):
 class AlertEpisodes(StreamJob):
     """Keeps the table of persistent alerts, which late scores can create, extend, join or split.
 
-    An engine is replayed from the start of its last episode before the batch's earliest cycle, since
+    An engine is replayed from the start of its last episode before the batch's earliest cycle, as
     nothing before that point can change. Episodes that the replay no longer finds are withdrawn.
     """
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, MEASUREMENTS, READING_ID, UNIT
 from wearline.functions.dates import utc_date, utc_month
 from wearline.functions.numeric import count_nulls
+from wearline.learning.saved_models import Scorer
 from wearline.operators import drift, features, quality
 from wearline.session import materialize
+from wearline.sinks.keyed_table import KeyedTable
 from wearline.sources.folders import Folder
-from wearline.sources.keyed_table import KeyedTable
-from wearline.sources.saved_models import Scorer
 from wearline.sources.tables import SCHEMAS
 from wearline.streaming.job import StreamJob, touched_by
 
