@@ -46,10 +46,16 @@ def test_every_row_teaches_exactly_one_group(spark, sample_dir):
     assert list(training.space.names) == [row.feature for row in kept.collect()]
 
 
-def test_one_engine_is_too_few_to_train_on(spark):
+def test_a_lone_engine_has_to_both_teach_and_validate(spark, caplog):
     readings = frame(spark, "train_readings", [reading(n, 1, n) for n in range(5)])
-    with pytest.raises(ValueError, match="two engines"):
-        TrainingSet.prepare(readings)
+    training = TrainingSet.prepare(readings)
+    assert training.development.count() == training.validation.count() == 5
+    assert training.space.names == ("time_in_cycles",) and "Too few engines" in caplog.text
+
+
+def test_readings_that_never_vary_cannot_be_trained_on(spark):
+    with pytest.raises(ValueError, match="nothing to learn"):
+        TrainingSet.prepare(frame(spark, "train_readings", [reading(1, 1, 1), reading(2, 2, 1)]))
 
 
 def test_a_forest_of_several_groups_survives_saving(strained, awkward_training, tmp_path):

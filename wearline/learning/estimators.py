@@ -31,10 +31,11 @@ RISK_FOREST = {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2, "maxDe
 # Four levels are the most that keep a boosted tree within 31 leaves.
 LIFE_BOOSTING = {"stepSize": 0.06, "minInstancesPerNode": 20, "maxDepth": 4}
 
-# Boosting watches one row in this many, and stops once another tree no longer helps on those.
+# Boosting watches one row in this many, and stops once a tree removes less than this share of
+# their squared error.
 _WATCHED_ROW_RATIO = 10
+_LEAST_IMPROVEMENT = 1e-4
 _MIN_ROWS_TO_WATCH = 500
-_LEAST_IMPROVEMENT = 1e-7
 # A boosting step does little work per row, so small tables are better off in few partitions.
 _BOOSTING_PARTITION_ROWS = 5_000
 
@@ -51,7 +52,7 @@ def fit_life_boosting(training: TrainingSet, rows: DataFrame, stop_early: bool =
     boosting = GBTRegressor(
         labelCol="rul", maxIter=settings.n_estimators, seed=settings.random_state, **LIFE_BOOSTING
     )
-    if stop_early and training.row_count >= _MIN_ROWS_TO_WATCH:
+    if stop_early and training.development_count >= _MIN_ROWS_TO_WATCH:
         boosting.setParams(validationIndicatorCol="watched", validationTol=_LEAST_IMPROVEMENT)
     watched = F.xxhash64(F.lit(settings.random_state), UNIT, READING_ID) % _WATCHED_ROW_RATIO == 0
     packed = rows.coalesce(math.ceil(training.row_count / _BOOSTING_PARTITION_ROWS))

@@ -1,10 +1,11 @@
 """The labelled, featured and split table from which every model is fitted."""
 
+import logging
 import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, READING_ID, SIGNALS, UNIT
@@ -19,8 +20,11 @@ _MAX_GROUPS = 8
 _MIN_GROUP_TREES = 25
 _MIN_SHARD_ROWS = 1_000
 _SHARD = "shard"
-# Every partition keeps statistics for every tree node, so partitions should not be small.
-_FILE_ROWS = 200_000
+# Every partition keeps statistics for every tree node, so there should be no more of them than it
+# takes to use the cluster's cores and to fit each one in memory.
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 50_000, 2_000_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -57,11 +61,16 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Readings with labels, features and their engine's role, computed once for all fits."""
+    """Readings with labels, features and their engine's role, computed once for all fits.
+
+    ``development`` is the part of the ``rows`` that models learn from while they are being tested.
+    """
 
     rows: DataFrame
+    development: DataFrame
     space: FeatureSpace
     row_count: int
+    development_count: int
     engine_count: int
     shards: int
     settings: ExperimentSettings
@@ -81,36 +90,39 @@ class TrainingSet:
             lambda: profile(readings, SIGNALS),
             lambda: splits.assign_roles(labels.failures(readings), settings),
         )
-        sizes = dict(engines.groupBy("split_name").count().collect())
         signals, row_count = list(varying(raw)), raw[CYCLE].count
-        if splits.DEVELOPMENT not in sizes or not signals:
-            raise ValueError("Training needs at least two engines, and a signal that varies")
+        if not signals:
+            raise ValueError("There is nothing to learn from: no signal varies in training")
+        teaches = F.col("split_name") == splits.DEVELOPMENT
+        engine_count, development_count = engines.agg(
+            F.count("*"), F.sum(F.when(teaches, F.col("row_count")))
+        ).first()
+        if development_count is None:
+            _log.warning("Too few engines to hold any out: validation will flatter the models")
+            teaches, development_count = F.lit(True), row_count
 
         sensors = features.sensors_among(signals)
-        rolling = features.rolling_names(sensors)
         kept = readings.select(*dict.fromkeys([READING_ID, UNIT, CYCLE, *signals]))
         featured = features.with_health_features(kept, sensors)
         labelled = labels.with_labels(featured, settings, engines.drop("row_count"))
-        shards = max(1, min(len(tree_groups(settings.n_estimators)), row_count // _MIN_SHARD_ROWS))
+        groups = len(tree_groups(settings.n_estimators))
+        shards = max(1, min(groups, development_count // _MIN_SHARD_ROWS))
         rows = _store_in_shards(labelled, row_count, shards, settings.random_state)
-
-        development = rows.where(F.col("split_name") == splits.DEVELOPMENT)
-        overall, learned = concurrently(
-            spark, lambda: profile(rows, rolling), lambda: profile(development, signals + rolling)
+        return cls(
+            rows=rows,
+            development=rows.where(teaches),
+            space=_feature_space(rows, rows.where(teaches), signals),
+            row_count=row_count,
+            development_count=development_count,
+            engine_count=engine_count,
+            shards=shards,
+            settings=settings,
         )
-        names = (*signals, *varying(overall))
-        space = FeatureSpace(names, tuple(learned[name].mean or 0.0 for name in names))
-        return cls(rows, space, row_count, sum(sizes.values()), shards, settings)
 
     def shard(self, rows: DataFrame, group: int) -> DataFrame:
         """The part of some of the set's rows from which a group of trees learns."""
         own = rows.where(F.col(_SHARD) == group % self.shards)
-        return own.coalesce(_files_per_shard(self.row_count, self.shards))
-
-    @property
-    def development(self) -> DataFrame:
-        """The rows of the engines that models learn from while they are being compared."""
-        return self.rows.where(F.col("split_name") == splits.DEVELOPMENT)
+        return own.coalesce(_files_per_shard(rows.sparkSession, self.row_count, self.shards))
 
     @property
     def validation(self) -> DataFrame:
@@ -129,8 +141,20 @@ def tree_groups(trees: int) -> list[int]:
     return [len(range(group, trees, groups)) for group in range(groups)]
 
 
-def _files_per_shard(row_count: int, shards: int) -> int:
-    return math.ceil(row_count / shards / _FILE_ROWS)
+def _feature_space(rows: DataFrame, development: DataFrame, signals: list[str]) -> FeatureSpace:
+    rolling = features.rolling_names(features.sensors_among(signals))
+    overall, learned = concurrently(
+        rows.sparkSession,
+        lambda: profile(rows, rolling),
+        lambda: profile(development, signals + rolling),
+    )
+    names = (*signals, *varying(overall))
+    return FeatureSpace(names, tuple(learned[name].mean or 0.0 for name in names))
+
+
+def _files_per_shard(spark: SparkSession, row_count: int, shards: int) -> int:
+    rows_per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
+    return math.ceil(row_count / shards / min(_MAX_FILE_ROWS, max(_MIN_FILE_ROWS, rows_per_core)))
 
 
 def _store_in_shards(rows: DataFrame, row_count: int, shards: int, seed: int) -> DataFrame:
@@ -139,7 +163,7 @@ def _store_in_shards(rows: DataFrame, row_count: int, shards: int, seed: int) ->
     Bootstrap draws follow the row order, so each file is sorted. Sorting by life also sends
     neighbouring rows to the same tree nodes, which suits the processor's cache.
     """
-    files = shards * _files_per_shard(row_count, shards)
+    files = shards * _files_per_shard(rows.sparkSession, row_count, shards)
     file_no = F.pmod(F.xxhash64(UNIT, READING_ID, F.lit(seed)), F.lit(files)).cast("int")
     dealt = (
         rows.withColumn(_SHARD, file_no % shards)
