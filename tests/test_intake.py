@@ -88,6 +88,18 @@ def test_a_published_folder_loads_like_the_table_it_came_from(spark, data_dir, t
     assert_same_rows(from_folder.collect(), [(1, "loaded", 2, 1, 2, 2, 2, 0), unverified])
 
 
+def test_three_text_files_and_a_handwritten_manifest_are_enough(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    manifest = ["delivery_id,file_name,expected_sha256"]
+    for name in ("train.txt", "test.txt", "rul.txt"):
+        content = FILES[1, name].encode()
+        (tmp_path / "1" / name).write_bytes(content)
+        manifest.append(f"1,{name},{hashlib.sha256(content).hexdigest()}")
+    (tmp_path / "file_manifest.csv").write_text("\n".join(manifest))
+    report = intake.load_deliveries(spark, str(tmp_path), text_dir=str(tmp_path))
+    assert report.collect() == [(1, "loaded", 2, 1, 2, 2, 2, 0)]
+
+
 def test_lines_of_a_large_file_keep_their_numbers_across_tasks(strained, tmp_path):
     lines = [line(1, number) if number % 7 else "" for number in range(1, 301)]
     lines[99] = "cut off\r"

@@ -1,4 +1,4 @@
-"""Models are judged by their accuracy on unseen engines, and by the rules their outputs must obey.
+"""Models are tested by their accuracy on unseen engines, and by the rules their outputs must obey.
 
 Few trees are enough for that, and keep these tests quick.
 """

@@ -35,7 +35,6 @@ LIFE_BOOSTING = {"stepSize": 0.06, "minInstancesPerNode": 20, "maxDepth": 4}
 # their squared error.
 _WATCHED_ROW_RATIO = 10
 _LEAST_IMPROVEMENT = 1e-4
-_MIN_ROWS_TO_WATCH = 500
 # A boosting step does little work per row, so small tables are better off in few partitions.
 _BOOSTING_PARTITION_ROWS = 5_000
 
@@ -52,9 +51,10 @@ def fit_life_boosting(training: TrainingSet, rows: DataFrame, stop_early: bool =
     boosting = GBTRegressor(
         labelCol="rul", maxIter=settings.n_estimators, seed=settings.random_state, **LIFE_BOOSTING
     )
-    if stop_early and training.development_count >= _MIN_ROWS_TO_WATCH:
-        boosting.setParams(validationIndicatorCol="watched", validationTol=_LEAST_IMPROVEMENT)
     watched = F.xxhash64(F.lit(settings.random_state), UNIT, READING_ID) % _WATCHED_ROW_RATIO == 0
+    # A handful of rows may leave none to watch, or none to learn from.
+    if stop_early and rows.select(watched).distinct().count() == 2:
+        boosting.setParams(validationIndicatorCol="watched", validationTol=_LEAST_IMPROVEMENT)
     packed = rows.coalesce(math.ceil(training.row_count / _BOOSTING_PARTITION_ROWS))
     return Ensemble((boosting.fit(training.space.assemble(packed).withColumn("watched", watched)),))
 

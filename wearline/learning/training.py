@@ -132,7 +132,7 @@ class TrainingSet:
     @property
     def checkpoints(self) -> DataFrame:
         """The held-out rows at fixed distances from failure."""
-        return self.validation.where(F.col("rul_raw").isin(*labels.CHECKPOINT_LIVES))
+        return labels.at_checkpoints(self.validation)
 
 
 def tree_groups(trees: int) -> list[int]:

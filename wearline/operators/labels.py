@@ -9,7 +9,7 @@ from wearline.operators.joins import lookup
 from wearline.session import materialize
 from wearline.settings import EXPERIMENT, ExperimentSettings
 
-# Cycles before failure at which held-out engines are judged, as if they were seen in service.
+# Cycles before failure at which held-out engines are scored, as if they were seen in service.
 CHECKPOINT_LIVES = (0, 10, 20, 30, 45, 60, 90, 120)
 
 
@@ -43,19 +43,9 @@ def with_labels(
     return lookup(readings, engines, [UNIT]).withColumns(labels).drop("failure_cycle")
 
 
-def at_checkpoints(
-    rows: DataFrame, engines: DataFrame, settings: ExperimentSettings = EXPERIMENT
-) -> DataFrame:
-    """The rows that lie at a checkpoint of one of the engines, with their life and due flag.
-
-    Joining on the checkpoint's cycle as well as the engine spreads a long engine over all tasks.
-    """
-    lives = F.explode(F.lit(list(CHECKPOINT_LIVES)).cast("array<bigint>"))
-    wanted = engines.withColumn("rul_raw", lives).select(
-        UNIT, (F.col("failure_cycle") - F.col("rul_raw")).alias(CYCLE), "rul_raw"
-    )
-    found = rows.join(wanted, [UNIT, CYCLE])
-    return found.withColumn("maintenance_due", is_due(F.col("rul_raw"), settings))
+def at_checkpoints(labelled: DataFrame) -> DataFrame:
+    """The labelled rows that lie at one of the fixed distances from failure."""
+    return labelled.where(F.col("rul_raw").isin(*CHECKPOINT_LIVES))
 
 
 def balanced_weights(labelled: DataFrame) -> DataFrame:

@@ -56,13 +56,13 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     tokenized = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(_TOKEN), 0))
     width = F.size("tokens")
     problem = F.when(width != len(TELEMETRY), "width").when(~is_reading(), "value")
-    judged = tokenized.withColumns({"token_count": width, "problem": problem})
+    checked = tokenized.withColumns({"token_count": width, "problem": problem})
     values = (
         f"CAST(if(problem IS NULL, nullif(tokens[{place}], 'NaN'), NULL) "
         f"AS {'double' if name in MEASUREMENTS else 'bigint'}) AS {name}"
         for place, name in enumerate(TELEMETRY)
     )
-    return judged.selectExpr(*lines.columns, "token_count", "problem", *values)
+    return checked.selectExpr(*lines.columns, "token_count", "problem", *values)
 
 
 def parse_truth(files: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -3,6 +3,8 @@
 Incomplete rows are skipped. Of the others, the first score of each engine and cycle stands.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wearline.settings import EXPERIMENT, ExperimentSettings
 _OUTPUTS = ("rul_estimate", "rul_challenger", "risk", "ood_score")
 
 
-def standing_scores(log: DataFrame) -> DataFrame:
+def standing_scores(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per engine and cycle. Copies are merged in every task before the shuffle."""
     outputs = _outputs(log)
     return (
@@ -23,7 +25,7 @@ def standing_scores(log: DataFrame) -> DataFrame:
         .groupBy(UNIT, CYCLE)
         .agg(
             F.min(SCORE_ID).alias(SCORE_ID),
-            *(F.min_by(name, SCORE_ID).alias(name) for name in outputs),
+            *(F.min_by(name, SCORE_ID).alias(name) for name in (*outputs, *keep)),
         )
     )
 

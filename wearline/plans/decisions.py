@@ -34,7 +34,7 @@ def alert_lead_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, engines = concurrently(
         spark,
         lambda: materialize(alerts.risk_series(backtest_cycles(spark, data_dir))),
-        lambda: materialize(training_failures(spark, data_dir)),
+        lambda: training_failures(spark, data_dir),
     )
     return alerts.replay_alerts(scores, engines, LIMITS.threshold)
 

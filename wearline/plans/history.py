@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import runs
-from wearline.sources.tables import read_as_stored, read_table
+from wearline.sources.tables import read_as_stored, read_manifest
 
 
 def read_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,5 +18,5 @@ def validation_comparison_by_run(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's audit id, which anyone can recompute from its time, settings and data."""
-    manifest = read_table(spark, data_dir, "file_manifest")
+    manifest = read_manifest(spark, data_dir)
     return runs.identify_runs(read_as_stored(spark, data_dir, "run_history"), manifest)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import labels, scores
+from wearline.session import materialize
 from wearline.settings import LIMITS
 from wearline.sources.tables import read_table
 
@@ -33,11 +34,15 @@ def backtest_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cycle at which each training engine failed."""
-    return labels.failures(read_table(spark, data_dir, "train_readings"))
+    """The cycle at which each training engine failed, computed once."""
+    engines = labels.failures(read_table(spark, data_dir, "train_readings"))
+    return materialize(engines.drop("row_count"))
 
 
 def backtest_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replayed scores at fixed distances from failure, with the true remaining life."""
-    engines = training_failures(spark, data_dir)
-    return labels.at_checkpoints(backtest_cycles(spark, data_dir), engines)
+    log = read_table(spark, data_dir, "backtest_scores")
+    labelled = labels.with_labels(log, engines=training_failures(spark, data_dir))
+    # Selecting before the copies are merged spares all other cycles that shuffle.
+    found = scores.standing_scores(labels.at_checkpoints(labelled), ["rul_raw", "maintenance_due"])
+    return scores.with_predicted_rul(found)

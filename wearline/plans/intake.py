@@ -10,7 +10,7 @@ from wearline.operators.joins import lookup
 from wearline.session import concurrently, materialize
 from wearline.sources import text_files
 from wearline.sources.folders import Folder
-from wearline.sources.tables import read_table
+from wearline.sources.tables import read_manifest, read_table
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def attach_truth_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def _copies_and_manifest(
     spark: SparkSession, data_dir: str, text_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    manifest = read_table(spark, data_dir, "file_manifest")
+    manifest = read_manifest(spark, data_dir)
     if text_dir:
         return text_files.read_copies(spark, text_dir), manifest
     return read_table(spark, data_dir, "raw_files"), manifest

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.learning.saved_models import load_models
 from wearline.sources.folders import Folder
-from wearline.sources.tables import read_feed, read_table
+from wearline.sources.tables import read_feed, read_manifest, read_table
 from wearline.streaming.intake import FileIntake
 from wearline.streaming.scores import AlertEpisodes, TriageBoard
 from wearline.streaming.telemetry import DailyQuality, FleetScoring, MonthlyDrift, TelemetryUpsert
@@ -19,7 +19,7 @@ def stream_file_intake(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Verify files as they land, and release each delivery once all its files are intact."""
-    manifest = read_table(spark, data_dir, "file_manifest")
+    manifest = read_manifest(spark, data_dir)
     job = FileIntake(Folder.for_job(spark, work_dir, "file-intake"), manifest)
     return job.follow(read_feed(spark, data_dir, "raw_files"), interval)
 

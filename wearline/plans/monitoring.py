@@ -78,9 +78,9 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outlier_rate_and_coverage() -> tuple[float | None, float | None]:
         fleet = outliers.with_outlier_flag(current_fleet(spark, data_dir), LIMITS.ood_threshold)
-        judged = fleet.join(read_table(spark, data_dir, "fleet_truth"), UNIT, "left")
+        with_truth = fleet.join(read_table(spark, data_dir, "fleet_truth"), UNIT, "left")
         covered = F.abs(F.col("rul") - F.col("predicted_rul")) <= LIMITS.radius
-        return judged.agg(outliers.outlier_rate(), F.avg(flag(covered))).first()
+        return with_truth.agg(outliers.outlier_rate(), F.avg(flag(covered))).first()
 
     def telemetry_fails() -> bool:
         has_gaps = not readings.where(count_nulls(MEASUREMENTS) > 0).isEmpty()

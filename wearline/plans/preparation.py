@@ -100,8 +100,8 @@ def engine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out engines' readings at fixed distances from failure."""
     readings = _training_keys(spark, data_dir)
-    found = labels.at_checkpoints(readings, _engines_in(readings, splits.VALIDATION))
-    return found.select(*_KEYS, "rul_raw", "maintenance_due")
+    held_out = labels.with_labels(readings, engines=_engines_in(readings, splits.VALIDATION))
+    return labels.at_checkpoints(held_out).select(*_KEYS, "rul_raw", "maintenance_due")
 
 
 def outlier_training_sample(

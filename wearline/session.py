@@ -51,13 +51,13 @@ def size_limit(spark: SparkSession, key: str) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that must outlive an executor.
 
-    A cluster has to name it. Only a local session falls back to a temporary folder.
+    A cluster has to name it. Only a session on a single machine falls back to a temporary folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER, None) or in_use
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="wearline-")
     if in_use is None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.columns import CYCLE, MEASUREMENTS, READING_ID, SCORE_ID, UNIT
 from wearline.session import tune_for_wide_rows
+from wearline.sources.folders import Folder
 
 _READING = f"{READING_ID} bigint, {UNIT} bigint, {CYCLE} bigint, " + ", ".join(
     f"{name} double" for name in MEASUREMENTS
@@ -57,6 +58,14 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return nan_to_null(tune_for_wide_rows(spark).read.parquet(table_path(data_dir, table)))
 
 
+def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pinned digests. For a few files, a ``file_manifest.csv`` with a header will do too."""
+    by_hand = Folder(spark, data_dir) / "file_manifest.csv"
+    if by_hand.exists():
+        return spark.read.csv(by_hand.path, SCHEMAS["file_manifest"], header=True, mode="FAILFAST")
+    return read_table(spark, data_dir, "file_manifest")
+
+
 def read_feed(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearline.operators.joins import lookup
@@ -67,6 +68,18 @@ class StreamJob(ABC):
 
 
 def touched_by(batch: DataFrame, keys: Sequence[str]) -> Transform:
-    """A filter that leaves a table's rows whose keys occur in the batch."""
-    touched = cache(lambda: materialize(batch.select(*keys).distinct()))
-    return lambda rows: lookup(rows, touched(), keys, "semi")
+    """A filter that leaves a table's rows whose keys occur in the batch.
+
+    The range of the first key is pushed into the scan, which skips old dates and deliveries unread.
+    """
+
+    @cache
+    def touched() -> tuple[DataFrame, Column]:
+        found = materialize(batch.select(*keys).distinct())
+        return found, F.col(keys[0]).between(*found.agg(F.min(keys[0]), F.max(keys[0])).first())
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        found, in_range = touched()
+        return lookup(rows.where(in_range), found, keys, "semi")
+
+    return narrow
