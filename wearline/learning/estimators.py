@@ -24,10 +24,11 @@ from wearline.operators.labels import balanced_weights
 from wearline.operators.metrics import BOOSTING, FOREST
 from wearline.session import concurrently
 
-# Spark grows trees level by level, and keeps statistics for twice as many nodes at each.
-FOREST_DEPTH = 8
-LIFE_FOREST = {"featureSubsetStrategy": "0.7", "minInstancesPerNode": 3, "maxDepth": FOREST_DEPTH}
-RISK_FOREST = {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2, "maxDepth": FOREST_DEPTH}
+# Spark grows trees level by level, and keeps statistics for twice as many nodes at each. A small
+# budget for those is no slower, and lets all groups run at once on modest executors.
+_FOREST_SIZE = {"maxDepth": 8, "maxMemoryInMB": 24}
+LIFE_FOREST = {"featureSubsetStrategy": "0.7", "minInstancesPerNode": 3, **_FOREST_SIZE}
+RISK_FOREST = {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2, **_FOREST_SIZE}
 # Four levels are the most that keep a boosted tree within 31 leaves.
 LIFE_BOOSTING = {"stepSize": 0.06, "minInstancesPerNode": 20, "maxDepth": 4}
 

@@ -9,6 +9,7 @@ from wearline.columns import READING_ID, UNIT
 from wearline.functions.numeric import as_written
 from wearline.functions.text import shuffle_key
 from wearline.operators.ranking import rank_all
+from wearline.session import materialize
 from wearline.settings import EXPERIMENT, ExperimentSettings
 
 DEVELOPMENT, VALIDATION = "development", "validation"
@@ -49,7 +50,8 @@ def draw_readings(readings: DataFrame, size: int, seed: int) -> DataFrame:
     share = (size + 8 * math.sqrt(size) + 1) / max(1, readings.count())
     while True:
         is_candidate = F.lit(True) if share >= 1 else digest < f"{int(share * 16**32):032x}"
-        ranked, found = rank_all(readings.where(is_candidate), [digest, READING_ID], "_place")
+        candidates = materialize(readings.where(is_candidate))
+        ranked, found = rank_all(candidates, [digest, READING_ID], "_place")
         if found >= size or share >= 1:
             drawn = ranked.where(F.col("_place") <= size)
             return drawn.withColumnRenamed("_place", "sample_position")

@@ -99,8 +99,11 @@ CALIBRATED_WORK_QUEUE = f"""
     WITH {RISK_POLICY}, {RADIUS}, {OUTLIER_LIMIT}, {SCORES}, {calibrated("scores")},
     limits AS (
         SELECT threshold_pct / 100 AS threshold, radius, ood_threshold
-        FROM risk_policy, conformal, outlier_limit),
-    rescored AS (SELECT * REPLACE (rounded_risk AS risk), risk AS raw_risk FROM scores_calibrated),
+        FROM risk_policy, conformal, outlier_limit
+        UNION ALL SELECT 0.14, 20, -0.56 WHERE NOT EXISTS (FROM risk_policy)),
+    rescored AS (
+        SELECT * REPLACE (coalesce(rounded_risk, risk) AS risk), risk AS raw_risk
+        FROM scores_calibrated),
     {_queue("rescored")}
     SELECT unit_number, cycle, raw_risk, ood_score, predicted_rul, risk, consecutive_alert_cycles,
         persistent_alert, rul_lower_90, predicted_rul + radius AS rul_upper_90, ood_threshold,
