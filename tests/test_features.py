@@ -65,12 +65,13 @@ def test_recent_features_equal_those_from_whole_histories(strained, depth):
 
 
 def test_the_split_has_exact_sizes_whatever_the_layout(spark):
-    # 35 * 0.2 is slightly more than 7 in doubles.
-    engines = spark.range(35).toDF("unit_number")
-    roles = splits.assign_roles(engines).collect()
+    # 100 * 0.07 is slightly more than 7 in doubles.
+    settings = ExperimentSettings(validation_size=0.07)
+    engines = spark.range(100).toDF("unit_number")
+    roles = splits.assign_roles(engines, settings).collect()
     sizes = [sum(row.assurance_role == role for row in roles) for role in ("calibration", "policy")]
-    assert sizes == [3, 4] and len(roles) == 35
-    assert_same_rows(splits.assign_roles(engines.repartition(3)).collect(), roles)
+    assert sizes == [3, 4] and len(roles) == 100
+    assert_same_rows(splits.assign_roles(engines.repartition(3), settings).collect(), roles)
 
 
 def test_a_draw_is_the_start_of_the_digest_order_even_if_digests_are_not_uniform(spark):

@@ -18,7 +18,10 @@ _OUTPUTS = ("rul_estimate", "rul_challenger", "risk", "ood_score")
 
 
 def standing_scores(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per engine and cycle. Copies are merged in every task before the shuffle."""
+    """One row per engine and cycle. Copies are merged in every task before the shuffle.
+
+    ``keep`` names further columns to take from the standing row.
+    """
     outputs = _outputs(log)
     return (
         log.dropna(subset=outputs)
