@@ -13,6 +13,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
 }
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -21,6 +22,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes of text at a time, unless the session says otherwise.
+
+    Spark's default is sized for narrow rows, and makes workers that read documents outgrow a small
+    executor. Results do not change.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def or_empty(text: Column | str) -> Column:
     """A text, with the empty string in place of null."""
     return F.coalesce(text, F.lit(""))
@@ -67,3 +78,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     extended = rows.withColumn(name, F.explode(F.array(record)))
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def refine(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop rows and change ``text``, and return exactly the original columns.
+
+    The other columns pass through packed in one, so that nothing ``step`` adds can replace them.
+    """
+    packed = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("original"))
+    columns = (
+        F.col("text") if name == "text" else F.col("original")[name].alias(name)
+        for name in documents.columns
+    )
+    return step(packed).select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wearline.llm.corpus import utf8, with_fields
+from wearline.llm.corpus import limit_python_batches, utf8, with_fields
 from wearline.llm.html_tree import HEADINGS, Block, Element, parse
 from wearline.session import ship_with_tasks
 
@@ -71,6 +71,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
         texts = [main_text(page.as_py().decode(errors="replace")) for page in batch]
         return pa.array(texts, pa.string())
 
+    limit_python_batches(pages.sparkSession)
     return with_fields(pages, F.struct(extract(utf8("html")).alias("text")))
 
 

@@ -8,7 +8,7 @@ document then learns which of its windows came first; all its others are repeats
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.corpus import document_key, let, or_empty, spare_name, with_fields
+from wearline.llm.corpus import document_key, let, or_empty, refine, spare_name, with_fields
 
 
 def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
@@ -35,6 +35,12 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     return with_fields(joined, result).drop(key, firsts)
 
 
+def drop_repeated_passages(documents: DataFrame, window_lines: int = 3) -> DataFrame:
+    """The documents with their own columns after that cut, without those that it left blank."""
+    has_more = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
+    return refine(documents, lambda rows: remove_repeated_lines(rows, window_lines).where(has_more))
+
+
 def _lines() -> Column:
     return F.split(or_empty("text"), "\n")
 

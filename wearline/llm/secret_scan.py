@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.corpus import or_empty
+from wearline.llm.corpus import limit_python_batches, or_empty
 from wearline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,6 +87,7 @@ def find_secrets(
     give no rows. Null counts as one repository or owner, and repeated rows repeat their candidates
     without raising any count.
     """
+    limit_python_batches(documents.sparkSession)
     candidates = materialize(
         documents.select(
             "doc_id",
