@@ -7,11 +7,30 @@ SHA-256 digests instead, by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm.corpus import read_corpus_table
+from wearline.llm.bpe import encode_documents, with_decoded_bytes
+from wearline.llm.corpus import or_empty, read_corpus_table
+from wearline.llm.decontamination import with_contamination
 from wearline.llm.html_extraction import with_main_text
+from wearline.llm.license_scan import scan_licenses
 from wearline.llm.line_dedup import remove_repeated_lines
-from wearline.llm.quality_rules import with_quality_rules
+from wearline.llm.quality_classifier import is_held_out, train_classifier, with_quality_score
+from wearline.llm.quality_rules import Rule, judge_text, with_quality_rules
 from wearline.llm.secret_scan import DETECTORS, find_secrets
+from wearline.llm.simhash import near_duplicate_groups
+from wearline.llm.url_filter import UrlRule, judge_urls
+from wearline.llm.vocabulary import read_ranks
+
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+# What makes a page count against its host: text strewn with symbols, or a few words over and over.
+PAGE_RULES = (
+    Rule("symbols", "n_symbols", per="n_words", maximum=0.1),
+    Rule("variety", "n_distinct_words", per="n_words", minimum=0.15),
+)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +54,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Every document's number of BPE tokens, and digests of their ids and of their decoding."""
+    ranks = read_ranks(ranks_file)
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), ranks)
+    return with_decoded_bytes(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a classifier that saw no label of a held-out one."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = with_quality_score(documents, train_classifier(documents, labels))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to benchmark passages, and to which items."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    checked = with_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    return checked.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        _written(F.col("hit_spans"), "start", "end").alias("hit_spans"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the three-line passages that occurred before it."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
-    spans = F.transform("removed_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return cleaned.select(
-        "doc_id", "text", "n_lines", "n_removed_lines", F.array_join(spans, ",").alias("removed_spans")
-    )
+    spans = _written(F.col("removed_spans"), "start", "end").alias("removed_spans")
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", spans)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +111,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(found, lambda span: span[field].isin(*values))
 
     def written(spans: Column) -> Column:
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(parts, ",")
+        return _written(spans, "kind", "start", "end")
 
     return documents.join(per_document, "doc_id", "left").select(
         "doc_id",
@@ -73,3 +122,39 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(having("verdict", "example")).cast("long").alias("n_examples"),
         written(having("verdict", "live")).alias("live_spans"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document is, or carries as a paragraph or line of its own."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        "text_license",
+        "text_sha256",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow every page's URL, by ``URL_RULES`` or else by its host's reputation.
+
+    Hosts earn their reputation by whether the text of their pages passes ``PAGE_RULES``.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    visible = F.regexp_replace(or_empty("html"), r"<[^<>]*+>|&#?\w++;", " ")
+    is_bad = F.when(F.col("html") != "", ~judge_text(visible, PAGE_RULES)["kept"])
+    judged = judge_urls(pages, pages.select("url", is_bad.alias("is_bad")), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "component_size")
+
+
+def _written(spans: Column, *fields: str) -> Column:
+    """Spans as one string, with colons between fields and commas between spans."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
+    return F.array_join(each, ",")
