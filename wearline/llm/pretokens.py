@@ -5,10 +5,11 @@ so they are found for many texts at once with array operations, without an objec
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from wearline.session import ship_with_tasks
 
@@ -20,14 +21,21 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 
 
+@cache
 def character_kinds() -> np.ndarray:
-    """For every code point, whether it is a letter, a number, white space or, as 0, none."""
-    points = np.arange(0x110000, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", errors="surrogatepass")
-    kinds = np.zeros(len(points), np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    """For every code point, whether it is a letter, a number, white space or, as 0, none.
+
+    Pattern engines follow different editions of Unicode, which disagree on thousands of new
+    letters. So the classes are read from the engine of the library that defines the encoding.
+    """
+    points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4")
+    characters = points.tobytes().decode("utf-32-le")
+    plain_bytes = {bytes([value]): value for value in range(256)}
+    kinds = np.zeros(0x110000, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=plain_bytes, special_tokens={})
+        members = bytes(sieve.encode_ordinary(characters)).decode()
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 
