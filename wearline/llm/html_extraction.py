@@ -43,6 +43,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _PARAGRAPH_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption li ol p pre summary ul".split()
 )
+_PAGE_TAGS = ("", "html", "body")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
@@ -52,6 +53,8 @@ _SENTENCE_ENDS = tuple(".!?。")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
+# The whole page collects points from everything, so it has to win by a wide margin.
+_WHOLE_PAGE_SHARE = 0.5
 _SIBLING_SHARE = 0.2
 _LONG_PARAGRAPH_CHARS = 80
 _MAX_SIBLING_LINK_DENSITY = 0.25
@@ -113,7 +116,8 @@ class _Node:
     @property
     def score(self) -> float:
         bonus = _CONTENT_BONUS if self.is_content and self.points else 0
-        return (self.points + bonus) * (1 - self.link_density)
+        share = _WHOLE_PAGE_SHARE if self.tag in _PAGE_TAGS else 1
+        return share * (self.points + bonus) * (1 - self.link_density)
 
 
 def _classify(elements: list[Element]) -> list[_Node]:
@@ -130,7 +134,7 @@ def _classify(elements: list[Element]) -> list[_Node]:
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_marked = element.tag in _CONTENT_TAGS or attributes.get("role") in _CONTENT_TAGS
-        is_wrapper = element.tag in ("html", "body", "main") or (
+        is_wrapper = element.tag in (*_PAGE_TAGS, "main") or (
             wraps_article[number] and 2 * wraps_prose[number] > wraps_prose[0]
         )
         nodes.append(
@@ -169,13 +173,15 @@ def _score_block(block: Block, nodes: list[_Node]) -> str:
     text = " ".join("".join(piece for _, piece in visible).split())
     if not text:
         return text
+    link_chars = sum(len(" ".join(piece.split())) for at, piece in visible if at.in_link)
     owner = nodes[block.owner]
     owner.chars += len(text)
-    owner.link_chars += sum(len(" ".join(piece.split())) for at, piece in visible if at.in_link)
+    owner.link_chars += link_chars
     owner.has_sentence |= text.endswith(_SENTENCE_ENDS)
 
     points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3)
     points += sum(map(text.count, _COMMAS))
+    points *= 1 - link_chars / len(text)
     number = owner.parent if owner.tag in _PARAGRAPH_TAGS else block.owner
     for share in _ANCESTOR_SHARES:
         nodes[number].points += points * share

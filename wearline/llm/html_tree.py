@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -78,7 +79,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     position = 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
-            yield "text", html.unescape(page[position : markup.start()]), ""
+            yield "text", _unescaped(page[position : markup.start()]), ""
         position = markup.end()
         tag = (markup["tag"] or "").lower()
         if tag in _RAW_TEXT and not markup["end"]:
@@ -87,7 +88,12 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
                 position = closing.start() if closing else len(page)
         elif tag:
             yield "end" if markup["end"] else "start", tag, markup["attributes"]
-    yield "text", html.unescape(page[position:]), ""
+    yield "text", _unescaped(page[position:]), ""
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses numbers of thousands of digits; eight are already beyond every character."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
 
 
 class _TreeBuilder:
