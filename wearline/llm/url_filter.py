@@ -92,27 +92,24 @@ def host_reputation(
     # Upwards. A child's pages are alike, so however many it has, they tell its parent no more than
     # strength + 1 independent pages would. That keeps a huge host from speaking for its neighbours.
     tables, strengths, evidence = [], [], hosts
+    totals = F.sum("n").alias("n"), F.sum("bad").alias("bad")
     for depth, parent in enumerate(_LEVELS[1:]):
-        totals = F.sum("n").alias("n"), F.sum("bad").alias("bad")
         tables.append(materialize(evidence.groupBy(*_LEVELS[depth:]).agg(*totals)))
         strengths.append(_prior_strength(tables[-1], parent))
         worth = (strengths[-1] + 1) / (strengths[-1] + F.col("n"))
         evidence = tables[-1].withColumns({"n": worth * F.col("n"), "bad": worth * F.col("bad")})
 
-    # Downwards, from a uniform prior for the whole crawl.
-    rates = evidence.groupBy("crawl").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("rate"))
+    # Downwards, from a uniform prior for the whole crawl. A child inherits its parent's uncertainty
+    # as far as it leans on the parent's rate.
+    rates = evidence.groupBy("crawl").agg(*totals)
+    rates = _posterior(rates.withColumns({"rate": F.lit(0.5), "variance": F.lit(0.0)}), "crawl", 2)
     for depth in reversed(range(len(tables))):
-        weight = F.col("n") + strengths[depth]
-        shrunk = (F.col("bad") + strengths[depth] * F.col("rate")) / weight
         children = tables[depth].join(rates, _LEVELS[depth + 1])
-        rates = children.select(_LEVELS[depth], shrunk.alias("rate"), weight.alias("weight"))
+        rates = _posterior(children, _LEVELS[depth], strengths[depth])
 
-    bound = _lower_bound(F.col("rate"), F.col("weight"), confidence)
-    return materialize(
-        hosts.join(rates, "site").select(
-            "host", "domain", "suffix", F.col("rate").alias("bad_rate"), bound.alias("bad_rate_bound")
-        )
-    )
+    rate, bound = F.col("rate"), _lower_bound(F.col("rate"), F.col("variance"), confidence)
+    estimates = rate.alias("bad_rate"), bound.alias("bad_rate_bound")
+    return materialize(hosts.join(rates, "site").select("host", "domain", "suffix", *estimates))
 
 
 def host_of(url: Column) -> Column:
@@ -167,9 +164,17 @@ def _prior_strength(children: DataFrame, parent: str) -> float:
     return min(max(families.agg(strength).first()[0] or 0, _MIN_STRENGTH), _MAX_STRENGTH)
 
 
-def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
+def _posterior(children: DataFrame, level: str, strength: float) -> DataFrame:
+    """Replace the parent's ``rate`` and ``variance`` with each child's own."""
+    weight = F.col("n") + strength
+    rate = (F.col("bad") + strength * F.col("rate")) / weight
+    variance = rate * (1 - rate) / (weight + 1) + (strength / weight) ** 2 * F.col("variance")
+    return children.select(level, rate.alias("rate"), variance.alias("variance"))
+
+
+def _lower_bound(mean: Column, variance: Column, confidence: float) -> Column:
     """A beta distribution's lower quantile by Wilson's approximation, which stays within 0 to 1."""
-    z = NormalDist().inv_cdf(confidence)
+    z, weight = NormalDist().inv_cdf(confidence), mean * (1 - mean) / variance
     spread = z * F.sqrt(mean * (1 - mean) * weight + z * z / 4)
     return (mean * weight + z * z / 2 - spread) / (weight + z * z)
 
