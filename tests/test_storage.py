@@ -33,6 +33,19 @@ def test_a_failed_run_leaves_nothing_behind_and_harms_nothing(spark, tmp_path):
         output.current_version()
 
 
+def test_earlier_results_are_kept_and_a_foreign_folder_is_not_displaced(spark, tmp_path):
+    output = Folder(spark, tmp_path / "own")
+    for number in range(3):
+        with output.new_version() as draft:
+            draft.write_document("result.json", number)
+    assert (output.names(), (output / "_superseded").names()) == (["current"], ["v000001", "v000002"])
+
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="in the way"), Folder(spark, tmp_path).new_version():
+        pass
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["current", "own"]
+
+
 def test_a_name_is_never_published_twice(spark, tmp_path):
     (tmp_path / "run").mkdir()
     with pytest.raises(FileExistsError), Folder(spark, tmp_path).publishing("run") as draft:

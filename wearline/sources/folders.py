@@ -1,4 +1,4 @@
-"""Write-once output folders on any file system that the cluster can reach.
+"""Output folders on any file system that the cluster can reach.
 
 A job writes into a hidden staging folder, which gets its public name by a single rename once it is
 complete. Readers therefore never see half a result, and a failed or repeated run never damages an
@@ -6,16 +6,19 @@ earlier one. Nothing that was published is ever deleted here; that is left to a
 """
 
 import json
-import re
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.session import output_folder
 
+# Where a job's newest result lies. Earlier ones are kept under a name that Spark's readers skip.
+CURRENT, SUPERSEDED = "current", "_superseded"
+_VERSION_FILE = "_version.json"
+
 
 class Folder:
     """A folder of results, which need not exist yet."""
@@ -31,6 +34,16 @@ class Folder:
         """The folder that the caller chose, or else a fresh one under the shared folder."""
         return cls(spark, output_folder(spark, chosen, job))
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, job: str) -> Iterator["Folder"]:
+        """A fresh folder under the shared one, which is removed again when the block ends."""
+        folder = cls.for_job(spark, None, job)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._location, True)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -51,7 +64,9 @@ class Folder:
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["Folder"]:
+    def publishing(
+        self, name: str, make_room: Callable[[], None] = lambda: None
+    ) -> Iterator["Folder"]:
         """Yield a folder to fill, which becomes the subfolder ``name`` if the block succeeds."""
         staging, target = self / f"_staging-{uuid.uuid4().hex}", self / name
         # One level down, because Spark declines to read back a folder with a hidden name.
@@ -59,25 +74,33 @@ class Folder:
         self._files.mkdirs(draft._location)
         try:
             yield draft
+            make_room()
             if target.exists() or not self._files.rename(draft._location, target._location):
                 raise FileExistsError(f"Could not publish {target.path}; is it there already?")
         finally:
             self._files.delete(staging._location, True)
 
-    def new_version(self) -> AbstractContextManager["Folder"]:
-        """Publish the next numbered version, which takes the place of all earlier ones."""
-        return self.publishing(f"v{self._last_version() + 1:06d}")
+    @contextmanager
+    def new_version(self) -> Iterator["Folder"]:
+        """Publish a result as ``current``. The one that was there is kept in ``_superseded``."""
+        with self.publishing(CURRENT, self._archive_current) as draft:
+            yield draft
+            draft.write_document(_VERSION_FILE, self._last_version() + 1)
 
     def current_version(self) -> "Folder":
-        """The newest complete version."""
-        number = self._last_version()
-        if number == 0:
-            raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return self / f"v{number:06d}"
-
-    def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write rows as Parquet."""
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        """The newest result that was published, even if a run died while replacing it."""
+        if (self / CURRENT).exists():
+            return self / CURRENT
+        if earlier := (self / SUPERSEDED).names():
+            return self / SUPERSEDED / earlier[-1]
+        raise FileNotFoundError(f"Nothing has been published in {self.path}")
+
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, page_rows: int = 20_000
+    ) -> None:
+        """Write rows as Parquet. A page is the least that a filtered read can skip."""
+        writer = rows.write.option("parquet.page.row.count.limit", page_rows)
+        writer.parquet(f"{self.path}/{name}", partitionBy=partition_by)
 
     def read_table(self, name: str) -> DataFrame:
         """Read rows that ``write_table`` wrote."""
@@ -112,5 +135,17 @@ class Folder:
             stream.close()
 
     def _last_version(self) -> int:
-        numbers = [int(name[1:]) for name in self.names() if re.fullmatch(r"v\d+", name)]
-        return max(numbers, default=0)
+        try:
+            newest = self.current_version()
+        except FileNotFoundError:
+            return 0
+        if not (newest / _VERSION_FILE).exists():
+            raise FileExistsError(f"{newest.path} is in the way, and no job published it")
+        return newest.read_document(_VERSION_FILE)
+
+    def _archive_current(self) -> None:
+        current, archive = self / CURRENT, self / SUPERSEDED
+        if current.exists():
+            kept = archive / f"v{self._last_version():06d}"
+            self._files.mkdirs(archive._location)
+            self._files.rename(current._location, kept._location)
