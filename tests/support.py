@@ -77,6 +77,22 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Spark reads from files in order to compute these."""
+
+    def scanned(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return scanned(rows._jdf.queryExecution().executedPlan())
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import awkward_tables, frame, reading, write_tables
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, rows_scanned
 from wearline.columns import SENSORS
 from wearline.operators import features, labels, splits
 from wearline.plans import preparation
@@ -113,3 +113,12 @@ def test_a_late_reading_updates_the_four_rows_after_it(spark, tmp_path):
     assert set(refresh("first", on_time).values()) == {"insert"}
     late = refresh("second", [reading(99, 1, 7)])
     assert late == {7: "insert"} | dict.fromkeys([8, 9, 10, 11], "update")
+
+
+def test_a_refresh_reads_little_of_a_long_history_and_looks_across_gaps(spark, tmp_path):
+    store = FeatureStore(Folder(spark, tmp_path))
+    store.merge(frame(spark, "fleet_readings", [reading(n, 1, n) for n in range(10_000)]))
+    near = store.surroundings(frame(spark, "fleet_readings", [reading(-1, 1, 10_000)]))
+    assert 4 <= near.count() <= 20 and 4 <= rows_scanned(near) <= 2_000
+    after_gap = frame(spark, "fleet_readings", [reading(-1, 1, 50_000, sensor_1=6.0)])
+    assert [row.sensor_1_mean_5 for row in store.merge(after_gap).collect()] == [2.0]

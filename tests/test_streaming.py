@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import HUGE_ID, arrow_table, awkward_tables, frame, score
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_scanned
 from wearline.learning.saved_models import SavedForests
 from wearline.plans import live_sql
 from wearline.sources.folders import Folder
@@ -96,3 +96,19 @@ def test_late_scores_create_split_and_join_episodes(spark, tmp_path):
     assert episodes_after(2, score(51, 1, 1, 0.5)) == [(1, 3, False), (5, 7, True)]
     assert episodes_after(3, score(52, 1, 8, 0.0)) == [(1, 3, False), (5, 7, False)]
     assert episodes_after(4, score(49, 1, 4, 0.5)) == [(1, 7, False)]
+
+
+def test_a_batch_replays_little_of_a_long_history(spark, tmp_path):
+    job = AlertEpisodes(Folder(spark, tmp_path))
+    healthy = [score(cycle, 1, cycle, 0.0) for cycle in range(10_000)]
+    alerting = [score(-cycle, 2, cycle, 0.5 if cycle > 9_995 else 0.0) for cycle in range(10_000)]
+    job.apply(frame(spark, "fleet_scores", healthy + alerting), 0)
+
+    def history_for(unit, cycle):
+        batch = frame(spark, "fleet_scores", [score(20_000, unit, cycle, 0.5)])
+        return job.history(job.replay_ranges(batch, 1), 1)
+
+    assert rows_scanned(history_for(1, 10_000)) == 0
+    assert history_for(1, 9_997).count() == 3
+    open_run = history_for(2, 10_000)
+    assert open_run.count() == 4 <= rows_scanned(open_run) <= 2_000

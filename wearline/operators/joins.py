@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from wearline.columns import CYCLE, UNIT
 from wearline.functions.numeric import total
 from wearline.operators.segments import SAMPLES_PER_SEGMENT, sample_keys
-from wearline.session import MAX_BROADCAST_BYTES, size_limit
+from wearline.session import MAX_BROADCAST_BYTES, concurrently, size_limit
+
+# The ends of a range of cycles that is open on that side.
+FIRST_CYCLE, LAST_CYCLE = -(2**63), 2**63 - 1
 
 _MAX_SETTINGS_ROWS = 10_000
+_TIGHT_BOUNDS = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +39,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
 
 
+def cycles_between(rows: DataFrame, ranges: DataFrame, cycle: str = CYCLE) -> DataFrame:
+    """Join rows to their engine's range of cycles, from ``since`` to ``until``, if they lie in it.
+
+    Bounds that enclose all the ranges are pushed into the scan, with a tighter one for each of the
+    engines with the longest pasts, so a table that is sorted by engine and cycle stays mostly unread.
+    """
+    unit, at = F.col(UNIT), F.col(cycle)
+    bounds, longest = concurrently(
+        rows.sparkSession,
+        ranges.agg(F.min(UNIT), F.max(UNIT), F.min("since"), F.max("until")).first,
+        lambda: ranges.select(UNIT, "since").orderBy(F.desc("since")).take(_TIGHT_BOUNDS),
+    )
+    enclosed = unit.between(*bounds[:2]) & at.between(*bounds[2:])
+    if len(longest) < _TIGHT_BOUNDS:
+        enclosed &= unit.isin([engine for engine, _ in longest])
+    for engine, since in longest:
+        enclosed &= (unit < engine) | (unit > engine) | (at >= since)
+    return lookup(rows.where(enclosed), ranges, [UNIT]).where(at.between(F.col("since"), F.col("until")))
+
+
 def collect_settings(table: DataFrame) -> list[Row]:
     """The rows of a hand-kept settings table, which is refused if it is not small."""
     rows = table.take(_MAX_SETTINGS_ROWS + 1)

@@ -1,11 +1,13 @@
 """A stored table of rolling features that takes in new readings without being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, READING_ID, READING_ORDER, SENSORS, UNIT
 from wearline.operators.features import LOOKBACK, roll_up, rolling_names
-from wearline.operators.joins import lookup
+from wearline.operators.joins import FIRST_CYCLE, LAST_CYCLE, cycles_between, lookup
 from wearline.operators.ranking import newest_rows
 from wearline.operators.segments import Segments, lagged
 from wearline.session import materialize
@@ -15,6 +17,8 @@ from wearline.sources.folders import Folder
 # A reading's id settles its engine and cycle. They are keys so that reads can be narrowed by them.
 _KEYS = (READING_ID, UNIT, CYCLE)
 _FEATURES = rolling_names(SENSORS)
+# The rows before a batch are first sought among this many cycles, which allows for some gaps.
+_NEAR_CYCLES = 4 * LOOKBACK
 
 
 class FeatureStore:
@@ -23,7 +27,7 @@ class FeatureStore:
     def __init__(self, folder: Folder) -> None:
         keys = (f"{name} bigint" for name in _KEYS)
         values = (f"{name} double" for name in (*SENSORS, *_FEATURES))
-        self._table = KeyedTable(folder, ", ".join([*keys, *values]), _KEYS)
+        self._table = KeyedTable(folder, ", ".join([*keys, *values]), [UNIT, *READING_ORDER])
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -41,7 +45,7 @@ class FeatureStore:
             self._table.upsert(_changes(batch.withColumn("is_new", F.lit(True))), version)
             changes = self.read().withColumn("change_type", F.lit("insert"))
         else:
-            stored = materialize(self._surroundings(batch))
+            stored = materialize(self.surroundings(batch))
             fresh = batch.join(stored, READING_ID, "anti").withColumn("is_new", F.lit(True))
             both = stored.withColumn("is_new", F.lit(False)).unionByName(fresh)
             changes = materialize(_changes(both))
@@ -49,16 +53,28 @@ class FeatureStore:
                 self._table.upsert(changes, version)
         return changes.select(*_KEYS, "change_type", *_FEATURES)
 
-    def _surroundings(self, batch: DataFrame) -> DataFrame:
-        """An engine's stored readings from its earliest cycle in the batch on, and four before."""
-        starts = materialize(batch.groupBy(UNIT).agg(F.min(CYCLE).alias("since")))
-
-        def near_batch(stored: DataFrame) -> DataFrame:
-            touched, is_older = lookup(stored, starts, [UNIT]), F.col(CYCLE) < F.col("since")
-            lead_in = newest_rows(touched.where(is_older), LOOKBACK, READING_ORDER)
-            return touched.where(~is_older).unionByName(lead_in.select(*touched.columns))
+    def surroundings(self, batch: DataFrame) -> DataFrame:
+        """An engine's stored readings from its earliest cycle in the batch on, and four or more before.
 
-        return self._table.read(near_batch).select(*_KEYS, *SENSORS)
+        Only an engine with too few readings just before the batch has its older past searched.
+        """
+        earliest = F.min(CYCLE)
+        near = materialize(
+            batch.groupBy(UNIT).agg(
+                earliest.alias("earliest"),
+                (earliest - _NEAR_CYCLES).alias("since"),
+                F.lit(LAST_CYCLE).alias("until"),
+            )
+        )
+        nearby = self._table.read(partial(cycles_between, ranges=near))
+        lead_in = lookup(nearby, near, [UNIT]).where(F.col(CYCLE) < F.col("earliest"))
+        served = lead_in.groupBy(UNIT).count().where(F.col("count") >= LOOKBACK)
+        before_near = F.lit(FIRST_CYCLE).alias("since"), (F.col("since") - 1).alias("until")
+        far = materialize(near.join(served, UNIT, "anti").select(UNIT, *before_near))
+        distant = self._table.read(
+            lambda stored: newest_rows(cycles_between(stored, far), LOOKBACK, READING_ORDER)
+        )
+        return nearby.union(distant).select(*_KEYS, *SENSORS)
 
 
 def _changes(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each upsert publishes only its own rows, in a numbered folder, and a read lets later rows win. So
 that reads stay cheap, every eight folders of one tier are merged into one of the next. A row is
-thus rewritten a logarithmic number of times, however large the table grows.
+thus rewritten a logarithmic number of times, however large the table grows. Files are sorted by key
+and have small pages, so a read that bounds the keys skips most of each.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from wearline.sources.folders import Folder
 
 _VERSION = "_version"
 _FOLDERS_PER_TIER = 8
+_PAGE_ROWS = 1_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -62,7 +64,8 @@ class KeyedTable:
             newest = self._parts()[-_FOLDERS_PER_TIER:]
             if len(newest) < _FOLDERS_PER_TIER or newest[0].tier != newest[-1].tier:
                 return
-            self._write(_Part(version, newest[0].tier + 1, newest[0].first), self._combine(newest))
+            merged = self._combine(newest).repartitionByRange(*self.keys)
+            self._write(_Part(version, newest[0].tier + 1, newest[0].first), merged)
 
     def read(self, narrow: Transform | None = None, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version.
@@ -105,4 +108,4 @@ class KeyedTable:
     def _write(self, part: _Part, rows: DataFrame) -> None:
         stamped = rows.withColumn(_VERSION, F.lit(part.last)).to(self._stored)
         with self.folder.publishing(part.name) as draft:
-            draft.write_table("rows", stamped)
+            draft.write_table("rows", stamped.sortWithinPartitions(self.keys), page_rows=_PAGE_ROWS)

@@ -1,14 +1,14 @@
 """Jobs on the live feed of the monitoring service's scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, SCORE_ID, UNIT
 from wearline.operators import alerts, triage
-from wearline.operators.joins import lookup
+from wearline.operators.joins import FIRST_CYCLE, cycles_between
 from wearline.operators.ranking import RECENCY, newest_rows
 from wearline.operators.scores import standing_scores, with_predicted_rul
-from wearline.session import materialize
+from wearline.session import concurrently, materialize
 from wearline.settings import LIMITS, OPERATIONS, DecisionLimits, OperationsSettings
 from wearline.sinks.keyed_table import KeyedTable, Transform
 from wearline.sources.folders import Folder
@@ -57,8 +57,10 @@ class TriageBoard(StreamJob):
 class AlertEpisodes(StreamJob):
     """Keeps the table of persistent alerts, which late scores can create, extend, join or split.
 
-    An engine is replayed from the start of its last episode before the batch's earliest cycle, as
-    nothing before that point can change. Episodes that the replay no longer finds are withdrawn.
+    An engine is replayed from its last calm score before the batch's earliest cycle, as nothing up
+    to that point can change. Episodes that the replay no longer finds are withdrawn. Where each
+    engine's current run of breaches began is remembered, so a calm engine whose scores arrive in
+    order needs nothing from its history.
     """
 
     def __init__(
@@ -76,15 +78,46 @@ class AlertEpisodes(StreamJob):
             "breaches bigint, peak_risk double, still_open boolean, withdrawn boolean",
             [UNIT, "start_cycle"],
         )
+        self.runs = KeyedTable(
+            folder / "runs", f"{UNIT} bigint, run_start bigint, last_cycle bigint", [UNIT]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.risks.upsert(standing_scores(batch), batch_id)
-        starts = self._replay_starts(batch, batch_id)
-        replayed = materialize(alerts.risk_series(self.risks.read(_from_start(starts, CYCLE))))
+        fresh = materialize(standing_scores(batch).select(*self.risks.columns))
+        ranges = self.replay_ranges(fresh, batch_id)
+        both = fresh.union(self.history(ranges, batch_id))
+        replayed = materialize(alerts.risk_series(standing_scores(both)))
+
         found = alerts.alert_episodes(replayed, self.threshold, self.settings)
-        known = self._standing(_from_start(starts, "start_cycle"), batch_id)
+        known = self._standing(lambda rows: cycles_between(rows, ranges, "start_cycle"), batch_id)
         changes = found.join(known.select(*self.episodes.keys), self.episodes.keys, "full")
-        self.episodes.upsert(changes.withColumn("withdrawn", F.isnull("alert_cycle")), batch_id)
+        changes = changes.withColumn("withdrawn", F.isnull("alert_cycle"))
+        concurrently(
+            batch.sparkSession,
+            lambda: self.risks.upsert(fresh, batch_id),
+            lambda: self.runs.upsert(self._current_runs(replayed, ranges), batch_id),
+            lambda: self.episodes.upsert(changes, batch_id),
+        )
+
+    def replay_ranges(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Per engine of the batch, the cycle to replay ``since``, and its last stored cycle."""
+        engines = materialize(
+            batch.groupBy(UNIT)
+            .agg(F.min(CYCLE).alias("earliest"))
+            .join(self.runs.read(touched_by(batch, [UNIT]), before=batch_id), UNIT, "left")
+        )
+        is_late, from_outset = F.col("earliest") < F.col("run_start"), F.lit(FIRST_CYCLE)
+        before_batch = from_outset.alias("since"), (F.col("earliest") - 1).alias("until")
+        past = self.history(engines.where(is_late).select(UNIT, *before_batch), batch_id)
+        calms = past.groupBy(UNIT).agg(self._after_last_calm().alias("after_calm"))
+        since = F.when(is_late, F.col("after_calm")).otherwise(F.col("run_start"))
+        bounds = F.coalesce(since, from_outset).alias("since"), F.col("last_cycle").alias("until")
+        return materialize(engines.join(calms, UNIT, "left").select(UNIT, *bounds))
+
+    def history(self, ranges: DataFrame, batch_id: int) -> DataFrame:
+        """The scores in these ranges that were stored before a batch."""
+        not_empty = ranges.where("since <= until")
+        return self.risks.read(lambda rows: cycles_between(rows, not_empty), before=batch_id)
 
     def result(self) -> DataFrame:
         return self._standing()
@@ -92,18 +125,11 @@ class AlertEpisodes(StreamJob):
     def _standing(self, narrow: Transform | None = None, before: int | None = None) -> DataFrame:
         return self.episodes.read(narrow, before).where("NOT withdrawn").drop("withdrawn")
 
-    def _replay_starts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Per engine of the batch, the cycle to replay from; null for its whole history."""
-        earliest = materialize(batch.groupBy(UNIT).agg(F.min(CYCLE).alias("earliest")))
+    def _after_last_calm(self) -> Column:
+        return F.max(F.when(F.col("risk") < self.threshold, F.col(CYCLE))) + 1
 
-        def begun_earlier(episodes: DataFrame) -> DataFrame:
-            return lookup(episodes, earliest, [UNIT]).where("start_cycle < earliest")
-
-        starts = self._standing(begun_earlier, batch_id).groupBy(UNIT)
-        starts = starts.agg(F.max("start_cycle").alias("replay_from"))
-        return materialize(earliest.join(starts, UNIT, "left").drop("earliest"))
-
-
-def _from_start(starts: DataFrame, cycle: str) -> Transform:
-    reached = F.isnull("replay_from") | (F.col(cycle) >= F.col("replay_from"))
-    return lambda rows: lookup(rows, starts, [UNIT]).where(reached)
+    def _current_runs(self, replayed: DataFrame, ranges: DataFrame) -> DataFrame:
+        ends = replayed.groupBy(UNIT).agg(
+            self._after_last_calm().alias("run_start"), F.max(CYCLE).alias("last_cycle")
+        )
+        return ends.join(ranges, UNIT).withColumn("run_start", F.coalesce("run_start", "since"))
