@@ -43,11 +43,14 @@ def fingerprints(copies: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def choose_copies(copies: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per listed file, its ``status`` and the intact copy to use, the primary's if possible."""
+    """Per listed file, its ``status`` and the intact copy to use, the primary's if possible.
+
+    The copies are given by their ``digests``.
+    """
     intact = F.col("sha256").eqNullSafe(F.col("expected_sha256"))
     preference = F.struct(F.col("origin") != "primary", "file_id", "origin", "size_bytes")
     verdicts = (
-        lookup(digests(copies), manifest, FILE_KEY)
+        lookup(copies, manifest, FILE_KEY)
         .groupBy(*FILE_KEY)
         .agg(F.min(F.when(intact, preference)).alias("best"), F.count_if(~intact).alias("rejected"))
     )
@@ -83,17 +86,18 @@ def named(files: DataFrame, *names: str) -> DataFrame:
     return files.where(F.col("file_name").isin(*names))
 
 
-def admission_report(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+def parse_data_lines(lines: DataFrame) -> DataFrame:
+    """The lines of all three data files: whether each is ``valid``, and its reading or ``rul``."""
+    is_truth = F.col("file_name") == TRUTH_FILE
+    parsed = parsing.parse_readings(lines).withColumn("rul", F.when(is_truth, parsing.leading_number()))
+    valid = F.when(is_truth, F.col("rul").isNotNull()).otherwise(F.col("problem").isNull())
+    return parsed.select(*FILE_KEY, "line_no", valid.alias("valid"), *TELEMETRY, "rul")
+
+
+def admission_report(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per listed delivery, its line and engine counts, and whether it is loaded or why not."""
     is_train, is_test, is_truth = (F.col("file_name") == name for name in DATA_FILES)
-    valid = F.when(is_truth, parsing.leading_number().isNotNull()).otherwise(parsing.is_reading())
-    groups = (
-        parsing.text_lines(named(texts, *DATA_FILES), FILE_KEY)
-        .withColumn("valid", valid)
-        .withColumn(UNIT, F.when(F.col("valid") & ~is_truth, parsing.leading_whole_number(1)))
-        .groupBy(*FILE_KEY, "valid", UNIT)
-        .count()
-    )
+    groups = parsed.groupBy(*FILE_KEY, "valid", UNIT).count()
     is_valid, lines = F.col("valid"), F.col("count")
     measures = {
         "train_rows": F.sum(F.when(is_valid & is_train, lines)),
@@ -117,10 +121,14 @@ def admission_report(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return known.select(DELIVERY, status.alias("status"), *measures)
 
 
-def typed_readings(texts: DataFrame, file_name: str) -> DataFrame:
-    """The readings in one file of each admitted delivery."""
-    parsed = parsing.parse_readings(parsing.text_lines(named(texts, file_name), [DELIVERY]))
-    return parsed.select(DELIVERY, "line_no", *TELEMETRY)
+def typed_tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The ``train``, ``test`` and ``truth`` tables, from the parsed lines of sound deliveries."""
+    train, test = (
+        named(parsed, name).select(DELIVERY, "line_no", *TELEMETRY) for name in (TRAIN_FILE, TEST_FILE)
+    )
+    values = named(parsed, TRUTH_FILE).select(DELIVERY, "line_no", "rul")
+    placed = Segments.of(values, ["line_no"], DELIVERY).with_position(values, "engine_ordinal")
+    return {"train": train, "test": test, "truth": placed.select(DELIVERY, "engine_ordinal", "rul")}
 
 
 def typed_truth(texts: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """From fetched text files to verified, typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import UNIT
 from wearline.operators import deliveries, parsing
-from wearline.operators.deliveries import DELIVERY, LOADED, TEST_FILE, TRAIN_FILE, TRUTH_FILE
+from wearline.operators.deliveries import DATA_FILES, DELIVERY, TEST_FILE, TRAIN_FILE, TRUTH_FILE
 from wearline.operators.joins import lookup
 from wearline.session import concurrently, materialize
 from wearline.sources import text_files
@@ -27,7 +29,8 @@ def acquire_deliveries(
     are already right, unless ``force`` is set.
     """
     copies, manifest = _copies_and_manifest(spark, data_dir)
-    report = deliveries.with_published(materialize(deliveries.choose_copies(copies, manifest)))
+    chosen = materialize(deliveries.choose_copies(deliveries.digests(copies), manifest))
+    report = deliveries.with_published(chosen)
     texts = deliveries.chosen_texts(copies, report.where("published"))
     text_files.publish_files(texts, Folder.for_job(spark, output_dir, "deliveries"), force)
     return report
@@ -39,22 +42,25 @@ def load_deliveries(
     """Load the sound deliveries into typed tables, and report on each listed delivery.
 
     Publishes ``train``, ``test``, ``truth`` and the ``rejected`` deliveries with their reasons as
-    one new version. With ``text_dir``, files come from that folder instead of ``raw_files``.
+    one new version. With ``text_dir``, files come from that folder instead of ``raw_files``, and a
+    large one is parsed by many tasks. Either way, each line is parsed once.
     """
-    copies, manifest = _copies_and_manifest(spark, data_dir, text_dir)
-    chosen = materialize(deliveries.choose_copies(copies, manifest))
-    texts = deliveries.chosen_texts(copies, chosen)
-    report = materialize(deliveries.admission_report(texts, chosen))
-    is_loaded = F.col("status") == LOADED
-    admitted = lookup(texts, report.where(is_loaded).select(DELIVERY), [DELIVERY], "semi")
-    with Folder.for_job(spark, output_dir, "loaded").new_version() as draft:
-        concurrently(
-            spark,
-            lambda: draft.write_table("train", deliveries.typed_readings(admitted, TRAIN_FILE)),
-            lambda: draft.write_table("test", deliveries.typed_readings(admitted, TEST_FILE)),
-            lambda: draft.write_table("truth", deliveries.typed_truth(admitted)),
-            lambda: draft.write_table("rejected", report.where(~is_loaded)),
-        )
+    if text_dir:
+        lines, chosen = _verified_folder(spark, data_dir, text_dir)
+    else:
+        texts, chosen = _verified(spark, data_dir, *DATA_FILES)
+        lines = parsing.text_lines(texts, deliveries.FILE_KEY)
+    # A delivery that lists none of the data files is reported too.
+    listed = read_manifest(spark, data_dir).join(chosen, list(deliveries.FILE_KEY), "left")
+    output = Folder.for_job(spark, output_dir, "loaded")
+    with Folder.scratch(spark, "parsed") as scratch, output.new_version() as draft:
+        scratch.write_table("lines", deliveries.parse_data_lines(lines))
+        parsed = scratch.read_table("lines")
+        report = materialize(deliveries.admission_report(parsed, listed))
+        is_loaded = F.col("status") == deliveries.LOADED
+        admitted = lookup(parsed, report.where(is_loaded).select(DELIVERY), [DELIVERY], "semi")
+        tables = deliveries.typed_tables(admitted) | {"rejected": report.where(~is_loaded)}
+        concurrently(spark, *(partial(draft.write_table, *table) for table in tables.items()))
     return report
 
 
@@ -104,13 +110,20 @@ def attach_truth_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(DELIVERY, UNIT, "engine_ordinal", "last_cycle", "rul")
 
 
-def _copies_and_manifest(
-    spark: SparkSession, data_dir: str, text_dir: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    manifest = read_manifest(spark, data_dir)
-    if text_dir:
-        return text_files.read_copies(spark, text_dir), manifest
-    return read_table(spark, data_dir, "raw_files"), manifest
+def _copies_and_manifest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "raw_files"), read_manifest(spark, data_dir)
+
+
+def _verified_folder(spark: SparkSession, data_dir: str, text_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the verified data files in a folder, and the choice of copies behind them."""
+    copies, lines = concurrently(
+        spark,
+        lambda: text_files.read_digests(spark, text_dir),
+        lambda: text_files.read_lines(spark, text_dir, f"{{{','.join(DATA_FILES)}}}"),
+    )
+    chosen = materialize(deliveries.choose_copies(copies, read_manifest(spark, data_dir)))
+    wanted = chosen.select("file_id").dropna()
+    return lookup(text_files.with_file_keys(lines), wanted, ["file_id"], "semi"), chosen
 
 
 def _verified(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, DataFrame]:
@@ -118,5 +131,5 @@ def _verified(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFram
     copies, manifest = (
         deliveries.named(table, *names) for table in _copies_and_manifest(spark, data_dir)
     )
-    chosen = materialize(deliveries.choose_copies(copies, manifest))
+    chosen = materialize(deliveries.choose_copies(deliveries.digests(copies), manifest))
     return deliveries.chosen_texts(copies, chosen), chosen

@@ -1,5 +1,6 @@
 """Deliveries as plain files, laid out as ``<folder>/<delivery id>/<file name>``."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wearline.operators.parsing import filled
 from wearline.operators.segments import Segments
@@ -41,19 +43,32 @@ def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return numbered.where(filled()).select("file_path", "line_no", "line")
 
 
-def read_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a delivery folder, in the shape of the ``raw_files`` table."""
+def read_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a delivery folder as copies, each with its ``size_bytes`` and ``sha256``.
+
+    Executors stream the files through the hash, so these may be of any size.
+    """
+
+    @F.arrow_udf(StringType())
+    def digest(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_streamed_digest, uris.to_pylist()), pa.string())
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    parts = F.split("path", "/")
+    listed = files.select("_metadata.file_path", F.col("length").alias("size_bytes"))
+    measured = {"origin": F.lit("primary"), "sha256": digest("file_path")}
+    return materialize(with_file_keys(listed).withColumns(measured))
+
+
+def with_file_keys(rows: DataFrame) -> DataFrame:
+    """Add the ``file_id``, ``delivery_id`` and ``file_name`` that each ``file_path`` stands for."""
+    parts = F.split("file_path", "/")
     name = F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B"))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.element_at(parts, -2).try_cast("bigint").alias("delivery_id"),
-        F.try_url_decode(name).alias("file_name"),
-        F.lit("primary").alias("origin"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("file_text"),
-    ).dropna(subset=["delivery_id", "file_name"])
+    keys = {
+        "file_id": F.xxhash64("file_path"),
+        "delivery_id": F.element_at(parts, -2).try_cast("bigint"),
+        "file_name": F.try_url_decode(name),
+    }
+    return rows.withColumns(keys).dropna(subset=list(keys))
 
 
 def publish_files(texts: DataFrame, folder: Folder, force: bool = False) -> int:
@@ -62,10 +77,10 @@ def publish_files(texts: DataFrame, folder: Folder, force: bool = False) -> int:
     A file that already has the right bytes is kept, unless ``force`` is set. Any other appears by a
     single rename once it is complete, so tasks can fail or run twice without harm.
     """
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    uri = folder.uri
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(uri)
+        files, root = _locate(uri)
         for batch in batches:
             written = 0
             for delivery, name, content in zip(*batch.columns, strict=True):
@@ -80,6 +95,16 @@ def publish_files(texts: DataFrame, folder: Folder, force: bool = False) -> int:
     return counts.agg(F.sum("written")).first()[0] or 0
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _streamed_digest(uri: str) -> str:
+    files, path = _locate(uri)
+    with files.open_input_stream(path, compression=None) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
 def _safe_name(name: str) -> str:
     """Names come from the sender, so whatever could lead out of the folder is escaped."""
     escaped = quote(name, safe="")
