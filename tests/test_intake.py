@@ -2,10 +2,11 @@
 
 import hashlib
 import json
+import math
 
 import pytest
 
-from tests.builders import HUGE_ID, awkward_tables, intact, line, run, write_tables
+from tests.builders import HUGE_ID, awkward_tables, frame, intact, line, reading, run, write_tables
 from tests.support import assert_same_rows
 from wearline.operators.runs import table_fingerprint
 from wearline.plans import history, intake
@@ -118,6 +119,22 @@ def test_lines_of_a_large_file_keep_their_numbers_across_tasks(strained, tmp_pat
     assert aside.file_path.endswith("train.txt") and aside[1:] == (100, "cut off\r", "width")
 
 
+def test_a_large_file_is_loaded_by_several_tasks(strained, tmp_path):
+    train = "\n".join(line(1, number) if number % 7 else "" for number in range(1, 701))
+    data_dir = write_tables(tmp_path / "data", **intact(FILES | {(1, "train.txt"): train}))
+    texts, output = str(tmp_path / "the texts"), tmp_path / "loaded"
+    intake.acquire_deliveries(strained, data_dir, texts)
+    strained.conf.set("spark.sql.files.maxPartitionBytes", 8000)
+    try:
+        report = intake.load_deliveries(strained, data_dir, str(output), texts)
+    finally:
+        strained.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(report.collect(), intake.load_deliveries(strained, data_dir).collect())
+    loaded = Folder(strained, output).current_version().read_table("train")
+    assert len(loaded.inputFiles()) > 1
+    assert loaded.where("line_no = time_in_cycles").count() == 600
+
+
 def test_a_run_id_is_the_digest_of_its_canonical_description(spark, tmp_path):
     record = run(1, None, rul_cap=None, validation_size=0.0002)
     manifest = intact({(1, "zählung 🔧\n.txt"): "a", (1, "B"): "b"})["file_manifest"]
@@ -131,9 +148,21 @@ def test_a_run_id_is_the_digest_of_its_canonical_description(spark, tmp_path):
     assert history.run_identifiers(spark, data_dir).collect() == [(1, expected, 2)]
 
 
-def test_a_fingerprint_follows_the_content_but_not_the_layout(spark):
-    rows = spark.range(100).selectExpr("id", "id / 3 AS x")
-    shuffled = rows.repartition(7).select("x", "id")
-    variants = [rows, shuffled, rows.union(rows), rows.replace(1, 2, "x")]
-    original, rearranged, doubled, altered = map(table_fingerprint, variants)
-    assert original == rearranged and len({original, doubled, altered}) == 3
+def test_a_fingerprint_follows_the_content_but_not_the_layout(spark, strained):
+    a, b = reading(1, 1, 1, sensor_3=1590.5, sensor_4=None), reading(2, 1, 2)
+    variants = [
+        [a, b],
+        [],
+        [a],
+        [a, b, b],
+        [a, b, b, b],
+        [a | {"sensor_3": None, "sensor_4": 1590.5}, b],
+        [a | {"sensor_4": 0.0}, b],
+        [a | {"sensor_3": math.nextafter(1590.5, 0)}, b],
+        [a | {"sensor_3": 1.0}, b | {"sensor_3": 1590.5}],
+        [a | {"recorded_at": a["recorded_at"].replace(microsecond=1)}, b],
+    ]
+    digests = [table_fingerprint(frame(spark, "fleet_readings", rows)).sha256 for rows in variants]
+    assert len(set(digests)) == len(variants)
+    rearranged = frame(strained, "fleet_readings", [b, a]).repartition(7)
+    assert table_fingerprint(rearranged.select(rearranged.columns[::-1])) == (2, digests[0])

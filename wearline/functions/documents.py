@@ -1,8 +1,9 @@
 """Strict reading of JSON documents, in which a value of the wrong type counts as unknown."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # The variant types that may be read as each SQL type.
 _ACCEPTED_TYPES = {
     "string": "^STRING",
@@ -12,6 +13,16 @@ _ACCEPTED_TYPES = {
 }
 
 
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the JSON object in a text column as ``document``. Of a repeated key, the last counts.
+
+    Spark accepts repeated keys only by a session setting, which is made here unless it is set.
+    """
+    if rows.sparkSession.conf.get(_REPEATED_KEYS, None) is None:
+        rows.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    return rows.withColumn("document", parse_object(F.col(text)))
+
+
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, SCORE_ID, UNIT
 from wearline.functions.numeric import flag, floor_at_zero
 from wearline.operators.labels import is_due
-from wearline.operators.ranking import at_endpoint
+from wearline.operators.ranking import at_endpoint, newest_rows
 from wearline.settings import EXPERIMENT, ExperimentSettings
 
 _OUTPUTS = ("rul_estimate", "rul_challenger", "risk", "ood_score")
@@ -33,6 +33,16 @@ def standing_scores(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def without_old_cycles(log: DataFrame, count: int) -> DataFrame:
+    """The log without most rows that cannot be among their engine's newest ``count`` cycles.
+
+    Each task trims its own rows before anything is shuffled. Older cycles that remain may lack some
+    of their rows, so only the newest ``count`` are fit for use.
+    """
+    complete = log.dropna(subset=_outputs(log)).withColumn("_task", F.spark_partition_id())
+    return newest_rows(complete, count, [CYCLE], (UNIT, "_task")).select(*log.columns)
+
+
 def current_scores(log: DataFrame) -> DataFrame:
     """One row per engine: the standing score of its greatest ``cycle``."""
     outputs = _outputs(log)

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.functions.literals import small_table
 from wearline.operators import runs
+from wearline.plans.inputs import live_run_tables
+from wearline.sinks.audit import fingerprint_tables
 from wearline.sources.tables import read_as_stored, read_manifest
 
 
@@ -20,3 +23,10 @@ def run_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's audit id, which anyone can recompute from its time, settings and data."""
     manifest = read_manifest(spark, data_dir)
     return runs.identify_runs(read_as_stored(spark, data_dir, "run_history"), manifest)
+
+
+def input_data_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digests of the input tables, as they enter an operational run's id and its report."""
+    found = fingerprint_tables(live_run_tables(spark, data_dir))
+    rows = ((name, *fingerprint) for name, fingerprint in found.items())
+    return small_table(spark, rows, "table_name string, row_count bigint, fingerprint string")

@@ -1,4 +1,4 @@
-"""The views of the monitoring service's logs from which several groups of queries start."""
+"""The views of the input tables from which several groups of queries start."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +8,24 @@ from wearline.settings import LIMITS
 from wearline.sources.tables import read_table
 
 
+def live_run_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables that an operational run reads, and that its id depends on."""
+    names = ("train_readings", "fleet_readings", "fleet_truth")
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def scored_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing score of each fleet engine and cycle."""
     log = read_table(spark, data_dir, "fleet_scores")
     return scores.with_predicted_rul(scores.standing_scores(log))
 
 
+def newest_scored_cycles(spark: SparkSession, data_dir: str, count: int) -> DataFrame:
+    """Standing scores that include the newest ``count`` of each fleet engine, and few others."""
+    log = scores.without_old_cycles(read_table(spark, data_dir, "fleet_scores"), count)
+    return scores.with_predicted_rul(scores.standing_scores(log))
+
+
 def current_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest standing score of each fleet engine."""
     return scores.current_scores(read_table(spark, data_dir, "fleet_scores"))
