@@ -127,9 +127,10 @@ def riskiest_engine(fleet: DataFrame) -> list[int]:
 def histories(scores: DataFrame) -> DataFrame:
     """Per engine, its number of scored cycles and the newest of them, oldest first."""
     trends = newest_rows(scores, HISTORY_LENGTH, [CYCLE]).groupBy(UNIT).agg(_history())
-    totals = scores.groupBy(UNIT).agg(
-        F.max(CYCLE).alias("cycle"), F.count("*").alias("scored_cycles")
-    )
+    # Standing scores have no nulls. Counting their values makes both halves need the same columns,
+    # so that Spark scans and shuffles the log once for both.
+    scored_cycles = F.count(F.col("predicted_rul") + F.col("risk")).alias("scored_cycles")
+    totals = scores.groupBy(UNIT).agg(F.max(CYCLE).alias("cycle"), scored_cycles)
     return totals.join(trends, UNIT)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import asymmetric_penalty, flag, total
@@ -42,8 +42,8 @@ def preference_order() -> list[Column]:
 def compare_models(predictions: DataFrame) -> DataFrame:
     """Per ``model_name``, the error of ``predicted_rul`` and whether the model is ``selected``."""
     scores = regression_metrics(predictions, "rul_raw", "predicted_rul", ["model_name"])
-    winner = scores.orderBy(*preference_order()).limit(1).select("model_name").scalar()
-    return scores.withColumn("selected", F.col("model_name") == winner)
+    place = F.row_number().over(Window.orderBy(*preference_order()))
+    return scores.withColumn("selected", place == 1)
 
 
 def brier_score(risk: str) -> Column:
@@ -60,3 +60,12 @@ def reliability_curve(points: DataFrame, risk: str, bins: int = RELIABILITY_BINS
         F.avg(risk).alias("mean_risk"),
         F.avg("maintenance_due").alias("observed_rate"),
     )
+
+
+def reliability_curves(points: DataFrame) -> DataFrame:
+    """The ``raw`` curve of ``raw_risk`` and the ``calibrated`` one of ``risk``, from stored points."""
+    raw, calibrated = (
+        reliability_curve(points, risk).select(F.lit(curve).alias("curve"), "*")
+        for curve, risk in (("raw", "raw_risk"), ("calibrated", "risk"))
+    )
+    return raw.unionByName(calibrated)

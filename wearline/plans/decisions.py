@@ -1,7 +1,5 @@
 """From the score log to alerts, triage, the work queue and its audit log."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from wearline.operators import alerts, conformal, outliers, triage
 from wearline.plans.inputs import (
     backtest_checkpoints,
     backtest_cycles,
-    scored_cycles,
+    newest_scored_cycles,
     training_failures,
 )
 from wearline.plans.uncertainty import backtest_policy
@@ -20,12 +18,10 @@ from wearline.sinks import audit
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
-
 
 def persistent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's current run of threshold breaches, which tells lasting risk from noise."""
-    state = alerts.alert_state(scored_cycles(spark, data_dir), LIMITS.threshold)
+    state = alerts.alert_state(_model_outputs(spark, data_dir), LIMITS.threshold)
     return state.select(UNIT, "cycle", "consecutive_alert_cycles", "persistent_alert")
 
 
@@ -61,7 +57,7 @@ def work_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def queue_head(spark: SparkSession, data_dir: str, size: int = triage.SHORT_LIST_SIZE) -> DataFrame:
     """The first entries of the work queue, with the evidence behind each."""
-    return triage.short_list(triage.work_queue(_triaged(spark, data_dir)), size)
+    return triage.short_list(triage.head_of_queue(_triaged(spark, data_dir), size), size)
 
 
 def capacity_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +101,9 @@ def calibrated_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work queue under limits learned afresh from the backtest instead of those in force.
 
     Risk is calibrated, and threshold, interval radius and outlier limit all come from engines that
-    the monitoring service did not learn from. That takes two such engines at least; with fewer, the
-    limits in force stay.
+    the monitoring service did not learn from. Calibration and threshold take two such engines.
+    With fewer, ``calibrated`` is false and ``risk`` is the raw one. ``preset_limits`` names the
+    limits that could not be learned, for which those in force stand in.
     """
     checkpoints = materialize(backtest_checkpoints(spark, data_dir))
     policy, interval, outlier_limit = concurrently(
@@ -115,18 +112,26 @@ def calibrated_work_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: conformal.conformal_radius(checkpoints, OPERATIONS.interval_alpha),
         lambda: outliers.outlier_limit(backtest_cycles(spark, data_dir)),
     )
-    scores, limits = _model_outputs(spark, data_dir), LIMITS
-    if policy.policy_engines:
+    calibrated = policy.policy_engines > 0
+    learned = {
+        "threshold": policy.threshold if calibrated else None,
+        "radius": interval.radius,
+        "ood_threshold": outlier_limit,
+    }
+    preset = [name for name, value in learned.items() if value is None]
+    limits = DecisionLimits(**learned | {name: getattr(LIMITS, name) for name in preset})
+    scores = _model_outputs(spark, data_dir)
+    if calibrated:
         scores = policy.calibrator.replace_risk(scores)
-        limits = DecisionLimits(policy.threshold, interval.radius, outlier_limit)
     else:
-        _log.warning("The backtest is too small to learn limits from; keeping those in force")
         scores = scores.withColumnRenamed("risk", "raw_risk").withColumn("risk", F.col("raw_risk"))
-    return triage.work_queue(triage.triage_scores(scores, limits))
+    basis = {"calibrated": F.lit(calibrated), "preset_limits": F.lit(",".join(preset))}
+    return triage.work_queue(triage.triage_scores(scores, limits)).withColumns(basis)
 
 
 def _model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_cycles(spark, data_dir).drop("score_id", "rul_estimate")
+    newest = newest_scored_cycles(spark, data_dir, OPERATIONS.persistence_window)
+    return newest.drop("score_id", "rul_estimate")
 
 
 def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,10 +97,15 @@ BACKLOG_BY_POLICY = f"""WITH {QUEUE},
 
 CALIBRATED_WORK_QUEUE = f"""
     WITH {RISK_POLICY}, {RADIUS}, {OUTLIER_LIMIT}, {SCORES}, {calibrated("scores")},
+    learned AS (
+        SELECT (SELECT threshold_pct / 100 FROM risk_policy) AS t,
+            (SELECT radius FROM conformal) AS r, (SELECT ood_threshold FROM outlier_limit) AS o),
     limits AS (
-        SELECT threshold_pct / 100 AS threshold, radius, ood_threshold
-        FROM risk_policy, conformal, outlier_limit
-        UNION ALL SELECT 0.14, 20, -0.56 WHERE NOT EXISTS (FROM risk_policy)),
+        SELECT coalesce(t, 0.14) AS threshold, coalesce(r, 20) AS radius,
+            coalesce(o, -0.56) AS ood_threshold, t IS NOT NULL AS calibrated,
+            concat_ws(',', if(t IS NULL, 'threshold', NULL), if(r IS NULL, 'radius', NULL),
+                if(o IS NULL, 'ood_threshold', NULL)) AS preset_limits
+        FROM learned),
     rescored AS (
         SELECT * REPLACE (coalesce(rounded_risk, risk) AS risk), risk AS raw_risk
         FROM scores_calibrated),
@@ -108,5 +113,5 @@ CALIBRATED_WORK_QUEUE = f"""
     SELECT unit_number, cycle, raw_risk, ood_score, predicted_rul, risk, consecutive_alert_cycles,
         persistent_alert, rul_lower_90, predicted_rul + radius AS rul_upper_90, ood_threshold,
         out_of_distribution, triage, reason, target_action_within_cycles, priority_score,
-        queue_position, capacity_status
+        queue_position, capacity_status, calibrated, preset_limits
     FROM queue"""

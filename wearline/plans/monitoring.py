@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.columns import MEASUREMENTS, UNIT
 from wearline.functions.literals import small_table
-from wearline.functions.numeric import count_nulls, flag, snap
+from wearline.functions.numeric import count_nulls, flag
 from wearline.operators import drift, features, forests, metrics, outliers, quality
 from wearline.operators.release import Evidence, decide_release
 from wearline.operators.statistics import profile
@@ -15,10 +15,6 @@ from wearline.settings import LIMITS
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_table
 
-# Rolling features that are equal on paper differ in their last bits. Rounding keeps such ties in
-# one bin.
-_FEATURE_DECIMALS = 6
-
 
 def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each varying signal's drift from training to fleet; also published as CSV, worst first."""
@@ -42,18 +38,11 @@ def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     importance = forests.feature_importance(nodes, forests.RUL_FOREST)
     leaders = forests.most_important(importance, drift.WATCHED_FEATURES)
     watched = [row.feature for row in leaders.select("feature").collect()]
-
-    def watched_values(table: str) -> DataFrame:
-        readings = read_table(spark, data_dir, table)
-        rolled = features.with_features(readings, watched)
-        return rolled.select([snap(F.col(name), _FEATURE_DECIMALS).alias(name) for name in watched])
-
-    training, fleet = concurrently(
-        spark,
-        lambda: materialize(watched_values("train_readings")),
-        lambda: watched_values("fleet_readings"),
+    training, fleet = (
+        features.with_features(read_table(spark, data_dir, table), watched)
+        for table in ("train_readings", "fleet_readings")
     )
-    return drift.measure_drift(fleet, drift.learn_baseline(training, profile(training, watched)))
+    return drift.feature_drift(training, fleet, watched)
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:

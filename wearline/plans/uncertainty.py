@@ -75,10 +75,11 @@ def reliability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_reliability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reliability curve after calibration, to be drawn beside the raw one."""
-    checkpoints = backtest_checkpoints(spark, data_dir).select("risk", "maintenance_due")
-    checkpoints = materialize(checkpoints)
-    calibrated = Calibrator.fit(tally_by_risk(checkpoints), _POLICY_DECIMALS).apply(checkpoints)
+    """The reliability curve after calibration, on the engines that it was not fitted on."""
+    checkpoints = _with_roles(materialize(backtest_checkpoints(spark, data_dir)))
+    calibrates = F.col("assurance_role") == splits.CALIBRATION
+    calibrator = Calibrator.fit(tally_by_risk(checkpoints.where(calibrates)), _POLICY_DECIMALS)
+    calibrated = calibrator.apply(checkpoints.where(~calibrates))
     return metrics.reliability_curve(calibrated, "calibrated_risk")
 
 
@@ -102,8 +103,12 @@ def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_policy(checkpoints: DataFrame) -> RiskPolicy:
     """The risk policy that results from halving the replayed engines."""
+    return choose_risk_policy(_with_roles(checkpoints), decimals=_POLICY_DECIMALS)
+
+
+def _with_roles(checkpoints: DataFrame) -> DataFrame:
     roles = splits.halve_for_assurance(checkpoints.select(UNIT).distinct())
-    return choose_risk_policy(materialize(checkpoints.join(roles, UNIT)), decimals=_POLICY_DECIMALS)
+    return materialize(checkpoints.join(roles, UNIT))
 
 
 def _policy_row(spark: SparkSession, policy: RiskPolicy) -> DataFrame:

@@ -44,7 +44,7 @@ def calibrated(source: str) -> str:
             ASOF LEFT JOIN fit b ON s.risk <= b.x)"""
 
 
-def _reliability(points: str, risk: str) -> str:
+def reliability(points: str, risk: str) -> str:
     return f"""edges AS (
             SELECT {quantile("xs", "range", 6)} AS edge
             FROM (SELECT list_sort(list({risk})) AS xs FROM {points}), range(1, 6)),
@@ -102,11 +102,11 @@ CALIBRATED_FLEET_RISK = f"""
     WITH {CHECKPOINTS}, {_isotonic_fit("checkpoints")}, {SCORES}, {calibrated("scores")}
     SELECT unit_number, time_in_cycles, risk, calibrated_risk FROM scores_calibrated"""
 
-RELIABILITY_CURVE = f"WITH {CHECKPOINTS}, {_reliability('checkpoints', 'risk')}"
+RELIABILITY_CURVE = f"WITH {CHECKPOINTS}, {reliability('checkpoints', 'risk')}"
 
-CALIBRATED_RELIABILITY_CURVE = f"""
-    WITH {CHECKPOINTS}, {_isotonic_fit("checkpoints")}, {calibrated("checkpoints")},
-    {_reliability("checkpoints_calibrated", "rounded_risk")}"""
+CALIBRATED_RELIABILITY_CURVE = f"""WITH {RISK_POLICY},
+    unseen AS (FROM assigned_calibrated WHERE NOT calibrates AND rounded_risk IS NOT NULL),
+    {reliability("unseen", "rounded_risk")}"""
 
 CALIBRATED_RISK_POLICY = f"WITH {RISK_POLICY} SELECT * FROM risk_policy"
 
