@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.columns import MEASUREMENTS
+from wearline.plans.history_sql import UNRECORDED_SETTINGS
 from wearline.settings import EXPERIMENT, OPERATIONS
 from wearline.sources.tables import SCHEMAS, nan_to_null
 
@@ -90,16 +91,42 @@ def intact(files: dict[tuple[int, str], str]) -> dict[str, list[dict]]:
 
 def run(run_no: int, metrics_json: str | None, delivery: int = 1, **experiment) -> dict:
     """A row of the run history."""
+    recorded = {k: v for k, v in asdict(EXPERIMENT).items() if k not in UNRECORDED_SETTINGS}
     return {
         "run_no": run_no,
         "delivery_id": delivery,
         "created_at": "2025-03-01T10:00:00+00:00",
-        "experiment": asdict(EXPERIMENT) | experiment,
+        "experiment": recorded | experiment,
         "operations": asdict(OPERATIONS),
         "metrics_json": metrics_json,
     }
 
 
+def saved_run(knots: list[tuple[float, float]], **limits: float) -> dict[str, list[dict]]:
+    """The calibration and the limits of a saved run, which differ from the defaults."""
+    record = asdict(OPERATIONS) | {
+        "bundle_id": 1,
+        "run_id": "0123456789abcdef",
+        "interval_radius": 25.0,
+        "maintenance_threshold": 0.4,
+        "ood_threshold": -0.79,
+        "maintenance_horizon": 45,
+        "persistent_cycles": 2,
+        "persistence_window": 4,
+        "metrics_json": '{"feature_count": 6}',
+    }
+    points = [{"knot_id": -no, "raw_risk": x, "calibrated_risk": y} for no, (x, y) in enumerate(knots)]
+    return {"calibration_knots": points[::-1], "saved_run": [record | limits]}
+
+
+def stump(model: str, feature: str, threshold: float, left: float, right: float, tree: int = 0) -> list:
+    """A tree of one split, which sent one training row left and two right and left both pure."""
+    nodes = [(feature, threshold, 1, 2, 3, 1.0, 0.0)]
+    nodes += [("", 0.0, -1, -1, rows, 0.0, value) for rows, value in ((1, left), (2, right))]
+    names = [field.split()[0] for field in SCHEMAS["model_nodes"].split(", ")]
+    return [dict(zip(names, (model, tree, no, *node), strict=True)) for no, node in enumerate(nodes)]
+
+
 def wearing_engines(lives: dict[int, int], seed: int, unseen: dict[int, int] | None = None) -> list:
     """Clean readings of engines whose first sensors rise towards failure, less the unseen last."""
     rng, rows = random.Random(seed), []
@@ -114,7 +141,7 @@ def wearing_engines(lives: dict[int, int], seed: int, unseen: dict[int, int] | N
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """All ten tables, full of the cases that careless code gets wrong."""
+    """All tables, full of the cases that careless code gets wrong."""
     lives = {1: 130, 7: 400, 25: 1, 50: 31, -3: 64, HUGE_ID: 125, 1000: 46}
     units = [*lives, *range(60, 110)]
     rng = random.Random(5)
@@ -129,6 +156,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "policy_options": _policies(),
         "model_nodes": _forests(seed=8),
         "run_history": _runs(),
+        **saved_run([(0.14, 0.05), (0.2, 0.4), (0.21, 0.4), (0.26, 0.9)]),
         **_deliveries(),
     }
 

@@ -55,8 +55,6 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Settings and models, but no engine, file or run."""
-    tables = {
-        name: rows if name in ("policy_options", "model_nodes") else []
-        for name, rows in builders.awkward_tables().items()
-    }
+    fixed = ("policy_options", "model_nodes", "calibration_knots", "saved_run")
+    tables = {n: rows if n in fixed else [] for n, rows in builders.awkward_tables().items()}
     return builders.write_tables(tmp_path_factory.mktemp("empty"), **tables)

@@ -87,5 +87,5 @@ def test_calibration_pools_across_partitions(strained):
 
 def test_predictions_are_written_with_a_header(spark, awkward_dir, tmp_path):
     predictions = evaluation.endpoint_predictions(spark, awkward_dir, str(tmp_path))
-    written = read_csv(tmp_path / "v000001" / "predictions")
+    written = read_csv(tmp_path / "current" / "predictions")
     assert len(written) == predictions.count() and list(written[0]) == predictions.columns

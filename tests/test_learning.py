@@ -1,11 +1,13 @@
 """Models are tested by their accuracy on unseen engines, and by the rules their outputs must obey.
 
-Few trees are enough for that, and keep these tests quick.
+Few trees are enough for most of that. The two life models are also run with their defaults.
 """
 
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,9 @@ from wearline.columns import SENSORS
 from wearline.learning import estimators
 from wearline.learning.bundle import ModelBundle
 from wearline.learning.ensemble import Ensemble
+from wearline.learning.experiment import conduct_experiment
 from wearline.learning.isolation import fit_outlier_model, reference_sample
-from wearline.learning.training import TrainingSet, tree_groups
+from wearline.learning.training import TrainingSet
 from wearline.plans import models, preparation
 from wearline.settings import ExperimentSettings
 from wearline.sources.folders import Folder
@@ -30,18 +33,18 @@ TREES = 10
 @pytest.fixture(scope="module")
 def result_of(spark, sample_dir):
     """Gives a job's result on the sample data. The jobs run side by side to save time."""
-    jobs = dict.fromkeys(
+    jobs = dict.fromkeys((models.fit_rul_forest, models.fit_outlier_forest), {})
+    jobs |= dict.fromkeys(
         (
             models.fit_rul_boosting,
-            models.fit_rul_forest,
             models.fit_risk_forest,
             models.learned_feature_importance,
             models.fit_conformal_regressor,
             models.fit_calibrated_classifier,
+            models.model_bundle_round_trip,
         ),
         {"trees": TREES},
     )
-    jobs[models.fit_outlier_forest] = {}
     with ThreadPoolExecutor(max_workers=4) as pool:
         runs = {job: pool.submit(job, spark, sample_dir, **given) for job, given in jobs.items()}
         yield lambda job: runs[job].result().toPandas()
@@ -50,34 +53,66 @@ def result_of(spark, sample_dir):
 @pytest.fixture(scope="module")
 def awkward_training(strained, awkward_dir):
     readings = read_table(strained, awkward_dir, "train_readings")
-    return TrainingSet.prepare(readings, ExperimentSettings(n_estimators=51))
+    with TrainingSet.prepare(readings, ExperimentSettings(n_estimators=51)) as training:
+        yield training
+
+
+@pytest.fixture(scope="module")
+def default_training(spark, sample_dir):
+    with TrainingSet.prepare(read_table(spark, sample_dir, "train_readings")) as training:
+        yield training
+
+
+def rows_at_root(model):
+    """How many rows, or bootstrap draws, each of a model's trees learned from."""
+    return [tree._java_obj.rootNode().impurityStats().count() for tree in model.trees]
 
 
 @pytest.mark.parametrize("trees", [1, 24, 51, 300, 1001])
 def test_tree_groups_add_up_and_are_even(trees):
-    groups = tree_groups(trees)
+    groups = estimators.tree_groups(trees)
     assert sum(groups) == trees and max(groups) - min(groups) <= 1
 
 
-def test_every_row_teaches_exactly_one_group(spark, sample_dir):
-    training = TrainingSet.prepare(read_table(spark, sample_dir, "train_readings"))
-    shards = [training.shard(training.rows, group) for group in range(len(tree_groups(300)))]
-    taught = [row.reading_id for shard in shards for row in shard.select("reading_id").collect()]
-    assert len(taught) == len(set(taught)) == training.row_count
+def test_every_tree_of_the_default_forest_draws_from_all_rows(default_training):
+    rows = default_training.development
+    forest = estimators.fit_life_forest(default_training, rows)
+    draws = [count for member in forest.members for count in rows_at_root(member)]
+    assert draws == pytest.approx([rows.count()] * 300, rel=0.05)
+
+
+def test_default_boosting_runs_all_rounds_on_all_rows(default_training):
+    training = default_training
+    boosted = estimators.fit_life_boosting(training, training.development)
+    (model,) = boosted.members
+    assert rows_at_root(model) == [training.development.count()] * 300
+    assert all((tree.numNodes + 1) // 2 <= 31 for tree in model.trees)
+    scored = estimators.with_life(training.space.assemble(training.validation), boosted)
+    result = scored.select("rul", "predicted_rul").toPandas()
+    assert relative_error(result.rul, result.predicted_rul) < 0.6
+
+
+def test_the_features_are_those_that_selection_keeps(spark, sample_dir, default_training):
     kept = preparation.select_features(spark, sample_dir).where("kept").orderBy("feature_position")
-    assert list(training.space.names) == [row.feature for row in kept.collect()]
+    assert list(default_training.space.names) == [row.feature for row in kept.collect()]
 
 
-def test_a_lone_engine_has_to_both_teach_and_validate(spark, caplog):
+def test_a_lone_engine_only_teaches_and_leaves_no_table_behind(spark):
     readings = frame(spark, "train_readings", [reading(n, 1, n) for n in range(5)])
-    training = TrainingSet.prepare(readings)
-    assert training.development.count() == training.validation.count() == 5
-    assert training.space.names == ("time_in_cycles",) and "Too few engines" in caplog.text
+    with TrainingSet.prepare(readings, ExperimentSettings(n_estimators=2)) as training:
+        assert (training.development.count(), training.validation.count()) == (5, 0)
+        (stored,) = {Path(urlparse(file).path).parents[1] for file in training.rows.inputFiles()}
+        experiment = conduct_experiment(training)
+        assert stored.exists()
+    assert not stored.exists()
+    assert (experiment.bundle.model_name, experiment.bundle.threshold) == ("random_forest", 0.14)
+    assert not any(value for name, value in experiment.validation.items() if "valid" in name)
 
 
 def test_readings_that_never_vary_cannot_be_trained_on(spark):
-    with pytest.raises(ValueError, match="nothing to learn"):
-        TrainingSet.prepare(frame(spark, "train_readings", [reading(1, 1, 1), reading(2, 2, 1)]))
+    readings = frame(spark, "train_readings", [reading(1, 1, 1), reading(2, 2, 1)])
+    with pytest.raises(ValueError, match="nothing to learn"), TrainingSet.prepare(readings):
+        pass
 
 
 def test_a_forest_of_several_groups_survives_saving(strained, awkward_training, tmp_path):
@@ -95,11 +130,11 @@ def test_a_held_out_engines_later_readings_do_not_affect_its_earlier_predictions
 
     def early_predictions(readings):
         settings = ExperimentSettings(n_estimators=3)
-        training = TrainingSet.prepare(frame(spark, "train_readings", readings), settings)
-        forest = estimators.fit_life_forest(training, training.development)
-        early = training.space.assemble(training.validation.where("time_in_cycles <= 30"))
-        scored = estimators.with_life(early, forest)
-        return sorted(scored.select("unit_number", "time_in_cycles", "predicted_rul").collect())
+        with TrainingSet.prepare(frame(spark, "train_readings", readings), settings) as training:
+            forest = estimators.fit_life_forest(training, training.development)
+            early = training.space.assemble(training.validation.where("time_in_cycles <= 30"))
+            scored = estimators.with_life(early, forest)
+            return sorted(scored.select("unit_number", "time_in_cycles", "predicted_rul").collect())
 
     before = early_predictions(rows)
     for row in rows:
@@ -110,16 +145,18 @@ def test_a_held_out_engines_later_readings_do_not_affect_its_earlier_predictions
 
 def test_a_risk_model_can_be_fitted_when_every_reading_is_due(spark):
     readings = frame(spark, "train_readings", wearing_engines({1: 9, 2: 9, 3: 9}, seed=0))
-    training = TrainingSet.prepare(readings, ExperimentSettings(n_estimators=2))
-    classifier = estimators.fit_risk_forest(training, training.development)
-    scored = estimators.with_risk(training.space.assemble(training.validation), classifier)
-    assert {row.risk for row in scored.collect()} == {1.0}
+    with TrainingSet.prepare(readings, ExperimentSettings(n_estimators=2)) as training:
+        classifier = estimators.fit_risk_forest(training, training.development)
+        scored = estimators.with_risk(training.space.assemble(training.validation), classifier)
+        assert {row.risk for row in scored.collect()} == {1.0}
 
 
-def test_boosting_grows_all_trees_on_request_and_none_has_over_31_leaves(awkward_training):
-    training = replace(awkward_training, settings=ExperimentSettings(n_estimators=3))
-    (model,) = estimators.fit_life_boosting(training, training.rows, stop_early=False).members
-    assert len(model.trees) == 3 and all((tree.numNodes + 1) // 2 <= 31 for tree in model.trees)
+def test_trees_can_be_made_larger(awkward_training):
+    settings = ExperimentSettings(n_estimators=2, forest_depth=10, boosting_leaves=63)
+    training = replace(awkward_training, settings=settings)
+    fits = estimators.fit_life_forest, estimators.fit_life_boosting
+    members = (fit(training, training.rows).members[0] for fit in fits)
+    assert [max(tree.depth for tree in model.trees) for model in members] == [10, 5]
 
 
 def test_isolation_trees_are_whole_and_reproducible(awkward_training):
@@ -157,6 +194,7 @@ def test_the_candidate_with_the_lowest_score_is_selected_and_saved(spark, sample
     scores = penalty.groupby(result.model_name).sum()
     assert np.allclose(result.asymmetric_score, result.model_name.map(scores)) and len(scores) == 2
     assert (result.selected == (result.model_name == scores.idxmin())).all()
+    assert (1 - (error**2).groupby(result.model_name).mean() / result.rul_raw.var(ddof=0) > 0.5).all()
     saved = Folder(spark, tmp_path).current_version()
     description = saved.read_document("regressor.json")
     assert description["model_name"] == scores.idxmin()
@@ -164,12 +202,14 @@ def test_the_candidate_with_the_lowest_score_is_selected_and_saved(spark, sample
     assert len(regressor.feature_importances()) == len(description["features"])
 
 
-def test_importances_sum_to_one_and_twelve_are_watched(result_of):
+def test_importances_sum_to_one_and_twelve_are_watched(result_of, default_training):
     result = result_of(models.learned_feature_importance)
     ranked = result.sort_values("importance_rank")
     assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
     assert ranked.drift_watched.tolist() == [True] * 12 + [False] * (len(ranked) - 12)
     assert ranked.feature.iloc[0].startswith("sensor_")
+    (correlation,) = default_training.rows.selectExpr(f"corr({ranked.feature.iloc[0]}, rul)").first()
+    assert abs(correlation) > 0.6
 
 
 def test_the_interval_radius_is_the_right_held_out_residual(sample_dir, result_of):
@@ -185,6 +225,7 @@ def test_the_interval_radius_is_the_right_held_out_residual(sample_dir, result_o
 
 def test_calibration_and_threshold_come_from_separate_engines(result_of):
     result = result_of(models.fit_calibrated_classifier)
+    assert roc_area(result.maintenance_due, result.raw_probability) > 0.9
     fitted = result[result.row_role == "calibration"].sort_values("raw_probability")
     assert fitted.calibrated_probability.is_monotonic_increasing
     assert fitted.calibrated_probability.sum() == pytest.approx(fitted.maintenance_due.sum())
@@ -210,13 +251,18 @@ def test_outlier_scores_fall_with_the_distance_from_training(sample_dir, result_
     assert fleet.ood_score.rank().corr(distance.rank()) < -0.4
 
 
+def test_a_bundles_risk_rises_as_its_predicted_life_falls(result_of):
+    result = result_of(models.model_bundle_round_trip)
+    assert result.predicted_rul.corr(result.risk) < -0.5
+
+
 def test_a_saved_bundle_scores_alike_and_notices_tampering(spark, awkward_dir, tmp_path):
     result = models.model_bundle_round_trip(spark, awkward_dir, str(tmp_path), trees=3).toPandas()
     assert result.notna().all(axis=None) and len(result) == 7
     assert (result.predicted_rul == result.loaded_rul).all()
     assert (result.risk == result.loaded_risk).all()
 
-    (tmp_path / "v000001" / "models" / "smuggled").write_text("made up for the test")
+    (tmp_path / "current" / "models" / "smuggled").write_text("made up for the test")
     with pytest.raises(ValueError, match="SHA-256"):
         ModelBundle.load(Folder(spark, tmp_path).current_version())
     with pytest.raises(FileNotFoundError, match="no model bundle"):

@@ -26,7 +26,7 @@ def test_absent_columns_fail_the_report_and_are_named(spark, tmp_path, absent):
     pq.write_table(narrowed, tmp_path / "fleet_readings.parquet")
     with pytest.raises(TelemetryRejected, match="required_schema"):
         telemetry.telemetry_quality_report(spark, data_dir, str(tmp_path / "out"), strict=True)
-    report = read_csv(tmp_path / "out" / "v000001" / "quality_report")
+    report = read_csv(tmp_path / "out" / "current" / "quality_report")
     assert len(report) == 5
     assert (report[0]["status"], report[0]["detail"]) == ("FAIL", ", ".join(absent))
 
@@ -44,7 +44,7 @@ def test_every_reading_is_either_passed_or_quarantined(strained, awkward_dir, tm
 
 def test_the_drift_report_is_written_worst_first(spark, awkward_dir, tmp_path):
     report = monitoring.drift_report(spark, awkward_dir, str(tmp_path)).collect()
-    written = [float(row["psi"]) for row in read_csv(tmp_path / "v000001" / "drift_report")]
+    written = [float(row["psi"]) for row in read_csv(tmp_path / "current" / "drift_report")]
     assert written == sorted((row.psi for row in report), reverse=True)
 
 

@@ -1,8 +1,10 @@
 """The end-to-end runs, what they publish, and the command line."""
 
 import json
+import math
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,8 +12,9 @@ from tests.builders import wearing_engines, write_tables
 from tests.support import read_csv, read_json_lines, relative_error, roc_area
 from wearline import cli
 from wearline.catalog import all_jobs
-from wearline.plans import experiments, intake, operations, scoring, telemetry
-from wearline.settings import ExperimentSettings
+from wearline.plans import experiments, history, intake, operations, reuse, scoring, telemetry
+from wearline.settings import ExperimentSettings, Policy
+from wearline.sources.folders import Folder
 
 TREES = 10
 
@@ -43,14 +46,14 @@ def test_an_experiment_predicts_the_fleet_well(experiment):
 
 def test_an_experiment_publishes_its_predictions_and_metrics(experiment):
     predictions, output = experiment
-    metrics = document(output / "v000001" / "metrics.json")
+    metrics = document(output / "current" / "metrics.json")
     candidates = metrics["validation_regression"]
     assert list(metrics) == sorted(metrics)
     best = min(candidates, key=lambda name: candidates[name]["asymmetric_score"])
     assert metrics["selected_regressor"] == best
     error = (predictions.rul_predicted - predictions.rul_actual).abs().mean()
     assert metrics["test_regression"]["mae"] == pytest.approx(error)
-    assert metrics["test_engines"] == len(read_csv(output / "v000001" / "predictions"))
+    assert metrics["test_engines"] == len(read_csv(output / "current" / "predictions"))
 
 
 def test_an_experiment_runs_on_a_tiny_fleet_with_other_settings(spark, tmp_path):
@@ -79,18 +82,20 @@ def test_the_dashboard_can_be_exported_from_an_experiment(spark, sample_dir, exp
     engines = scoring.export_fleet_dashboard(spark, sample_dir, str(model_dir), str(tmp_path))
     both = engines.toPandas().merge(predictions, on="unit_number", validate="one_to_one")
     assert len(both) == len(predictions) and (both.predicted_rul == both.rul_predicted).all()
-    header = document(tmp_path / "v000001" / "dashboard.json")
-    assert header["metrics"] == document(model_dir / "v000001" / "metrics.json")
+    header = document(tmp_path / "current" / "dashboard.json")
+    assert header["metrics"] == document(model_dir / "current" / "metrics.json")
     assert header["meta"]["threshold"] == predictions.threshold[0]
     assert len(header["feature_importance"]) == 10
 
 
-def test_a_second_export_takes_the_place_of_the_first(spark, awkward_dir, tmp_path):
-    for _ in range(2):
-        scoring.export_fleet_dashboard(spark, awkward_dir, output_dir=str(tmp_path))
-    engines = read_json_lines(tmp_path / "v000002" / "engines")
+def test_a_second_export_takes_the_place_of_the_first(spark, sample_dir, awkward_dir, tmp_path):
+    for data_dir in (sample_dir, awkward_dir):
+        scoring.export_fleet_dashboard(spark, data_dir, output_dir=str(tmp_path))
+    assert [path.name for path in tmp_path.glob("[!_]*")] == ["current"]
+    assert document(tmp_path / "current" / "dashboard.json")["metrics"] == {"feature_count": 6}
+    engines = read_json_lines(tmp_path / "current" / "engines")
     assert len(engines) == 7 and set(engines[0]["history"][0]) == {"cycle", "predicted_rul", "risk"}
-    meta = document(tmp_path / "v000002" / "dashboard.json")["meta"]
+    meta = document(tmp_path / "current" / "dashboard.json")["meta"]
     assert meta["model"] == "Random Forest"
     assert (meta["threshold"], meta["maintenance_horizon"]) == (0.14, 30)
 
@@ -107,7 +112,7 @@ def test_a_study_goes_from_text_files_to_a_dashboard(spark, sample_dir, tmp_path
     both = result.merge(truth.toPandas(), how="outer", validate="one_to_one")
     assert (both.actual_rul == both.rul).all() and (both.cycle == both.last_cycle).all()
     assert relative_error(result.actual_rul, result.predicted_rul) < 0.8
-    published = tmp_path / "results" / "v000001"
+    published = tmp_path / "results" / "current"
     assert document(published / "data_profile.json")["constant_sensors"]
     assert len(read_json_lines(published / "engines")) == len(result)
     assert document(published / "models" / "bundle.json")["threshold"] == result.threshold[0]
@@ -117,7 +122,7 @@ def test_operations_decide_only_for_engines_that_pass_the_gate(spark, sample_dir
     decisions, output = operation
     checks = telemetry.engine_quality_gate(spark, sample_dir).toPandas()
     assert sorted(decisions.unit_number) == sorted(checks[checks.passed].unit_number)
-    blocked = read_csv(output / "gate" / "v000001" / "blocked_engines")
+    blocked = read_csv(output / "gate" / "current" / "blocked_engines")
     assert len(blocked) == (~checks.passed).sum() and all(row["failed_checks"] for row in blocked)
     known = decisions.merge(pd.read_parquet(f"{sample_dir}/fleet_truth.parquet").dropna())
     assert relative_error(known.rul, known.predicted_rul) < 0.7
@@ -128,7 +133,7 @@ def test_operations_decide_only_for_engines_that_pass_the_gate(spark, sample_dir
 
 def test_the_truth_reaches_the_evaluation_but_neither_queue_nor_log(operation):
     decisions, output = operation
-    run = output / "runs" / "v000001"
+    run = output / "runs" / "current"
     report = document(run / "monitoring_report.json")
     log = read_json_lines(output / "decision_log" / report["run_id"] / "decisions")
     for records in (log, read_csv(run / "work_queue")):
@@ -139,7 +144,7 @@ def test_the_truth_reaches_the_evaluation_but_neither_queue_nor_log(operation):
 
 def test_the_monitoring_report_agrees_with_the_run(operation):
     decisions, output = operation
-    run = output / "runs" / "v000001"
+    run = output / "runs" / "current"
     report = document(run / "monitoring_report.json")
     assert report["triage_counts"] == decisions.triage.value_counts().to_dict()
     assert report["ood_rate"] == pytest.approx(decisions.outlier.mean())
@@ -152,10 +157,76 @@ def test_the_monitoring_report_agrees_with_the_run(operation):
 def test_a_saved_run_repeats_its_decisions_without_training(spark, sample_dir, operation):
     decisions, output = operation
     shown = ["unit_number", "rul_lower_90", "risk", "triage"]
-    again = operations.triage_with_saved_run(spark, sample_dir, str(output)).select(*shown)
+    again = reuse.triage_with_saved_run(spark, sample_dir, str(output))
+    again = again.where("NOT blocked").select(*shown)
     assert sorted(again.collect()) == sorted(decisions[shown].itertuples(index=False, name=None))
 
 
+def test_a_run_is_stamped_with_the_fingerprints_of_its_tables(spark, sample_dir, operation):
+    report = document(operation[1] / "runs" / "current" / "monitoring_report.json")
+    tables = history.input_data_fingerprints(spark, sample_dir).collect()
+    assert report["data_fingerprint"] == {name: digest for name, _, digest in tables}
+    assert all(len(pd.read_parquet(f"{sample_dir}/{name}.parquet")) == n for name, n, _ in tables)
+
+
+def test_the_command_line_deploys_an_experiments_booster_under_another_horizon(
+    spark, sample_dir, tmp_path
+):
+    with Folder(spark, tmp_path / "experiment").new_version() as draft:
+        draft.write_document("metrics.json", {"selected_regressor": "hist_gradient_boosting"})
+    options = {
+        "--output-dir": tmp_path,
+        "--experiment-dir": tmp_path / "experiment",
+        "--trees": 3,
+        "--maintenance-horizon": 60,
+        "--scheduled-shop-capacity": 0,
+    }
+    cli.main(["run_operations", sample_dir, *(f"{name}={value}" for name, value in options.items())])
+    run = tmp_path / "runs" / "current"
+    assert document(run / "models" / "regressor" / "members.json") == ["GBTRegressionModel"]
+    assert "Assigned" not in document(run / "monitoring_report.json")["capacity_counts"]
+    for row in read_csv(run / "evaluation"):
+        if life := row["actual_rul_evaluation_only"]:
+            assert int(row["maintenance_actual_evaluation_only"]) == (float(life) <= 60)
+    assert {row["curve"] for row in read_csv(run / "reliability_curves")} == {"raw", "calibrated"}
+
+
+def test_a_deployment_follows_its_policy_and_its_own_evidence(spark, sample_dir, tmp_path):
+    result = operations.deploy_selected_model(
+        spark, sample_dir, str(tmp_path), TREES, overrides=Policy(interval_alpha=0.25)
+    ).toPandas()
+    policy = pd.read_parquet(f"{sample_dir}/policy_options.parquet").sort_values("policy_id").iloc[-1]
+    held_out = result[result.row_role != "fleet"]
+    errors = held_out[["forest_rul", "boosting_rul"]].sub(held_out.life, axis=0)
+    winner = np.expm1(np.maximum(-errors / 13, errors / 10)).sum().idxmin()
+    assert (result.predicted_rul == result[winner]).all()
+    assert ((errors**2).mean() < 0.5 * held_out.life.var(ddof=0)).all()
+    assert set(result.radius) == {sorted(errors[winner].abs())[math.ceil(0.75 * (len(errors) + 1))]}
+
+    due, chooses = held_out.life <= policy.maintenance_horizon, held_out.row_role == "policy"
+    assert roc_area(due, held_out.raw_risk) > 0.85
+    assert held_out.risk[~chooses].sum() == pytest.approx(due[~chooses].sum())
+
+    def value(pct):
+        gains = np.where(due, policy.true_positive_value, -policy.false_positive_cost)
+        outcome = np.where(held_out.risk >= pct / 100, gains, -policy.false_negative_cost * due)
+        return outcome[chooses].sum(), pct
+
+    assert set(result.threshold) == {max(range(5, 96), key=value) / 100}
+    queue = read_csv(tmp_path / "runs" / "current" / "work_queue")
+    fleet = result[result.row_role == "fleet"]
+    assert sorted(fleet.unit_number) == sorted(int(row["unit_number"]) for row in queue)
+
+
+def test_too_few_engines_cannot_support_a_deployment(spark, tmp_path):
+    five = write_tables(tmp_path / "5", train_readings=wearing_engines(dict.fromkeys(range(5), 9), 0))
+    assert operations.deploy_selected_model(spark, five).collect() == []
+    alone = wearing_engines({1: 9}, seed=0)
+    one = write_tables(tmp_path / "1", train_readings=alone, fleet_readings=alone, fleet_truth=[])
+    with pytest.raises(ValueError, match="second training engine"):
+        operations.run_operations(spark, one)
+
+
 def test_the_report_is_one_nested_record_even_for_awkward_data(spark, awkward_dir):
     (report,) = operations.operations_monitoring_report(spark, awkward_dir, trees=3).collect()
     assert report.release_status == "HOLD_AUTOMATED_RECOMMENDATIONS" and len(report.run_id) == 16

@@ -1,6 +1,6 @@
 """Remaining-life prediction and maintenance planning for engine fleets, on Apache Spark."""
 
 from wearline.session import build_session
-from wearline.settings import DecisionLimits, ExperimentSettings, OperationsSettings
+from wearline.settings import DecisionLimits, ExperimentSettings, OperationsSettings, Policy
 
-__all__ = ["DecisionLimits", "ExperimentSettings", "OperationsSettings", "build_session"]
+__all__ = ["DecisionLimits", "ExperimentSettings", "OperationsSettings", "Policy", "build_session"]

@@ -17,6 +17,7 @@ from wearline.plans import (
     monitoring,
     operations,
     preparation,
+    reuse,
     scoring,
     telemetry,
     uncertainty,
@@ -35,6 +36,7 @@ _MODULES = (
     monitoring,
     decisions,
     operations,
+    reuse,
     fleet,
     history,
     live,

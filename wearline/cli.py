@@ -2,20 +2,23 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass
 
 from wearline.catalog import all_jobs
 from wearline.session import build_session
 
 _PREVIEW_ROWS = 20
 
-# How a parameter of each type is read. Parameters of other types keep their defaults.
+# How a parameter of each type is read. Settings classes give one option per field, and parameters
+# of other types keep their defaults.
 _ARGUMENT_STYLES = {
     str: {},
     str | None: {},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     bool: {"action": "store_true"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
@@ -32,6 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(arguments))
     job, destination = options.pop("job"), options.pop("save")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(settings := parameter.annotation):
+            options[name] = settings(**{x.name: options.pop(x.name) for x in _parameters(settings)})
     result = job(build_session(), **options)
     if destination:
         result.write.parquet(destination)
@@ -39,12 +45,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_PREVIEW_ROWS, truncate=False)
 
 
+def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
+    """What can be set for a job or a settings class. The number of trees is a job's ``trees``."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        if is_dataclass(parameter.annotation):
+            yield from _parameters(parameter.annotation)
+        elif parameter.annotation in _ARGUMENT_STYLES and name != "n_estimators":
+            yield parameter
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
-    for name, parameter in inspect.signature(job).parameters.items():
-        style = _ARGUMENT_STYLES.get(parameter.annotation)
-        if style is None:
-            continue
+    for parameter in _parameters(job):
+        name, style = parameter.name, _ARGUMENT_STYLES[parameter.annotation]
         if parameter.default is parameter.empty:
             command.add_argument(name, **style)
         else:

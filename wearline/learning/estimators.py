@@ -1,10 +1,4 @@
-"""The tree ensembles for remaining life and for risk.
-
-Spark ML sends every row through every tree at every level, so a forest costs rows times trees.
-Here a forest is grown in groups of trees, side by side, each group on its own random shard of the
-rows. Every row still teaches, the cost falls by the number of groups, and because the groups differ
-more than bootstrap samples do, the error on held-out engines is no higher.
-"""
+"""The tree ensembles for remaining life and for risk. Every tree learns from all the given rows."""
 
 import math
 from collections.abc import Callable
@@ -16,26 +10,22 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.columns import READING_ID, UNIT
 from wearline.functions.numeric import floor_at_zero
 from wearline.learning.ensemble import Ensemble
-from wearline.learning.training import TrainingSet, tree_groups
+from wearline.learning.training import TrainingSet
 from wearline.operators.labels import balanced_weights
 from wearline.operators.metrics import BOOSTING, FOREST
 from wearline.session import concurrently
 
-# Spark grows trees level by level, and keeps statistics for twice as many nodes at each. A small
-# budget for those is no slower, and lets all groups run at once on modest executors.
-_FOREST_SIZE = {"maxDepth": 8, "maxMemoryInMB": 24}
-LIFE_FOREST = {"featureSubsetStrategy": "0.7", "minInstancesPerNode": 3, **_FOREST_SIZE}
-RISK_FOREST = {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2, **_FOREST_SIZE}
-# Four levels are the most that keep a boosted tree within 31 leaves.
-LIFE_BOOSTING = {"stepSize": 0.06, "minInstancesPerNode": 20, "maxDepth": 4}
-
-# Boosting watches one row in this many, and stops once a tree removes less than this share of
-# their squared error.
-_WATCHED_ROW_RATIO = 10
-_LEAST_IMPROVEMENT = 1e-4
+LIFE_FOREST = {"featureSubsetStrategy": "0.7", "minInstancesPerNode": 3}
+RISK_FOREST = {"featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2}
+LIFE_BOOSTING = {"stepSize": 0.06, "minInstancesPerNode": 20}
+
+# A forest is grown in groups of trees, side by side. That keeps the statistics for tree nodes that
+# each task holds within a small budget, without adding passes over the rows one after another.
+_MAX_GROUPS = 8
+_MIN_GROUP_TREES = 25
+_NODE_STATISTICS_MB = 24
 # A boosting step does little work per row, so small tables are better off in few partitions.
 _BOOSTING_PARTITION_ROWS = 5_000
 
@@ -46,18 +36,21 @@ def fit_life_forest(training: TrainingSet, rows: DataFrame) -> Ensemble:
     return _grow_forest(training, rows, forest)
 
 
-def fit_life_boosting(training: TrainingSet, rows: DataFrame, stop_early: bool = True) -> Ensemble:
-    """Fit ``n_estimators`` boosted trees to the capped life, or fewer once more do not help."""
+def fit_life_boosting(training: TrainingSet, rows: DataFrame) -> Ensemble:
+    """Fit ``n_estimators`` boosted trees to the capped life.
+
+    Spark grows whole levels, so trees get as many as keep them within ``boosting_leaves``.
+    """
     settings = training.settings
     boosting = GBTRegressor(
-        labelCol="rul", maxIter=settings.n_estimators, seed=settings.random_state, **LIFE_BOOSTING
+        labelCol="rul",
+        maxIter=settings.n_estimators,
+        maxDepth=settings.boosting_leaves.bit_length() - 1,
+        seed=settings.random_state,
+        **LIFE_BOOSTING,
     )
-    watched = F.xxhash64(F.lit(settings.random_state), UNIT, READING_ID) % _WATCHED_ROW_RATIO == 0
-    # A handful of rows may leave none to watch, or none to learn from.
-    if stop_early and rows.select(watched).distinct().count() == 2:
-        boosting.setParams(validationIndicatorCol="watched", validationTol=_LEAST_IMPROVEMENT)
     packed = rows.coalesce(math.ceil(training.row_count / _BOOSTING_PARTITION_ROWS))
-    return Ensemble((boosting.fit(training.space.assemble(packed).withColumn("watched", watched)),))
+    return Ensemble((boosting.fit(training.space.assemble(packed)),))
 
 
 def fit_risk_forest(training: TrainingSet, rows: DataFrame) -> Ensemble:
@@ -86,13 +79,20 @@ def with_risk(assembled: DataFrame, classifier: Ensemble) -> DataFrame:
     return classifier.predict(assembled, "risk")
 
 
+def tree_groups(trees: int) -> list[int]:
+    """The sizes of the groups in which a forest of this many trees is grown."""
+    groups = max(1, min(_MAX_GROUPS, trees // _MIN_GROUP_TREES))
+    return [len(range(group, trees, groups)) for group in range(groups)]
+
+
 def _grow_forest(
     training: TrainingSet, rows: DataFrame, forest: Callable[..., Estimator]
 ) -> Ensemble:
-    seed = training.settings.random_state
+    settings = training.settings
+    sized = partial(forest, maxDepth=settings.forest_depth, maxMemoryInMB=_NODE_STATISTICS_MB)
     assembled = training.space.assemble(rows)
     fits = [
-        partial(forest(numTrees=trees, seed=seed + group).fit, training.shard(assembled, group))
-        for group, trees in enumerate(tree_groups(training.settings.n_estimators))
+        partial(sized(numTrees=trees, seed=settings.random_state + group).fit, assembled)
+        for group, trees in enumerate(tree_groups(settings.n_estimators))
     ]
     return Ensemble(tuple(concurrently(rows.sparkSession, *fits)))

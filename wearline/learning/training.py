@@ -1,11 +1,12 @@
 """The labelled, featured and split table from which every model is fitted."""
 
-import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, READING_ID, SIGNALS, UNIT
@@ -15,17 +16,10 @@ from wearline.session import concurrently
 from wearline.settings import EXPERIMENT, ExperimentSettings
 from wearline.sources.folders import Folder
 
-# Forests are grown in groups of trees. Given enough rows, each group has a shard to itself.
-_MAX_GROUPS = 8
-_MIN_GROUP_TREES = 25
-_MIN_SHARD_ROWS = 1_000
-_SHARD = "shard"
 # Every partition keeps statistics for every tree node, so there should be no more of them than it
 # takes to use the cluster's cores and to fit each one in memory.
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 50_000, 2_000_000
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
@@ -34,6 +28,22 @@ class FeatureSpace:
     names: tuple[str, ...]
     fill_values: tuple[float, ...]
 
+    @classmethod
+    def of(cls, rows: DataFrame, development: DataFrame, signals: list[str]) -> "FeatureSpace":
+        """The signals and those of their rolling features that vary among the featured rows.
+
+        Fill values are the means of the development rows, so held-out engines have no influence on
+        their own predictions.
+        """
+        rolling = features.rolling_names(features.sensors_among(signals))
+        overall, learned = concurrently(
+            rows.sparkSession,
+            lambda: profile(rows, rolling),
+            lambda: profile(development, signals + rolling),
+        )
+        names = (*signals, *varying(overall))
+        return cls(names, tuple(learned[name].mean or 0.0 for name in names))
+
     @property
     def inputs(self) -> list[str]:
         """The columns that rows need in order to be scored."""
@@ -64,65 +74,45 @@ class TrainingSet:
     """Readings with labels, features and their engine's role, computed once for all fits.
 
     ``development`` is the part of the ``rows`` that models learn from while they are being tested.
+    A lone engine only teaches; then nothing is held out, and ``can_validate`` is false.
     """
 
     rows: DataFrame
-    development: DataFrame
     space: FeatureSpace
     row_count: int
-    development_count: int
     engine_count: int
-    shards: int
     settings: ExperimentSettings
 
     @classmethod
+    @contextmanager
     def prepare(
         cls, readings: DataFrame, settings: ExperimentSettings = EXPERIMENT
-    ) -> "TrainingSet":
-        """Build the set from run-to-failure readings.
+    ) -> Iterator["TrainingSet"]:
+        """Build the set from run-to-failure readings, for the length of a ``with`` block.
 
-        Constant signals are dropped, and then constant rolling features. Fill values are the means
-        of the development engines, so held-out engines have no influence on their own predictions.
+        Its table in the shared folder is removed when the block ends, so whatever is derived from
+        the rows has to be computed by then.
         """
         spark = readings.sparkSession
-        raw, engines = concurrently(
-            spark,
-            lambda: profile(readings, SIGNALS),
-            lambda: splits.assign_roles(labels.failures(readings), settings),
-        )
-        signals, row_count = list(varying(raw)), raw[CYCLE].count
-        if not signals:
-            raise ValueError("There is nothing to learn from: no signal varies in training")
-        teaches = F.col("split_name") == splits.DEVELOPMENT
-        engine_count, development_count = engines.agg(
-            F.count("*"), F.sum(F.when(teaches, F.col("row_count")))
-        ).first()
-        if development_count is None:
-            _log.warning("Too few engines to hold any out: validation will flatter the models")
-            teaches, development_count = F.lit(True), row_count
-
-        sensors = features.sensors_among(signals)
-        kept = readings.select(*dict.fromkeys([READING_ID, UNIT, CYCLE, *signals]))
-        featured = features.with_health_features(kept, sensors)
-        labelled = labels.with_labels(featured, settings, engines.drop("row_count"))
-        groups = len(tree_groups(settings.n_estimators))
-        shards = max(1, min(groups, development_count // _MIN_SHARD_ROWS))
-        rows = _store_in_shards(labelled, row_count, shards, settings.random_state)
-        return cls(
-            rows=rows,
-            development=rows.where(teaches),
-            space=_feature_space(rows, rows.where(teaches), signals),
-            row_count=row_count,
-            development_count=development_count,
-            engine_count=engine_count,
-            shards=shards,
-            settings=settings,
+        (signals, row_count), engines = concurrently(
+            spark, lambda: varying_signals(readings), lambda: engine_roles(readings, settings)
         )
+        labelled = labels.with_labels(with_signal_features(readings, signals), settings, engines)
+        with Folder.scratch(spark, "training") as folder:
+            folder.write_table("rows", _dealt_evenly(labelled, row_count, settings.random_state))
+            rows = folder.read_table("rows")
+            space = FeatureSpace.of(rows, rows.where(teaches()), signals)
+            yield cls(rows, space, row_count, engines.count(), settings)
+
+    @property
+    def can_validate(self) -> bool:
+        """Whether any engine is held out."""
+        return self.engine_count > 1
 
-    def shard(self, rows: DataFrame, group: int) -> DataFrame:
-        """The part of some of the set's rows from which a group of trees learns."""
-        own = rows.where(F.col(_SHARD) == group % self.shards)
-        return own.coalesce(_files_per_shard(rows.sparkSession, self.row_count, self.shards))
+    @property
+    def development(self) -> DataFrame:
+        """The rows of the engines that are not held out."""
+        return self.rows.where(teaches())
 
     @property
     def validation(self) -> DataFrame:
@@ -135,41 +125,43 @@ class TrainingSet:
         return labels.at_checkpoints(self.validation)
 
 
-def tree_groups(trees: int) -> list[int]:
-    """The sizes of the groups in which a forest of this many trees is grown."""
-    groups = max(1, min(_MAX_GROUPS, trees // _MIN_GROUP_TREES))
-    return [len(range(group, trees, groups)) for group in range(groups)]
+def teaches() -> Column:
+    """Whether a row or engine belongs to the development part."""
+    return F.col("split_name") == splits.DEVELOPMENT
+
+
+def varying_signals(readings: DataFrame) -> tuple[list[str], int]:
+    """The signals that there is something to learn from, and the number of readings."""
+    profiles = profile(readings, SIGNALS)
+    if not varying(profiles):
+        raise ValueError("There is nothing to learn from: no signal varies in training")
+    return list(varying(profiles)), profiles[CYCLE].count
 
 
-def _feature_space(rows: DataFrame, development: DataFrame, signals: list[str]) -> FeatureSpace:
-    rolling = features.rolling_names(features.sensors_among(signals))
-    overall, learned = concurrently(
-        rows.sparkSession,
-        lambda: profile(rows, rolling),
-        lambda: profile(development, signals + rolling),
-    )
-    names = (*signals, *varying(overall))
-    return FeatureSpace(names, tuple(learned[name].mean or 0.0 for name in names))
+def engine_roles(readings: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """Each engine's ``failure_cycle``, ``split_name`` and ``assurance_role``."""
+    engines = splits.assign_roles(labels.failures(readings).drop("row_count"), settings)
+    if not engines.where(teaches()).isEmpty():
+        return engines
+    if engines.count() > 1:
+        raise ValueError("validation_size leaves no engine to learn from")
+    no_role = F.lit(None).cast("string")
+    return engines.withColumns({"split_name": F.lit(splits.DEVELOPMENT), "assurance_role": no_role})
 
 
-def _files_per_shard(spark: SparkSession, row_count: int, shards: int) -> int:
-    rows_per_core = math.ceil(row_count / spark.sparkContext.defaultParallelism)
-    return math.ceil(row_count / shards / min(_MAX_FILE_ROWS, max(_MIN_FILE_ROWS, rows_per_core)))
+def with_signal_features(readings: DataFrame, signals: list[str]) -> DataFrame:
+    """The readings' keys, these signals, and the rolling features of the sensors among them."""
+    kept = readings.select(*dict.fromkeys([READING_ID, UNIT, CYCLE, *signals]))
+    return features.with_health_features(kept, features.sensors_among(signals))
 
 
-def _store_in_shards(rows: DataFrame, row_count: int, shards: int, seed: int) -> DataFrame:
-    """Deal the rows out evenly, whatever the engines' lengths, into a table in the shared folder.
+def _dealt_evenly(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
+    """The rows in partitions of equal size, whatever the engines' lengths.
 
-    Bootstrap draws follow the row order, so each file is sorted. Sorting by life also sends
+    Bootstrap draws follow the row order, so each partition is sorted. Sorting by life also sends
     neighbouring rows to the same tree nodes, which suits the processor's cache.
     """
-    files = shards * _files_per_shard(rows.sparkSession, row_count, shards)
+    rows_per_core = math.ceil(row_count / rows.sparkSession.sparkContext.defaultParallelism)
+    files = math.ceil(row_count / min(_MAX_FILE_ROWS, max(_MIN_FILE_ROWS, rows_per_core)))
     file_no = F.pmod(F.xxhash64(UNIT, READING_ID, F.lit(seed)), F.lit(files)).cast("int")
-    dealt = (
-        rows.withColumn(_SHARD, file_no % shards)
-        .repartitionById(files, file_no)
-        .sortWithinPartitions(_SHARD, "rul_raw", UNIT, READING_ID)
-    )
-    folder = Folder.for_job(rows.sparkSession, None, "training")
-    folder.write_table("rows", dealt, partition_by=_SHARD)
-    return folder.read_table("rows")
+    return rows.repartitionById(files, file_no).sortWithinPartitions("rul_raw", UNIT, READING_ID)

@@ -5,6 +5,8 @@ from dataclasses import fields
 from wearline.operators.metrics import ERROR_METRICS
 from wearline.settings import ExperimentSettings, OperationsSettings
 
+UNRECORDED_SETTINGS = ("forest_depth", "boosting_leaves")
+
 _JSON_TYPES = {
     "VARCHAR": "'VARCHAR'",
     "BIGINT": "'BIGINT', 'UBIGINT'",
@@ -26,6 +28,7 @@ def _settings_json(column: str, settings: type) -> str:
     members = ", ".join(
         f"""'"{name}": ' || coalesce({column}.{name}::VARCHAR, 'null')"""
         for name in sorted(field.name for field in fields(settings))
+        if name not in UNRECORDED_SETTINGS
     )
     return f"""'"{column}": {{' || concat_ws(', ', {members}) || '}}'"""
 

@@ -17,7 +17,7 @@ IMPORTANCE = """life_nodes AS (
         FROM gains GROUP BY feature)"""
 
 
-def _leaves(name: str, models: str) -> str:
+def leaves(name: str, models: str) -> str:
     """``<name>_leaves``: the leaf that each reading reaches in each tree, and its depth."""
     return f"""{rolled_cells(name)},
         {name}_walk AS (
@@ -32,23 +32,25 @@ def _leaves(name: str, models: str) -> str:
         {name}_leaves AS (SELECT * FROM {name}_walk WHERE left_no = -1)"""
 
 
-def _strangeness(name: str) -> str:
+def strangeness(name: str, models: str = "'outlier_forest'") -> str:
+    """``<name>_strangeness``: each reading's outlier score, after the ``leaves`` of the models."""
+
     def average_path(n: str) -> str:
         return f"if({n} > 2, 2 * (ln({n} - 1) + 0.5772156649) - 2 * ({n} - 1) / {n}, {n} - 1)"
 
-    return f"""{_leaves(name, "'outlier_forest'")},
+    return f"""{leaves(name, models)},
         {name}_strangeness AS (
             SELECT reading_id,
                 -pow(2, -avg(depth + {average_path("sample_count")}) / {average_path("256")})
                     AS ood_score
-            FROM {name}_leaves GROUP BY reading_id)"""
+            FROM {name}_leaves WHERE model_name = 'outlier_forest' GROUP BY reading_id)"""
 
 
 _IS_ENDPOINT = (
     "row_number() OVER (PARTITION BY unit_number ORDER BY time_in_cycles DESC, reading_id) = 1"
 )
 
-SCORED = f"""{_leaves("fleet", "'rul_forest', 'risk_forest'")},
+SCORED = f"""{leaves("fleet", "'rul_forest', 'risk_forest'")},
     scored AS (
         SELECT reading_id, unit_number, time_in_cycles,
             greatest(0, avg(node_value) FILTER (model_name = 'rul_forest')) AS predicted_rul,
@@ -59,7 +61,7 @@ SCORED = f"""{_leaves("fleet", "'rul_forest', 'risk_forest'")},
 SCORE_FLEET_READINGS = f"""WITH RECURSIVE {SCORED}
     SELECT *, (risk >= 0.14)::INT AS maintenance_predicted FROM scored"""
 
-SCORE_ENDPOINT_OUTLIERS = f"""WITH RECURSIVE {_strangeness("train")}, {_strangeness("fleet")},
+SCORE_ENDPOINT_OUTLIERS = f"""WITH RECURSIVE {strangeness("train")}, {strangeness("fleet")},
     cut AS (
         SELECT {quantile("xs", 1, 100)} AS ood_threshold
         FROM (SELECT list_sort(list(ood_score)) AS xs FROM train_strangeness))

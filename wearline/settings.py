@@ -1,9 +1,10 @@
 """Settings of an experiment and of the maintenance policy.
 
-The field names of both settings classes are those of the run history, and they enter a run's id.
+The fields of both settings classes enter a run's id. All but the sizes of trees are also columns of
+the run history.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -21,12 +22,18 @@ class ExperimentSettings:
     false_positive_cost: int = 100_000
     false_negative_cost: int = 200_000
     true_positive_value: int = 300_000
+    # Sizes of trees: the levels of a forest's, and the most leaves of a boosted one. Each further
+    # level costs a pass over the rows and doubles a model's nodes.
+    forest_depth: int = 8
+    boosting_leaves: int = 31
 
     def __post_init__(self) -> None:
         if not 0 < self.validation_size < 1:
             raise ValueError("validation_size must lie strictly between 0 and 1")
         if self.n_estimators < 1:
             raise ValueError("n_estimators must be at least 1")
+        if not 1 <= self.forest_depth <= 30 or self.boosting_leaves < 2:
+            raise ValueError("forest_depth must be from 1 to 30, and boosting_leaves at least 2")
 
 
 @dataclass(frozen=True)
@@ -77,3 +84,32 @@ class DecisionLimits:
 EXPERIMENT = ExperimentSettings()
 OPERATIONS = OperationsSettings()
 LIMITS = DecisionLimits()
+
+
+@dataclass(frozen=True)
+class Policy:
+    """The settings that the business chooses. Those left at None are not changed by it."""
+
+    maintenance_horizon: int | None = None
+    true_positive_value: int | None = None
+    false_positive_cost: int | None = None
+    false_negative_cost: int | None = None
+    interval_alpha: float | None = None
+    scheduled_shop_capacity: int | None = None
+
+    def applied(
+        self, experiment: ExperimentSettings = EXPERIMENT, operations: OperationsSettings = OPERATIONS
+    ) -> tuple[ExperimentSettings, OperationsSettings]:
+        """Both kinds of settings under this policy.
+
+        The least coverage for a release keeps its distance from the coverage that is aimed at.
+        """
+        chosen = {name: value for name, value in asdict(self).items() if value is not None}
+        if self.interval_alpha is not None:
+            least = operations.minimum_interval_coverage + operations.interval_alpha
+            chosen["minimum_interval_coverage"] = round(max(least - self.interval_alpha, 0.0), 12)
+
+        def under_policy(settings):
+            return replace(settings, **{n: v for n, v in chosen.items() if hasattr(settings, n)})
+
+        return under_policy(experiment), under_policy(operations)

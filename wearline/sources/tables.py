@@ -39,6 +39,15 @@ SCHEMAS = {
         "model_name string, tree_no bigint, node_no bigint, feature string, threshold double, "
         "left_no bigint, right_no bigint, sample_count bigint, impurity double, node_value double"
     ),
+    "calibration_knots": "knot_id bigint, raw_risk double, calibrated_risk double",
+    "saved_run": (
+        "bundle_id bigint, run_id string, created_at string, interval_radius double, "
+        "maintenance_threshold double, ood_threshold double, maintenance_horizon bigint, "
+        "persistent_cycles bigint, persistence_window bigint, critical_rul_cycles bigint, "
+        "expedited_rul_cycles bigint, planned_rul_cycles bigint, scheduled_shop_capacity bigint, "
+        "minimum_interval_coverage double, critical_risk double, expedited_risk double, "
+        "metrics_json string"
+    ),
 }
 
 
@@ -47,6 +56,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a data folder holds a table."""
+    return Folder(spark, table_path(data_dir, table)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with its declared schema."""
     reader = tune_for_wide_rows(spark).read.schema(SCHEMAS[table])
