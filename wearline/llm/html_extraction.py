@@ -45,6 +45,8 @@ _PARAGRAPH_TAGS = HEADINGS | frozenset(
 )
 _PAGE_TAGS = ("", "html", "body")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# In names such as has-comments and tag-cookies, the rest does not say what the element is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
 _SENTENCE_ENDS = tuple(".!?。")
@@ -53,6 +55,8 @@ _SENTENCE_ENDS = tuple(".!?。")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
+# A name says less than a tag: it must not lift a mere caption above an unnamed article.
+_MAX_NAME_BONUS_PER_POINT = 3
 # The whole page collects points from everything, so it has to win by a wide margin.
 _WHOLE_PAGE_SHARE = 0.5
 _SIBLING_SHARE = 0.2
@@ -116,6 +120,8 @@ class _Node:
     @property
     def score(self) -> float:
         bonus = _CONTENT_BONUS if self.is_content and self.points else 0
+        if self.tag not in _CONTENT_TAGS:
+            bonus = min(bonus, _MAX_NAME_BONUS_PER_POINT * self.points)
         share = _WHOLE_PAGE_SHARE if self.tag in _PAGE_TAGS else 1
         return share * (self.points + bonus) * (1 - self.link_density)
 
@@ -131,11 +137,12 @@ def _classify(elements: list[Element]) -> list[_Node]:
     nodes = [_Node("", 0)]
     for number, element in enumerate(elements[1:], start=1):
         parent, attributes = nodes[element.parent], element.attributes
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_marked = element.tag in _CONTENT_TAGS or attributes.get("role") in _CONTENT_TAGS
         is_wrapper = element.tag in (*_PAGE_TAGS, "main") or (
-            wraps_article[number] and 2 * wraps_prose[number] > wraps_prose[0]
+            2 * wraps_prose[number] > wraps_prose[0]
+            and (wraps_article[number] or wraps_prose[number] == wraps_prose[0] > 2)
         )
         nodes.append(
             _Node(
@@ -151,7 +158,7 @@ def _classify(elements: list[Element]) -> list[_Node]:
 
 
 def _is_clutter(element: Element, words: set[str], parent: _Node, is_wrapper: bool) -> bool:
-    """A wrapper of the whole page is spared: it may be a form, or be named ``has-sidebar``."""
+    """A wrapper of the whole page is spared: it may be a form, or be named ``sidebar-layout``."""
     attributes = element.attributes
     is_header = element.tag == "header" or "header" in words
     heads_article = parent.article > 0 or not words.isdisjoint({"article", "entry", "post"})
@@ -197,7 +204,8 @@ def _best_container(nodes: list[_Node]) -> int:
     best = max(containers, key=lambda number: nodes[number].score)
     if nodes[best].article:
         return nodes[best].article
-    while best and nodes[best].tag != "main" and nodes[nodes[best].parent].chars == nodes[best].chars:
+    chars = nodes[best].chars
+    while best and nodes[best].tag != "main" and nodes[nodes[best].parent].chars == chars:
         best = nodes[best].parent
     return best
 
