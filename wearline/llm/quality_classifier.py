@@ -6,9 +6,9 @@ by side, and the model minimizes the sum of their objectives.
 """
 
 import math
-import string
 import zlib
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,12 @@ from wearline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Below one half, because losing a good document is worse than keeping a poor one.
+THRESHOLD = 0.3
+
 # A word's shape keeps its case, length and punctuation, and so carries over to unseen words.
 _SHAPES = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
+    (ascii_uppercase + digits + ascii_lowercase).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
 _REPEATED_WORD_SHAPE = zlib.crc32(b"the same again")
@@ -61,8 +64,9 @@ def train_classifier(
 ) -> np.ndarray:
     """The weights that predict ``labels.quality``, 0 or 1, from the text alone.
 
-    Labels with a null id or value are ignored, and several for one id are averaged. Without any
-    label all weights are zero, so that every text scores 0.5.
+    Labels with a null id or value are ignored, and several for one id are averaged. An id is one
+    example, with the last of its texts in byte order. Without any label all weights are zero, so
+    that every text scores 0.5.
     """
     sample = materialize(
         labels.where(F.col("quality").isin(0, 1))
@@ -76,6 +80,8 @@ def train_classifier(
     examples = (
         documents.select("doc_id", utf8("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards))
     )
 
@@ -97,7 +103,9 @@ def train_classifier(
     return weights
 
 
-def with_quality_score(documents: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
+def with_quality_score(
+    documents: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold`` up.
 
     Null and empty texts are scored by the intercept alone. Nothing is shuffled.
@@ -109,15 +117,22 @@ def with_quality_score(documents: DataFrame, weights: np.ndarray, threshold: flo
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
         vectors = (hashed_ngrams(text, hash_bits) for text in texts.to_pylist())
-        return pa.array([_sigmoid(model.value[at] @ values) for at, values in vectors], pa.float64())
+        margins = (model.value[at] @ values for at, values in vectors)
+        return pa.array(map(_sigmoid, margins), pa.float64())
 
     scored = with_fields(documents, F.struct(score(utf8("text")).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(documents: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep the documents that score ``threshold`` or more, with their own columns."""
-    return refine(documents, lambda rows: with_quality_score(rows, weights, threshold).where("predicted = 1"))
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return with_quality_score(rows, weights, threshold).where("predicted = 1")
+
+    return refine(documents, accepted)
 
 
 def hashed_ngrams(text: bytes, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +153,7 @@ def hashed_ngrams(text: bytes, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _learn_shard(shard: pa.Table, settings: TrainingSettings) -> pa.Table:
     """The FTRL state after some epochs, in an order that does not depend on how the rows came."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    shard = shard.sort_by("doc_id")
     vectors = [hashed_ngrams(text.as_py(), settings.hash_bits) for text in shard["text"]]
     labels = shard["label"].to_pylist()
     z = np.zeros(2**settings.hash_bits + 1)
