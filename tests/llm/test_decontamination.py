@@ -32,7 +32,8 @@ def matcher(items, size=13):
             owners[tuple(words[at : at + size])].add(str(item_id))
 
     def match(words):
-        places = (range(at, at + n) for n in set(map(len, owners)) for at in range(len(words) - n + 1))
+        lengths = set(map(len, owners))
+        places = (range(at, at + n) for n in lengths for at in range(len(words) - n + 1))
         found = [(place, owners.get(tuple(words[place.start : place.stop]))) for place in places]
         return (
             {at for place, ids in found if ids for at in place},

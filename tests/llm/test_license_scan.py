@@ -67,6 +67,6 @@ def test_the_report_on_the_sample_finds_every_notice_without_python(spark, sampl
     report = queries.document_licenses(spark, sample_dir)
     for document, row in zip(stored(sample_dir, "documents"), by_id(report), strict=True):
         lines = {re.sub(r"\W", "", line).lower() for line in document["text"].split("\n")}
-        present = [name for text, name in notices.items() if re.sub(r"\W", "", text).lower() in lines]
+        present = [notices[text] for text in notices if re.sub(r"\W", "", text).lower() in lines]
         assert row.licenses == ",".join(present)
     assert not re.search("Python|Arrow", physical_plan(report))

@@ -21,7 +21,8 @@ def counted(text):
     seen = Counter(phrases)
     repeated = {at + n for at, phrase in enumerate(phrases) if seen[phrase] > 1 for n in range(3)}
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), duplicates, len(repeated)
 
 
 def test_counts_of_odd_random_and_very_long_texts(spark):

@@ -16,7 +16,7 @@ PAGES, OUTCOMES = "page_id long, url string", "url string, is_bad boolean"
 
 def outcomes_of(spark, counts):
     """Labelled pages, from the numbers of bad pages and of all pages by host."""
-    rows = [(f"http://{host}/", n < bad) for host, (bad, total) in counts.items() for n in range(total)]
+    rows = [(f"http://{host}/", at < bad) for host, (bad, n) in counts.items() for at in range(n)]
     return table(spark, OUTCOMES, rows)
 
 
@@ -27,7 +27,7 @@ def judged(spark, urls, outcomes, rules=()):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "https://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/x?q=/d/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),
@@ -74,7 +74,8 @@ def test_shrinking_beats_raw_rates_and_the_bound_holds(spark):
     rng, truth = random.Random(0), {}
     for domain in range(80):
         rate = rng.betavariate(2, 4)
-        truth |= {f"h{n}.d{domain}.test": rng.betavariate(20 * rate, 20 - 20 * rate) for n in range(6)}
+        for n in range(6):
+            truth[f"h{n}.d{domain}.test"] = rng.betavariate(20 * rate, 20 - 20 * rate)
     counts = {host: (rng.binomialvariate(8, rate), 8) for host, rate in truth.items()}
     hosts = host_reputation(outcomes_of(spark, counts)).toPandas()
     actual, raw = hosts.host.map(truth), hosts.host.map(lambda host: counts[host][0] / 8)

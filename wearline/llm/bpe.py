@@ -42,7 +42,8 @@ def encode_documents(
     """``doc_id`` and ``token_ids`` for every row, without special tokens.
 
     Null and empty texts have no tokens; null ids and repeated rows are kept. ``block_bytes`` bounds
-    a task's memory, except that a longer document stays whole, and does not affect the result.
+    a task's memory and does not affect the result. Only a longer document, or rows that are equal
+    in both id and text, cannot be spread over several blocks.
     """
     spark = documents.sparkSession
     limit_python_batches(spark)
@@ -74,7 +75,8 @@ def encode_documents(
         compress(utf8(F.make_valid_utf8("text"))).alias("text"),
     ).groupBy("block")
     questions = blocks.applyInArrow(ask, "asker long, bucket long, words binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "asker long, bucket long, ids binary")
+    buckets = questions.groupBy("bucket")
+    answers = buckets.applyInArrow(answer, "asker long, bucket long, ids binary")
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
         reassemble, "doc_id long, token_ids array<int>"
     )

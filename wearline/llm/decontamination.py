@@ -41,7 +41,8 @@ _NORMAL_FORM = bytes.maketrans(
 )
 _WORD = re.compile(rb"[^ ]+")
 _SPANS = "array<struct<start long, end long>>"
-_MATCHES = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>, clean_text binary"
+_FOUND = f"hit_spans {_SPANS}, item_ids array<string>"
+_MATCHES = f"n_words long, n_hit long, {_FOUND}, clean_text binary"
 
 
 def with_contamination(
@@ -64,7 +65,7 @@ def with_contamination(
     limit_python_batches(documents.sparkSession)
     broadcast = documents.sparkSession.sparkContext.broadcast
     key, known = spare_name(documents, "key"), spare_name(documents, "known")
-    nothing = F.lit(None).cast(f"struct<hit_spans {_SPANS}, item_ids array<string>>")
+    nothing = F.lit(None).cast(f"struct<{_FOUND}>")
 
     shards = _shards(benchmark, shard_bytes)
     items, earlier = broadcast(next(shards)), []
@@ -77,7 +78,7 @@ def with_contamination(
 
     rows = documents.withColumn(known, nothing)
     if earlier:
-        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+        gathered = (F.flatten(F.collect_list(x)).alias(x) for x in ("hit_spans", "item_ids"))
         found = reduce(DataFrame.union, earlier).groupBy(key).agg(F.struct(*gathered).alias(known))
         rows = documents.withColumn(key, document_key()).join(found, key, "left")
 

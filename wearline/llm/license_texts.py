@@ -57,8 +57,8 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/."""
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
@@ -121,8 +121,10 @@ def _names() -> dict[str, list[str]]:
     names["Apache-2.0"] = ["the Apache License, Version 2.0", "the Apache License 2.0"]
     names["MPL-2.0"] = ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"]
     for family, name, version in _GNU_LICENSES:
-        names[f"{family}-only"] = [family, f"the {name}, version {version}", f"the {name} v{version}"]
+        spelled_out = f"the {name}, version {version}", f"the {name} v{version}"
+        names[f"{family}-only"] = [family, *spelled_out]
     for terms, name in _CREATIVE_COMMONS.items():
         for version, reach in (("3.0", "Unported"), ("4.0", "International")):
-            names[f"CC-{terms}-{version}"] = [f"a Creative Commons {name} {version} {reach} License"]
+            spelled_out = f"a Creative Commons {name} {version} {reach} License"
+            names[f"CC-{terms}-{version}"] = [spelled_out]
     return names

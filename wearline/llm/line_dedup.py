@@ -82,7 +82,8 @@ def _without_repeats(lines: Column, first_windows: Column, window_lines: int) ->
 
     def covered(filled: Column) -> Column:
         repeats = F.array_except(_below(F.size(filled) - window_lines + 1), first_windows)
-        ranges = F.transform(repeats, lambda at: F.sequence(filled[at], filled[at + window_lines - 1]))
+        last = window_lines - 1
+        ranges = F.transform(repeats, lambda at: F.sequence(filled[at], filled[at + last]))
         return F.array_distinct(F.flatten(ranges))
 
     def result(removed: Column) -> Column:

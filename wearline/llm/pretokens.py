@@ -30,10 +30,10 @@ def character_kinds() -> np.ndarray:
     """
     points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4")
     characters = points.tobytes().decode("utf-32-le")
-    plain_bytes = {bytes([value]): value for value in range(256)}
+    unmerged = {bytes([value]): value for value in range(256)}
     kinds = np.zeros(0x110000, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=plain_bytes, special_tokens={})
+        sieve = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=unmerged, special_tokens={})
         members = bytes(sieve.encode_ordinary(characters)).decode()
         kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds

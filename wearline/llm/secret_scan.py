@@ -56,7 +56,7 @@ DETECTORS = (
     ),
     Detector("bearer", r"Bearer +(?P<value>[A-Za-z0-9+/_.=-]+)", 20),
     Detector("url_password", r"://[^\s:/@]+:(?P<value>[^\s/@]+)@", 8),
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<value>[A-Za-z0-9+/=\r\n]+)", 64),
+    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<value>[\w+/=\r\n]+)", 64),
 )
 
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|placeholder|redacted|sample|xxxx|your", re.I)

@@ -51,12 +51,14 @@ def near_duplicate_groups(
 
     @F.arrow_udf(LongType())
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+        found = [fingerprint(text, shingle_words) for text in texts.to_pylist()]
+        return pa.array(found, pa.int64())
 
     rows = materialize(
         documents.select(document_key().alias("key"), fingerprints(utf8("text")).alias("node"))
     )
-    nodes = materialize(rows.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("n")))
+    copies = F.min("key").alias("key"), F.count("*").alias("n")
+    nodes = materialize(rows.groupBy("node").agg(*copies))
     roots = connected_components(near_links(nodes.select("node"), max_distance, tree_size))
 
     # Every table that is joined on a key that may be hot is stored first, so that adaptive
@@ -102,7 +104,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_links(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
-    """Links ``a`` to ``b`` that connect the distinct fingerprints in ``node`` as all links would."""
+    """Enough links ``a`` to ``b`` to connect the distinct fingerprints in ``node`` as all would."""
     masks = _shard_masks(nodes.count(), max_distance)
     keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
     members = nodes.select("node", F.explode(F.array(*keys)).alias("shard"))

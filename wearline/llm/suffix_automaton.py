@@ -5,7 +5,6 @@ text streams through it, it knows the longest run that ends at the current word
 item, at constant amortized cost per word.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -15,7 +14,7 @@ ship_with_tasks(__name__)
 
 
 class SuffixAutomaton:
-    """Finds the windows of items: ``window_words`` words in a row, or the whole of a shorter item."""
+    """Finds the windows of items: ``window_words`` words in a row, or all of a shorter item."""
 
     def __init__(self, items: Iterable[tuple[str, Sequence[bytes]]], window_words: int) -> None:
         self._edges: list[dict[bytes, int]] = [{}]
