@@ -115,16 +115,18 @@ def saved_run(knots: list[tuple[float, float]], **limits: float) -> dict[str, li
         "persistence_window": 4,
         "metrics_json": '{"feature_count": 6}',
     }
-    points = [{"knot_id": -no, "raw_risk": x, "calibrated_risk": y} for no, (x, y) in enumerate(knots)]
+    points = [{"knot_id": n, "raw_risk": x, "calibrated_risk": y} for n, (x, y) in enumerate(knots)]
     return {"calibration_knots": points[::-1], "saved_run": [record | limits]}
 
 
-def stump(model: str, feature: str, threshold: float, left: float, right: float, tree: int = 0) -> list:
+def stump(
+    model: str, feature: str, threshold: float, left: float, right: float, tree: int = 0
+) -> list[dict]:
     """A tree of one split, which sent one training row left and two right and left both pure."""
     nodes = [(feature, threshold, 1, 2, 3, 1.0, 0.0)]
     nodes += [("", 0.0, -1, -1, rows, 0.0, value) for rows, value in ((1, left), (2, right))]
     names = [field.split()[0] for field in SCHEMAS["model_nodes"].split(", ")]
-    return [dict(zip(names, (model, tree, no, *node), strict=True)) for no, node in enumerate(nodes)]
+    return [dict(zip(names, (model, tree, n, *node), strict=True)) for n, node in enumerate(nodes)]
 
 
 def wearing_engines(lives: dict[int, int], seed: int, unseen: dict[int, int] | None = None) -> list:

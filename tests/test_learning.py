@@ -194,7 +194,8 @@ def test_the_candidate_with_the_lowest_score_is_selected_and_saved(spark, sample
     scores = penalty.groupby(result.model_name).sum()
     assert np.allclose(result.asymmetric_score, result.model_name.map(scores)) and len(scores) == 2
     assert (result.selected == (result.model_name == scores.idxmin())).all()
-    assert (1 - (error**2).groupby(result.model_name).mean() / result.rul_raw.var(ddof=0) > 0.5).all()
+    r_squared = 1 - (error**2).groupby(result.model_name).mean() / result.rul_raw.var(ddof=0)
+    assert (r_squared > 0.5).all()
     saved = Folder(spark, tmp_path).current_version()
     description = saved.read_document("regressor.json")
     assert description["model_name"] == scores.idxmin()
@@ -208,7 +209,7 @@ def test_importances_sum_to_one_and_twelve_are_watched(result_of, default_traini
     assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
     assert ranked.drift_watched.tolist() == [True] * 12 + [False] * (len(ranked) - 12)
     assert ranked.feature.iloc[0].startswith("sensor_")
-    (correlation,) = default_training.rows.selectExpr(f"corr({ranked.feature.iloc[0]}, rul)").first()
+    correlation = default_training.rows.selectExpr(f"corr({ranked.iloc[0, 0]}, rul)").first()[0]
     assert abs(correlation) > 0.6
 
 

@@ -181,7 +181,8 @@ def test_the_command_line_deploys_an_experiments_booster_under_another_horizon(
         "--maintenance-horizon": 60,
         "--scheduled-shop-capacity": 0,
     }
-    cli.main(["run_operations", sample_dir, *(f"{name}={value}" for name, value in options.items())])
+    arguments = [f"{name}={value}" for name, value in options.items()]
+    cli.main(["run_operations", sample_dir, *arguments])
     run = tmp_path / "runs" / "current"
     assert document(run / "models" / "regressor" / "members.json") == ["GBTRegressionModel"]
     assert "Assigned" not in document(run / "monitoring_report.json")["capacity_counts"]
@@ -195,7 +196,8 @@ def test_a_deployment_follows_its_policy_and_its_own_evidence(spark, sample_dir,
     result = operations.deploy_selected_model(
         spark, sample_dir, str(tmp_path), TREES, overrides=Policy(interval_alpha=0.25)
     ).toPandas()
-    policy = pd.read_parquet(f"{sample_dir}/policy_options.parquet").sort_values("policy_id").iloc[-1]
+    policies = pd.read_parquet(f"{sample_dir}/policy_options.parquet")
+    policy = policies.loc[policies.policy_id.idxmax()]
     held_out = result[result.row_role != "fleet"]
     errors = held_out[["forest_rul", "boosting_rul"]].sub(held_out.life, axis=0)
     winner = np.expm1(np.maximum(-errors / 13, errors / 10)).sum().idxmin()
@@ -219,7 +221,8 @@ def test_a_deployment_follows_its_policy_and_its_own_evidence(spark, sample_dir,
 
 
 def test_too_few_engines_cannot_support_a_deployment(spark, tmp_path):
-    five = write_tables(tmp_path / "5", train_readings=wearing_engines(dict.fromkeys(range(5), 9), 0))
+    few = wearing_engines(dict.fromkeys(range(5), 9), seed=0)
+    five = write_tables(tmp_path / "5", train_readings=few)
     assert operations.deploy_selected_model(spark, five).collect() == []
     alone = wearing_engines({1: 9}, seed=0)
     one = write_tables(tmp_path / "1", train_readings=alone, fleet_readings=alone, fleet_truth=[])

@@ -38,7 +38,8 @@ def test_earlier_results_are_kept_and_a_foreign_folder_is_not_displaced(spark, t
     for number in range(3):
         with output.new_version() as draft:
             draft.write_document("result.json", number)
-    assert (output.names(), (output / "_superseded").names()) == (["current"], ["v000001", "v000002"])
+    assert output.names() == ["current"]
+    assert (output / "_superseded").names() == ["v000001", "v000002"]
 
     (tmp_path / "current").mkdir()
     with pytest.raises(FileExistsError, match="in the way"), Folder(spark, tmp_path).new_version():

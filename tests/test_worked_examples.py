@@ -128,7 +128,8 @@ def test_importance_is_the_mean_share_of_each_tree(spark, tmp_path):
 
 def test_a_metrics_document_may_repeat_a_key(spark, tmp_path):
     text = """{"note": 1, "note": 2, "maintenance_threshold": 0.1, "maintenance_threshold": 0.2,
-        "selected_regressor": "random_FOREST", "validation_regression": {"a": {}, "a": {"mae": 3}}}"""
+        "selected_regressor": "random_FOREST",
+        "validation_regression": {"a": {}, "a": {"mae": 3}}}"""
     data_dir = write_tables(tmp_path, run_history=[run(1, text)])
     (header,) = history.read_run_metrics(spark, data_dir).collect()
     assert header == (1, "ok", "Random Forest", 0.2, 30, *[None] * 6)

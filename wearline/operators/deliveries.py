@@ -89,7 +89,8 @@ def named(files: DataFrame, *names: str) -> DataFrame:
 def parse_data_lines(lines: DataFrame) -> DataFrame:
     """The lines of all three data files: whether each is ``valid``, and its reading or ``rul``."""
     is_truth = F.col("file_name") == TRUTH_FILE
-    parsed = parsing.parse_readings(lines).withColumn("rul", F.when(is_truth, parsing.leading_number()))
+    life = F.when(is_truth, parsing.leading_number())
+    parsed = parsing.parse_readings(lines).withColumn("rul", life)
     valid = F.when(is_truth, F.col("rul").isNotNull()).otherwise(F.col("problem").isNull())
     return parsed.select(*FILE_KEY, "line_no", valid.alias("valid"), *TELEMETRY, "rul")
 
@@ -124,7 +125,8 @@ def admission_report(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
 def typed_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     """The ``train``, ``test`` and ``truth`` tables, from the parsed lines of sound deliveries."""
     train, test = (
-        named(parsed, name).select(DELIVERY, "line_no", *TELEMETRY) for name in (TRAIN_FILE, TEST_FILE)
+        named(parsed, name).select(DELIVERY, "line_no", *TELEMETRY)
+        for name in (TRAIN_FILE, TEST_FILE)
     )
     values = named(parsed, TRUTH_FILE).select(DELIVERY, "line_no", "rul")
     placed = Segments.of(values, ["line_no"], DELIVERY).with_position(values, "engine_ordinal")

@@ -43,7 +43,7 @@ def cycles_between(rows: DataFrame, ranges: DataFrame, cycle: str = CYCLE) -> Da
     """Join rows to their engine's range of cycles, from ``since`` to ``until``, if they lie in it.
 
     Bounds that enclose all the ranges are pushed into the scan, with a tighter one for each of the
-    engines with the longest pasts, so a table that is sorted by engine and cycle stays mostly unread.
+    engines with the longest pasts. A table sorted by engine and cycle thus stays mostly unread.
     """
     unit, at = F.col(UNIT), F.col(cycle)
     bounds, longest = concurrently(
@@ -56,7 +56,8 @@ def cycles_between(rows: DataFrame, ranges: DataFrame, cycle: str = CYCLE) -> Da
         enclosed &= unit.isin([engine for engine, _ in longest])
     for engine, since in longest:
         enclosed &= (unit < engine) | (unit > engine) | (at >= since)
-    return lookup(rows.where(enclosed), ranges, [UNIT]).where(at.between(F.col("since"), F.col("until")))
+    in_own_range = at.between(F.col("since"), F.col("until"))
+    return lookup(rows.where(enclosed), ranges, [UNIT]).where(in_own_range)
 
 
 def collect_settings(table: DataFrame) -> list[Row]:

@@ -63,7 +63,7 @@ def reliability_curve(points: DataFrame, risk: str, bins: int = RELIABILITY_BINS
 
 
 def reliability_curves(points: DataFrame) -> DataFrame:
-    """The ``raw`` curve of ``raw_risk`` and the ``calibrated`` one of ``risk``, from stored points."""
+    """The ``raw`` curve of stored points' ``raw_risk``, and the ``calibrated`` one of ``risk``."""
     raw, calibrated = (
         reliability_curve(points, risk).select(F.lit(curve).alias("curve"), "*")
         for curve, risk in (("raw", "raw_risk"), ("calibrated", "risk"))

@@ -114,7 +114,9 @@ def _copies_and_manifest(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "raw_files"), read_manifest(spark, data_dir)
 
 
-def _verified_folder(spark: SparkSession, data_dir: str, text_dir: str) -> tuple[DataFrame, DataFrame]:
+def _verified_folder(
+    spark: SparkSession, data_dir: str, text_dir: str
+) -> tuple[DataFrame, DataFrame]:
     """The lines of the verified data files in a folder, and the choice of copies behind them."""
     copies, lines = concurrently(
         spark,

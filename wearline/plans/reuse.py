@@ -46,10 +46,11 @@ def triage_with_saved_run(
         draft.write_csv("blocked_engines", blocked)
 
     accepted = lookup(readings, blocked.select(UNIT), [UNIT], "anti")
+    tables = {"fleet_readings": readings}
     queue, own = concurrently(
         spark,
         lambda: triage.work_queue(materialize(assess(run, accepted)), run.settings),
-        lambda: audit.stamp_run({"fleet_readings": readings}, run.experiment, run.settings, created_at),
+        lambda: audit.stamp_run(tables, run.experiment, run.settings, created_at),
     )
     with (output / "queue").new_version() as draft:
         draft.write_csv("work_queue", queue.orderBy("queue_position"))
@@ -68,7 +69,9 @@ def triage_with_saved_run(
     return decided.unionByName(held_back, allowMissingColumns=True)
 
 
-def validate_saved_run(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def validate_saved_run(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Month by month, whether a saved run's accuracy, intervals and calibration hold on the fleet.
 
     The run is replayed at fixed distances from failure, on the engines whose truth is known.
@@ -110,4 +113,5 @@ def deployed_reliability_curves(
 
 def _scored_checkpoints(run: SavedRun, readings: DataFrame, failures: DataFrame) -> DataFrame:
     featured = features.with_features(readings, run.features)
-    return run.predict(labels.at_checkpoints(labels.with_labels(featured, run.experiment, failures)))
+    labelled = labels.with_labels(featured, run.experiment, failures)
+    return run.predict(labels.at_checkpoints(labelled))

@@ -14,7 +14,8 @@ def _predictions(name: str) -> str:
         predicted AS (
             SELECT * FROM {name} JOIN (
                 SELECT reading_id,
-                    greatest(0, avg(node_value) FILTER (model_name = 'rul_forest')) AS predicted_rul,
+                    greatest(0, avg(node_value) FILTER (model_name = 'rul_forest'))
+                        AS predicted_rul,
                     avg(node_value) FILTER (model_name = 'risk_forest') AS risk
                 FROM {name}_leaves GROUP BY reading_id) USING (reading_id)),
         {calibrated("predicted")}"""

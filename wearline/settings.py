@@ -98,7 +98,9 @@ class Policy:
     scheduled_shop_capacity: int | None = None
 
     def applied(
-        self, experiment: ExperimentSettings = EXPERIMENT, operations: OperationsSettings = OPERATIONS
+        self,
+        experiment: ExperimentSettings = EXPERIMENT,
+        operations: OperationsSettings = OPERATIONS,
     ) -> tuple[ExperimentSettings, OperationsSettings]:
         """Both kinds of settings under this policy.
 

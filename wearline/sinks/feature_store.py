@@ -54,7 +54,7 @@ class FeatureStore:
         return changes.select(*_KEYS, "change_type", *_FEATURES)
 
     def surroundings(self, batch: DataFrame) -> DataFrame:
-        """An engine's stored readings from its earliest cycle in the batch on, and four or more before.
+        """Each engine's stored readings from at least four before its earliest in the batch.
 
         Only an engine with too few readings just before the batch has its older past searched.
         """
