@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
+_TREE_SIZE = 512
 _MAX_MEAN_SHARD = 128
 _MAX_SHARDINGS = 256
 # Bounds the memory of a search even where everything is near everything else.
@@ -34,55 +35,36 @@ _PAIRS_AT_ONCE = 2**19
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, tree_size: int = 512
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint``, ``component_id`` and ``component_size``.
 
-    Fingerprints link if they differ in at most ``max_distance`` bits. ``component_id`` is the
-    smallest id reachable over links, and ``first_key`` is the ``document_key`` of that document. No
-    link is missed; ``tree_size`` only bounds the work done in one piece.
+    Fingerprints link if they differ in at most ``max_distance`` bits, and no link is missed.
+    ``component_id`` is the smallest id reachable over links.
 
     Null and wordless texts have fingerprint zero and link like any other. Repeated rows fall in one
     component, whose id is null only if all its ids are.
     """
-    if shingle_words < 1 or not 0 <= max_distance < 64:
-        raise ValueError("Shingles need a word, and the distance must be from 0 to 63")
-    limit_python_batches(documents.sparkSession)
-
-    @F.arrow_udf(LongType())
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        found = [fingerprint(text, shingle_words) for text in texts.to_pylist()]
-        return pa.array(found, pa.int64())
-
-    rows = materialize(
-        documents.select(document_key().alias("key"), fingerprints(utf8("text")).alias("node"))
-    )
-    copies = F.min("key").alias("key"), F.count("*").alias("n")
-    nodes = materialize(rows.groupBy("node").agg(*copies))
-    roots = connected_components(near_links(nodes.select("node"), max_distance, tree_size))
-
-    # Every table that is joined on a key that may be hot is stored first, so that adaptive
-    # execution is free to split that key over many tasks.
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    totals = F.min("key").alias("first_key"), F.sum("n").alias("component_size")
-    components = materialize(rooted.groupBy("root").agg(*totals))
-    by_node = rooted.select("node", "root").join(components, "root")
-    return rows.join(by_node, "node").select(
+    rows = _fingerprinted(documents, shingle_words)
+    rooted, components = _components(rows, max_distance)
+    return rows.join(rooted.join(components, "root"), "node").select(
         "key.doc_id",
         F.col("node").alias("fingerprint"),
         F.col("first_key.doc_id").alias("component_id"),
         "component_size",
-        "first_key",
     )
 
 
-def drop_near_duplicates(documents: DataFrame, **parameters: int) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id."""
     key = spare_name(documents, "key")
-    groups = near_duplicate_groups(documents, **parameters)
-    firsts = groups.select(F.col("first_key").alias(key)).distinct()
-    kept = documents.withColumn(key, document_key()).join(firsts.hint("shuffle_hash"), key, "semi")
-    return kept.dropDuplicates([key]).drop(key)
+    _, components = _components(_fingerprinted(documents, shingle_words), max_distance)
+    firsts = components.select(F.col("first_key").alias(key))
+    # In this order the texts are shuffled once, and copies of a row are merged before that.
+    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
+    return distinct.join(firsts, key).drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -103,7 +85,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
-def near_links(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+def near_links(nodes: DataFrame, max_distance: int, tree_size: int = _TREE_SIZE) -> DataFrame:
     """Enough links ``a`` to ``b`` to connect the distinct fingerprints in ``node`` as all would."""
     masks = _shard_masks(nodes.count(), max_distance)
     keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
@@ -129,12 +111,43 @@ def near_links(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame
     return searches.mapInArrow(search, "a long, b long")
 
 
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``document_key``, and its fingerprint as ``node``."""
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word")
+    limit_python_batches(documents.sparkSession)
+
+    @F.arrow_udf(LongType())
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        found = [fingerprint(text, shingle_words) for text in texts.to_pylist()]
+        return pa.array(found, pa.int64())
+
+    node = fingerprints(utf8("text")).alias("node")
+    return materialize(documents.select(document_key().alias("key"), node))
+
+
+def _components(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each distinct ``node``, and each root's ``first_key`` and size.
+
+    Tables that are joined on a key that may be hot are stored first, so that adaptive execution is
+    free to split that key over many tasks.
+    """
+    copies = F.min("key").alias("key"), F.count("*").alias("n")
+    nodes = materialize(rows.groupBy("node").agg(*copies))
+    roots = connected_components(near_links(nodes.select("node"), max_distance))
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    totals = F.min("key").alias("first_key"), F.sum("n").alias("component_size")
+    return rooted.select("node", "root"), materialize(rooted.groupBy("root").agg(*totals))
+
+
 def _shard_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     """Signed masks, one of which hides all the bits in which two linked fingerprints differ.
 
     More blocks make shards smaller but put each fingerprint in more of them, so a corpus gets the
     fewest that keep its shards small.
     """
+    if not 0 <= max_distance < 64:
+        raise ValueError("The distance must be from 0 to 63 bits")
     n_blocks = max_distance + 1
     while (
         n_fingerprints > _MAX_MEAN_SHARD * 2 ** (64 * (1 - max_distance / n_blocks))
