@@ -109,6 +109,12 @@ class TrainingSet:
         """Whether any engine is held out."""
         return self.engine_count > 1
 
+    @property
+    def leaves_cores_idle(self) -> bool:
+        """Whether there are too few rows for one fit to keep half of the cluster busy."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return 2 * self.row_count <= cores * _MIN_FILE_ROWS
+
     @property
     def development(self) -> DataFrame:
         """The rows of the engines that are not held out."""
