@@ -37,6 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select("node", F.col("lower").alias("root"))
 
 
+def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, given the ``connected_components``."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def spanning_stars(links: np.ndarray) -> np.ndarray:
     """Fewer links than nodes that connect what ``links``, two rows of ends, connect.
 

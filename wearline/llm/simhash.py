@@ -1,15 +1,10 @@
-"""Near-duplicate detection with 64-bit SimHash fingerprints and BK-trees.
+"""Near-duplicate detection with 64-bit SimHash fingerprints.
 
-Only distinct fingerprints are searched, so exact copies cost nothing more. If the bits are cut into
-blocks, fingerprints within d bits agree on all but d blocks. Those that agree on one such choice of
-blocks form a shard, and every link lies within some shard. A crowded shard is cut into trees of
-bounded size, each of which is sent to all later parts of the shard. That broadcast goes from
-executor to executor by a shuffle, because together the trees hold the whole corpus.
+Texts are read once and never shuffled for the search. Only distinct fingerprints are searched, so
+exact copies cost nothing more, however many there are.
 """
 
-import math
-from collections.abc import Iterator
-from itertools import combinations, islice, pairwise, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wearline.llm.bk_tree import BKForest
-from wearline.llm.components import connected_components, spanning_stars
+from wearline.llm.components import with_root
 from wearline.llm.corpus import document_key, limit_python_batches, spare_name, utf8
+from wearline.llm.hamming_graph import hamming_components
 from wearline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
-_TREE_SIZE = 512
-_MAX_MEAN_SHARD = 128
-_MAX_SHARDINGS = 256
-# Bounds the memory of a search even where everything is near everything else.
-_PAIRS_AT_ONCE = 2**19
 
 
 def near_duplicate_groups(
@@ -85,32 +75,6 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
-def near_links(nodes: DataFrame, max_distance: int, tree_size: int = _TREE_SIZE) -> DataFrame:
-    """Enough links ``a`` to ``b`` to connect the distinct fingerprints in ``node`` as all would."""
-    masks = _shard_masks(nodes.count(), max_distance)
-    keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
-    members = nodes.select("node", F.explode(F.array(*keys)).alias("shard"))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_parts"))
-    parts = materialize(
-        members.join(materialize(sizes.where("n_parts > 1")), "shard", "left")
-        .withColumn("n_parts", F.coalesce("n_parts", F.lit(1)))
-        .groupBy("shard", "n_parts", F.pmod(F.xxhash64("node"), F.col("n_parts")).alias("part"))
-        .agg(F.collect_list("node").alias("nodes"))
-        .where((F.size("nodes") > 1) | (F.col("n_parts") > 1))
-    )
-    receivers = F.explode(F.sequence("part", F.col("n_parts") - 1))
-    trees = parts.select("shard", receivers.alias("part"), F.col("nodes").alias("tree"))
-    searches = trees.join(parts.hint("merge"), ["shard", "part"]).select("tree", "nodes")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _bounded_pieces(batch):
-                a, b = _search(piece["tree"], piece["nodes"], max_distance).astype(np.int64)
-                yield pa.record_batch({"a": a, "b": b})
-
-    return searches.mapInArrow(search, "a long, b long")
-
-
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's ``document_key``, and its fingerprint as ``node``."""
     if shingle_words < 1:
@@ -134,43 +98,6 @@ def _components(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFram
     """
     copies = F.min("key").alias("key"), F.count("*").alias("n")
     nodes = materialize(rows.groupBy("node").agg(*copies))
-    roots = connected_components(near_links(nodes.select("node"), max_distance))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = with_root(nodes, hamming_components(nodes.select("node"), max_distance))
     totals = F.min("key").alias("first_key"), F.sum("n").alias("component_size")
     return rooted.select("node", "root"), materialize(rooted.groupBy("root").agg(*totals))
-
-
-def _shard_masks(n_fingerprints: int, max_distance: int) -> list[int]:
-    """Signed masks, one of which hides all the bits in which two linked fingerprints differ.
-
-    More blocks make shards smaller but put each fingerprint in more of them, so a corpus gets the
-    fewest that keep its shards small.
-    """
-    if not 0 <= max_distance < 64:
-        raise ValueError("The distance must be from 0 to 63 bits")
-    n_blocks = max_distance + 1
-    while (
-        n_fingerprints > _MAX_MEAN_SHARD * 2 ** (64 * (1 - max_distance / n_blocks))
-        and n_blocks < 64
-        and math.comb(n_blocks + 1, max_distance) <= _MAX_SHARDINGS
-    ):
-        n_blocks += 1
-    bounds = [64 * block // n_blocks for block in range(n_blocks + 1)]
-    blocks = [2**high - 2**low for low, high in pairwise(bounds)]
-    masks = map(sum, combinations(blocks, n_blocks - max_distance))
-    return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
-
-
-def _bounded_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = [column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns]
-    _, starts = np.unique(np.cumsum(sizes[0] * sizes[1]) // _PAIRS_AT_ONCE, return_index=True)
-    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-
-def _search(trees: pa.ListArray, queries: pa.ListArray, radius: int) -> np.ndarray:
-    def unsigned(lists: pa.ListArray) -> np.ndarray:
-        return lists.flatten().to_numpy().view(np.uint64)
-
-    forest = BKForest(unsigned(trees), trees.value_lengths().to_numpy())
-    tree_of_query = np.repeat(np.arange(len(queries)), queries.value_lengths().to_numpy())
-    return spanning_stars(forest.search(unsigned(queries), tree_of_query, radius))
