@@ -73,7 +73,8 @@ def test_a_word_that_many_blocks_ask_for_is_encoded_once(ranks, monkeypatch):
     asked = []
     monkeypatch.setattr(bpe, "encode_word", lambda word, _: asked.append(word) or [0])
     words = bpe._compressed([b"a\xffb", b"b\xffc", b"a"])
-    bpe._answer(pa.table({"asker": [0, 1, 2], "bucket": [0] * 3, "words": words}), ranks, np.uint16)
+    batch = pa.record_batch({"asker": [0, 1, 2], "bucket": [0] * 3, "words": words})
+    assert len(list(bpe._answer([batch, batch], ranks, np.uint16))) == 2
     assert sorted(asked) == [b"a", b"b", b"c"]
 
 

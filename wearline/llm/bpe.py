@@ -2,7 +2,7 @@
 
 1. Documents are dealt by hash into blocks of a few megabytes, and cut into words with positions.
 2. Each block sends its distinct words to buckets, chosen by a hash of the word. Even the commonest
-   word travels once per block, so no bucket is hot.
+   word travels only once per block.
 3. Each bucket encodes its distinct words, and answers every block with the ids it asked for.
 4. Each block joins the answers to its words and reassembles its documents by position.
 
@@ -14,6 +14,7 @@ their words depend only on content, so a task that is run again asks the same qu
 import math
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -62,7 +63,7 @@ def encode_documents(
     def ask(texts: pa.Table) -> pa.Table:
         return _Block(texts, shared_kinds.value, n_buckets).questions()
 
-    def answer(questions: pa.Table) -> pa.Table:
+    def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(questions, shared_ranks.value, id_type)
 
     def reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -138,22 +139,28 @@ class _Block:
         return pa.table({"doc_id": self._documents["doc_id"], "token_ids": token_ids})
 
 
-def _answer(questions: pa.Table, ranks: dict[bytes, int], id_type: np.dtype) -> pa.Table:
-    """For each question, its words' ids in order; the type's largest value ends each word."""
+def _answer(
+    questions: Iterator[pa.RecordBatch], ranks: dict[bytes, int], id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """For each question, its words' ids in order; the type's largest value ends each word.
+
+    Questions stream through, so a bucket holds only its distinct words, however many blocks ask.
+    """
     end_of_word = np.iinfo(id_type).max
-    encoded: dict[bytes, bytes] = {}
-    answers = []
-    for question in _decompressed(questions["words"]):
-        words = question.split(_WORD_SEPARATOR)
-        for word in set(words).difference(encoded):
-            encoded[word] = np.array([*encode_word(word, ranks), end_of_word], id_type).tobytes()
-        answers.append(b"".join(map(encoded.get, words)))
-    return questions.select(["asker", "bucket"]).append_column("ids", _compressed(answers))
+
+    @cache
+    def ids_of(word: bytes) -> bytes:
+        return np.array([*encode_word(word, ranks), end_of_word], id_type).tobytes()
+
+    for batch in questions:
+        asked = (words.split(_WORD_SEPARATOR) for words in _decompressed(batch["words"]))
+        answers = _compressed([b"".join(map(ids_of, words)) for words in asked])
+        yield batch.select(["asker", "bucket"]).append_column("ids", answers)
 
 
 def _compressed(values: list[bytes]) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor().compress, values), pa.binary())
 
 
-def _decompressed(values: pa.ChunkedArray) -> Iterator[bytes]:
+def _decompressed(values: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, values.to_pylist())
