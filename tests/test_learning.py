@@ -63,6 +63,14 @@ def default_training(spark, sample_dir):
         yield training
 
 
+@pytest.fixture(scope="module")
+def default_boosting(default_training):
+    """The slowest fit, which goes on beside the other tests from when it is first asked for."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        rows = default_training.development
+        yield pool.submit(estimators.fit_life_boosting, default_training, rows)
+
+
 def rows_at_root(model):
     """How many rows, or bootstrap draws, each of a model's trees learned from."""
     return [tree._java_obj.rootNode().impurityStats().count() for tree in model.trees]
@@ -74,6 +82,7 @@ def test_tree_groups_add_up_and_are_even(trees):
     assert sum(groups) == trees and max(groups) - min(groups) <= 1
 
 
+@pytest.mark.usefixtures("default_boosting")
 def test_every_tree_of_the_default_forest_draws_from_all_rows(default_training):
     rows = default_training.development
     forest = estimators.fit_life_forest(default_training, rows)
@@ -81,17 +90,6 @@ def test_every_tree_of_the_default_forest_draws_from_all_rows(default_training):
     assert draws == pytest.approx([rows.count()] * 300, rel=0.05)
 
 
-def test_default_boosting_runs_all_rounds_on_all_rows(default_training):
-    training = default_training
-    boosted = estimators.fit_life_boosting(training, training.development)
-    (model,) = boosted.members
-    assert rows_at_root(model) == [training.development.count()] * 300
-    assert all((tree.numNodes + 1) // 2 <= 31 for tree in model.trees)
-    scored = estimators.with_life(training.space.assemble(training.validation), boosted)
-    result = scored.select("rul", "predicted_rul").toPandas()
-    assert relative_error(result.rul, result.predicted_rul) < 0.6
-
-
 def test_the_features_are_those_that_selection_keeps(spark, sample_dir, default_training):
     kept = preparation.select_features(spark, sample_dir).where("kept").orderBy("feature_position")
     assert list(default_training.space.names) == [row.feature for row in kept.collect()]
@@ -268,3 +266,14 @@ def test_a_saved_bundle_scores_alike_and_notices_tampering(spark, awkward_dir, t
         ModelBundle.load(Folder(spark, tmp_path).current_version())
     with pytest.raises(FileNotFoundError, match="no model bundle"):
         ModelBundle.load(Folder(spark, tmp_path / "elsewhere"))
+
+
+def test_default_boosting_runs_all_rounds_on_all_rows(default_training, default_boosting):
+    training = default_training
+    boosted = default_boosting.result()
+    (model,) = boosted.members
+    assert rows_at_root(model) == [training.development.count()] * 300
+    assert all((tree.numNodes + 1) // 2 <= 31 for tree in model.trees)
+    scored = estimators.with_life(training.space.assemble(training.validation), boosted)
+    result = scored.select("rul", "predicted_rul").toPandas()
+    assert relative_error(result.rul, result.predicted_rul) < 0.6
