@@ -62,6 +62,11 @@ def test_a_wrapper_of_the_whole_page_is_not_taken_for_clutter(wrapper):
     assert main_text(f"{wrapper}<div><h1>Title</h1><p>{A}<p>{B}</div>") == f"Title\n\n{A}\n\n{B}"
 
 
+def test_an_article_of_line_breaks_beats_comments_in_paragraphs():
+    page = f"<div>{A}<br><br>{B}</div>{CLUTTER['reader comments']}"
+    assert main_text(page) == f"{A}\n\n{B}"
+
+
 def test_names_do_not_outweigh_the_text():
     article = f'<div class="has-comments tag-cookies"><p>{A}<p>{B}</div>'
     page = f'<section>{article}</section><div><p>Site</div><div><div class="text">Hi</div></div>'

@@ -128,27 +128,19 @@ class _Node:
 
 def _classify(elements: list[Element]) -> list[_Node]:
     """Mark clutter, content and links; descendants inherit clutter and links."""
-    wraps_article = [element.tag in ("main", "h1") for element in elements]
-    wraps_prose = [element.tag in ("main", "article", "p") for element in elements]
-    for number in range(len(elements) - 1, 0, -1):
-        wraps_article[elements[number].parent] |= wraps_article[number]
-        wraps_prose[elements[number].parent] += wraps_prose[number]
-
+    wrappers = _page_wrappers(elements)
     nodes = [_Node("", 0)]
     for number, element in enumerate(elements[1:], start=1):
         parent, attributes = nodes[element.parent], element.attributes
         names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_marked = element.tag in _CONTENT_TAGS or attributes.get("role") in _CONTENT_TAGS
-        is_wrapper = element.tag in (*_PAGE_TAGS, "main") or (
-            2 * wraps_prose[number] > wraps_prose[0]
-            and (wraps_article[number] or wraps_prose[number] == wraps_prose[0] > 2)
-        )
+        is_clutter = number not in wrappers and _looks_like_clutter(element, words, parent)
         nodes.append(
             _Node(
                 element.tag,
                 element.parent,
-                is_clutter=parent.is_clutter or _is_clutter(element, words, parent, is_wrapper),
+                is_clutter=parent.is_clutter or is_clutter,
                 is_content=is_marked or not words.isdisjoint(_CONTENT_WORDS),
                 in_link=parent.in_link or (element.tag == "a" and "href" in attributes),
                 article=number if element.tag == "article" else parent.article,
@@ -157,12 +149,27 @@ def _classify(elements: list[Element]) -> list[_Node]:
     return nodes
 
 
-def _is_clutter(element: Element, words: set[str], parent: _Node, is_wrapper: bool) -> bool:
-    """A wrapper of the whole page is spared: it may be a form, or be named ``sidebar-layout``."""
+def _page_wrappers(elements: list[Element]) -> set[int]:
+    """The elements around most of the page, which may be forms or be named ``sidebar-layout``."""
+    has_title = [element.tag in ("main", "h1") for element in elements]
+    paragraphs = [int(element.tag in ("main", "article", "p")) for element in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        has_title[elements[number].parent] |= has_title[number]
+        paragraphs[elements[number].parent] += paragraphs[number]
+
+    def wraps(number: int, tag: str) -> bool:
+        reads_like_a_page = has_title[number] or (tag == "form" and paragraphs[number] > 2)
+        holds_most = 2 * paragraphs[number] > paragraphs[0]
+        return tag in (*_PAGE_TAGS, "main") or (reads_like_a_page and holds_most)
+
+    return {number for number, element in enumerate(elements) if wraps(number, element.tag)}
+
+
+def _looks_like_clutter(element: Element, words: set[str], parent: _Node) -> bool:
     attributes = element.attributes
     is_header = element.tag == "header" or "header" in words
     heads_article = parent.article > 0 or not words.isdisjoint({"article", "entry", "post"})
-    return not is_wrapper and (
+    return (
         element.tag in _CLUTTER_TAGS
         or element.tag == "form"
         or attributes.get("role") in _CLUTTER_ROLES
