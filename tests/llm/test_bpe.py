@@ -10,7 +10,7 @@ import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored
 from tests.support import physical_plan
@@ -84,7 +84,7 @@ def test_decoding_keeps_nulls_and_refuses_unknown_ids(spark, ranks):
         return bpe.with_decoded_bytes(rows, ranks).first().decoded
 
     assert decoded("NULL") is None
-    with pytest.raises(PythonException):
+    with pytest.raises(SparkRuntimeException, match="not in the vocabulary"):
         decoded("array(9999999)")
 
 
@@ -100,4 +100,6 @@ def test_the_sample_has_the_librarys_digests_and_is_shuffled_once(spark, sample_
         ids = expected_ids(document["text"])
         written = " ".join(map(str, ids)), document["text"] or ""
         assert row[1:] == (len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in written))
-    assert "ReusedExchange" in physical_plan(report)
+    plan = physical_plan(report)
+    assert "ReusedExchange" in plan
+    assert "Subquery" in plan and not regex.search(r"Subquery [^\n]*? AS tokens#", plan)

@@ -19,13 +19,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from wearline.llm.corpus import limit_python_batches, utf8, with_fields
+from wearline.llm.corpus import limit_python_batches, spare_name, utf8
 from wearline.llm.pretokens import character_kinds, split_texts
 from wearline.llm.vocabulary import encode_word
 from wearline.session import ship_with_tasks
@@ -88,20 +87,17 @@ def with_decoded_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 
     The ids are joined to the broadcast token-byte table where they lie. An unknown id is an error.
     """
-    limit_python_batches(encoded.sparkSession)
     by_id = dict(zip(ranks.values(), ranks, strict=True))
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+    in_id_order = pa.table({"tokens": [list(map(by_id.get, range(max(by_id) + 1)))]})
+    # Spark concatenates only strings. Neither cast changes a byte, whole character or not.
+    table = encoded.sparkSession.createDataFrame(in_id_order).selectExpr("tokens::array<string>")
+    tokens = spare_name(encoded, "tokens")
 
-    @F.arrow_udf(BinaryType())
-    def decode(ids: pa.Array) -> pa.Array:
-        tokens = token_bytes.value.take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("Some token ids are not in the vocabulary")
-        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens, mask=ids.is_null()), b"")
-
-    return with_fields(encoded, F.struct(decode("token_ids").alias("decoded")))
+    def bytes_of(token_id: Column) -> Column:
+        return F.coalesce(F.get(tokens, token_id), F.raise_error("An id is not in the vocabulary"))
+
+    decoded = F.array_join(F.transform("token_ids", bytes_of), "").cast("binary")
+    return encoded.withColumn(tokens, table.scalar()).withColumn("decoded", decoded).drop(tokens)
 
 
 class _Block:
