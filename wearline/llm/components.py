@@ -21,20 +21,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves have no row. Each pass is stored in the shared folder, which also lets
     adaptive execution split the joins on the root of a giant component.
     """
-    edges = _distinct_edges(links, F.col("a"), F.col("b"), moved=F.lit(True))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("node").agg(F.min("lower")))
-        neighbours = edges.join(parents.toDF("node", "parent"), "node").join(
+    edges = _distinct_edges(links, F.col("a"), F.col("b"))
+    while not (nodes := _smallest_neighbours(edges)).where("unsettled").isEmpty():
+        parents = nodes.select("node", "parent")
+        neighbours = edges.join(parents, "node").join(
             parents.toDF("lower", "lower_parent"), "lower", "left"
         )
         is_pointer = F.col("lower") == F.col("parent")
-        edges = _distinct_edges(
-            neighbours,
-            F.when(is_pointer, F.col("node")).otherwise(F.col("parent")),
-            F.coalesce("lower_parent", "lower"),
-            moved=~is_pointer | F.col("lower_parent").isNotNull(),
-        )
-    return edges.select("node", F.col("lower").alias("root"))
+        upper_end = F.when(is_pointer, F.col("node")).otherwise(F.col("parent"))
+        edges = _distinct_edges(neighbours, upper_end, F.coalesce("lower_parent", "lower"))
+    return nodes.select("node", F.col("parent").alias("root"))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -59,7 +55,14 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 
-def _distinct_edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
+def _distinct_edges(rows: DataFrame, a: Column, b: Column) -> DataFrame:
     ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("lower")
-    edges = rows.where(a != b).select(*ends, moved.alias("moved"))
-    return materialize(edges.groupBy("node", "lower").agg(F.max("moved").alias("moved")))
+    return materialize(rows.where(a != b).select(*ends).distinct())
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """The ``parent`` of each node that has one. It is ``unsettled`` while it has another edge."""
+    both_ends = F.explode(F.array("node", "lower")).alias("node")
+    nodes = edges.select(both_ends, "lower").groupBy("node")
+    summary = nodes.agg(F.min("lower").alias("parent"), (F.count("*") > 1).alias("unsettled"))
+    return materialize(summary.where("parent < node"))
