@@ -8,12 +8,14 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, table
 from tests.support import physical_plan
 from wearline.llm import queries
 from wearline.llm.decontamination import decontaminate, with_contamination
 from wearline.llm.suffix_automaton import SuffixAutomaton
+from wearline.llm.window_screen import build_screen, suspected
 
 ITEMS = "item_id long, text string"
 WORDS = st.lists(st.sampled_from("abc"), max_size=12)
@@ -50,6 +52,29 @@ def test_the_automaton_finds_exactly_the_windows(items, pieces, size):
     assert ({at for a, b in ranges for at in range(a, b)}, item_ids) == matcher(items, size)(text)
 
 
+@given(st.lists(WORDS, max_size=6), st.lists(WORDS), st.integers(1, 5))
+def test_the_screen_suspects_exactly_the_texts_with_a_window(items, texts, size):
+    def encoded(word_lists):
+        return [[word.encode() for word in words] for words in word_lists]
+
+    match = matcher(enumerate(items), size)
+    verdicts = suspected(build_screen(encoded(items), size), encoded(texts))
+    assert verdicts.tolist() == [bool(match(words)[0]) for words in texts]
+
+
+def test_a_benchmark_of_many_shards_takes_few_passes_over_the_corpus(spark):
+    items = [(n, prose(n, 20)) for n in range(36)]
+    texts = [f"{items[n][1]} {prose(100 + n, 5)} {items[35 - n][1]}" for n in range(18)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string").asNondeterministic()
+    corpus = documents(spark, [*texts, prose(99, 30)]).withColumn("text", counted("text"))
+
+    rows = by_id(with_contamination(corpus, table(spark, ITEMS, items), shard_bytes=1))
+    expected = [(40, sorted([str(n), str(35 - n)])) for n in range(18)]
+    assert [(row.n_hit, row.item_ids) for row in rows] == [*expected, (0, [])]
+    assert reads.value == 3 * len(rows)
+
+
 @pytest.mark.parametrize("shard_bytes", [500, 2**20])
 def test_odd_texts_and_items_in_one_shard_or_several(strained, shard_bytes):
     rng = random.Random(0)

@@ -1,8 +1,8 @@
 """Finding and removing passages of benchmark items in training documents.
 
 Items go into a suffix automaton, through which each document's words stream, so the corpus is not
-shuffled. A benchmark too large for one automaton is cut into shards of bounded size, each of which
-takes a pass over the corpus.
+shuffled. A benchmark too large for one automaton is cut into shards of bounded size. One pass over
+the corpus then screens it for many shards at once, and their automata read only the suspects.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -30,6 +31,7 @@ from wearline.llm.corpus import (
     with_fields,
 )
 from wearline.llm.suffix_automaton import SuffixAutomaton
+from wearline.llm.window_screen import build_screen, suspected
 from wearline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,6 +45,10 @@ _WORD = re.compile(rb"[^ ]+")
 _SPANS = "array<struct<start long, end long>>"
 _FOUND = f"hit_spans {_SPANS}, item_ids array<string>"
 _MATCHES = f"n_words long, n_hit long, {_FOUND}, clean_text binary"
+# A screen for this many shards takes less memory than the automaton of one.
+_SHARDS_PER_SCREEN = 32
+
+_Shard = list[tuple[str, bytes]]
 
 
 def with_contamination(
@@ -60,26 +66,22 @@ def with_contamination(
     ``contaminated``: some words, and at least ``max_percent`` of all, are hit.
 
     Null and empty texts have no words, stay as they are and match nothing, on either side. Items
-    with the same id count once, and a null item id is written as the empty string.
+    with the same id count once, and a null item id is written as the empty string. ``shard_bytes``
+    bounds the text in one automaton, and does not affect the result.
     """
+    if window_words < 1:
+        raise ValueError("A window needs at least one word")
     limit_python_batches(documents.sparkSession)
-    broadcast = documents.sparkSession.sparkContext.broadcast
     key, known = spare_name(documents, "key"), spare_name(documents, "known")
-    nothing = F.lit(None).cast(f"struct<{_FOUND}>")
 
     shards = _shards(benchmark, shard_bytes)
-    items, earlier = broadcast(next(shards)), []
-    for shard in shards:
-        keyed = documents.select(document_key().alias(key), "text")
-        matches = with_fields(keyed, _matches(items, window_words, nothing)).where("n_hit > 0")
-        earlier.append(materialize(matches.select(key, "hit_spans", "item_ids").distinct()))
-        items.unpersist()
-        items = broadcast(shard)
-
-    rows = documents.withColumn(known, nothing)
+    items, earlier = documents.sparkSession.sparkContext.broadcast(next(shards)), []
+    while further := list(islice(shards, _SHARDS_PER_SCREEN)):
+        earlier.append(_screened_matches(documents, further, window_words))
+
+    rows = documents.withColumn(known, _nothing_found())
     if earlier:
-        gathered = (F.flatten(F.collect_list(x)).alias(x) for x in ("hit_spans", "item_ids"))
-        found = reduce(DataFrame.union, earlier).groupBy(key).agg(F.struct(*gathered).alias(known))
+        found = _gathered(earlier).select("key", F.struct("hit_spans", "item_ids")).toDF(key, known)
         rows = documents.withColumn(key, document_key()).join(found, key, "left")
 
     def verdict(matches: Column) -> Column:
@@ -102,7 +104,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **limits: float) -
     return refine(documents, clean)
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[_Shard]:
     """At least one list of items, each of at most ``shard_bytes`` unless it is a single item."""
     shard, size = [], 0
     items = benchmark.select(or_empty(F.col("item_id").cast("string")), utf8("text"))
@@ -116,13 +118,48 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str,
     yield shard
 
 
+def _screened_matches(documents: DataFrame, shards: list[_Shard], window_words: int) -> DataFrame:
+    """The ``key``, ``hit_spans`` and ``item_ids`` of the documents that these shards hit."""
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    item_words = (_words(text) for shard in shards for _, text in shard)
+    screen = broadcast(build_screen(item_words, window_words))
+    shared_shards = [broadcast(shard) for shard in shards]
+
+    @F.arrow_udf("boolean")
+    def is_suspect(texts: pa.Array) -> pa.Array:
+        return pa.array(suspected(screen.value, map(_words, texts.to_pylist())))
+
+    keyed = documents.select(document_key().alias("key"), "text")
+    # The shuffle packs the few suspects into few tasks, each of which has to build an automaton.
+    suspects = materialize(keyed.where(is_suspect(utf8("text"))).dropDuplicates(["key"]))
+    searches = (_matches(items, window_words, _nothing_found()) for items in shared_shards)
+    found = materialize(_gathered([with_fields(suspects, x).where("n_hit > 0") for x in searches]))
+    for shared in (screen, *shared_shards):
+        shared.unpersist()
+    return found
+
+
+def _gathered(matches: list[DataFrame]) -> DataFrame:
+    """Per ``key``, the spans and items of several tables that have at most one row for it."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    return reduce(DataFrame.union, matches).groupBy("key").agg(*lists)
+
+
+def _nothing_found() -> Column:
+    return F.lit(None).cast(f"struct<{_FOUND}>")
+
+
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMAL_FORM).split()
+
+
 def _matches(items: Broadcast, window_words: int, known: Column) -> Column:
     """A text's matches in one shard of items, merged with those already ``known``."""
     result_type = to_arrow_type(StructType.fromDDL(_MATCHES))
 
     @F.arrow_udf(_MATCHES)
     def match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        normalized = ((name, text.translate(_NORMAL_FORM).split()) for name, text in items.value)
+        normalized = ((name, _words(text)) for name, text in items.value)
         automaton = SuffixAutomaton(normalized, window_words)
         for texts, earlier in batches:
             pairs = zip(texts.to_pylist(), earlier.to_pylist(), strict=True)
