@@ -5,10 +5,14 @@ agree on one such choice of blocks form a shard, and every link lies within some
 becomes a BK-tree, which its own members search.
 
 A large family of near copies crowds its shards, and comparing all their parts would take quadratic
-time. So a crowded shard is first searched in sorted runs, which already connects most of a family.
-A further link matters only if one of its ends lies outside the shard's largest component. Trees of
-those few outsiders are broadcast to all the runs. That broadcast goes from executor to executor, by
-a shuffle, because nothing bounds the size of all trees together.
+time. So a crowded shard is first searched in short runs, which already connects most of a family:
+sorted runs hold close neighbours, and random ones tie together what sorting keeps apart. A further
+link matters only if one of its ends lies outside the shard's largest component. Trees of those
+outsiders are broadcast to all the runs. That broadcast goes from executor to executor, by a
+shuffle, because nothing bounds the size of all trees together.
+
+The outsiders may be a large family too. So a tree skips the runs that lie wholly in its own
+component, and those that the bits on which each side is unanimous already put out of reach.
 """
 
 import math
@@ -17,7 +21,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.bk_tree import BKForest
@@ -47,10 +51,14 @@ def hamming_components(nodes: DataFrame, max_distance: int, tree_size: int = 512
         return connected_components(_search(trees, "tree", max_distance))
 
     # A tree prunes little among near copies, so their runs are kept shorter than other trees.
-    runs = _sorted_runs(members.join(crowded, "shard", "semi"), math.ceil(tree_size / 4))
+    run_size = math.ceil(tree_size / 4)
+    crowd = materialize(members.join(crowded, "shard"))
+    runs = _sorted_runs(crowd, run_size, "node").union(_random_runs(crowd, run_size))
     roots = connected_components(_search(trees.union(runs), "tree", max_distance))
-    outsiders = _sorted_runs(_outside_largest_component(runs, roots), tree_size)
-    further = _search(_trees_beside_runs(outsiders, runs), "nodes", max_distance)
+    rooted = materialize(with_root(crowd.drop("count"), roots))
+    outsiders = _runs_by_component(_outside_largest_component(rooted), tree_size)
+    meetings = _trees_beside_runs(outsiders, _runs_by_component(rooted, run_size))
+    further = _search(meetings.where(_may_add_link(max_distance)), "nodes", max_distance)
     return connected_components(further.union(roots))
 
 
@@ -75,26 +83,55 @@ def shard_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
 
 
-def _sorted_runs(members: DataFrame, size: int) -> DataFrame:
-    """Each shard as lists of at most ``size`` neighbours in sorted order, which share high bits."""
+def _sorted_runs(members: DataFrame, size: int, *order: str) -> DataFrame:
+    """Each shard in runs of at most ``size`` neighbours, with a list per column of the order."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, firsts = np.unique(batch["shard"].to_numpy(), return_index=True)
             shards = pairwise([*firsts, len(batch)])
             starts = [start for first, end in shards for start in range(first, end, size)]
-            runs = pa.ListArray.from_arrays([*starts, len(batch)], batch["node"])
-            yield pa.record_batch({"shard": batch["shard"].take(starts), "nodes": runs})
+            offsets = [*starts, len(batch)]
+            lists = {f"{name}s": pa.ListArray.from_arrays(offsets, batch[name]) for name in order}
+            yield pa.record_batch({"shard": batch["shard"].take(starts), **lists})
 
-    ordered = members.repartitionByRange("shard", "node").sortWithinPartitions("shard", "node")
-    return materialize(ordered.mapInArrow(cut, "shard long, nodes array<long>"))
+    ordered = members.repartitionByRange("shard", *order).sortWithinPartitions("shard", *order)
+    schema = ", ".join(["shard long", *(f"{name}s array<long>" for name in order)])
+    return materialize(ordered.mapInArrow(cut, schema))
 
 
-def _outside_largest_component(runs: DataFrame, roots: DataFrame) -> DataFrame:
-    members = materialize(with_root(runs.select("shard", F.explode("nodes").alias("node")), roots))
+def _random_runs(members: DataFrame, size: int) -> DataFrame:
+    """Each shard of ``count`` members dealt by hash into runs of about ``size``."""
+    run = F.pmod(F.xxhash64("shard", "node"), F.ceil(F.col("count") / size)).alias("run")
+    return members.groupBy("shard", run).agg(F.collect_list("node").alias("nodes")).drop("run")
+
+
+def _runs_by_component(members: DataFrame, size: int) -> DataFrame:
+    """Runs that keep components together, each with an ``outline`` of what its nodes share.
+
+    That is their ``root``, or null if they have several, and their common ``ones`` and ``zeros``.
+    """
+    first = F.col("nodes")[0]
+    outline = F.struct(
+        F.when(F.array_min("roots") == F.array_max("roots"), F.array_min("roots")).alias("root"),
+        F.reduce("nodes", first, lambda a, b: a.bitwiseAND(b)).alias("ones"),
+        F.bitwise_not(F.reduce("nodes", first, lambda a, b: a.bitwiseOR(b))).alias("zeros"),
+    )
+    runs = _sorted_runs(members, size, "root", "node")
+    return runs.select("shard", "nodes", outline.alias("outline"))
+
+
+def _may_add_link(radius: int) -> Column:
+    """False where the outlines prove that a tree and a run can connect nothing new."""
+    run, tree = F.col("outline"), F.col("tree_outline")
+    differing = run.ones.bitwiseAND(tree.zeros).bitwiseOR(run.zeros.bitwiseAND(tree.ones))
+    return F.coalesce(run.root != tree.root, F.lit(True)) & (F.bit_count(differing) <= radius)
+
+
+def _outside_largest_component(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("shard", "root").count()
     largest = materialize(sizes.groupBy("shard").agg(F.max_by("root", "count").alias("root")))
-    return members.join(largest, ["shard", "root"], "anti").select("shard", "node")
+    return members.join(largest, ["shard", "root"], "anti")
 
 
 def _trees_beside_runs(trees: DataFrame, runs: DataFrame) -> DataFrame:
@@ -102,9 +139,10 @@ def _trees_beside_runs(trees: DataFrame, runs: DataFrame) -> DataFrame:
     n_lanes = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = runs.withColumn("lane", F.pmod(F.xxhash64("nodes"), n_lanes))
     lanes = dealt.groupBy("shard").agg(F.collect_set("lane").alias("lanes"))
-    copies = trees.join(lanes, "shard").select("shard", F.explode("lanes"), "nodes")
+    copies = trees.join(lanes, "shard").select("shard", F.explode("lanes"), "nodes", "outline")
+    copies = copies.toDF("shard", "lane", "tree", "tree_outline")
     # A merge join, as a broadcast one could leave all searches to the task that made the copies.
-    return dealt.join(copies.toDF("shard", "lane", "tree").hint("merge"), ["shard", "lane"])
+    return dealt.join(copies.hint("merge"), ["shard", "lane"])
 
 
 def _search(rows: DataFrame, queries: str, radius: int) -> DataFrame:
