@@ -6,7 +6,7 @@ import textwrap
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, table
 from tests.support import physical_plan
 from wearline.llm import queries
-from wearline.llm.license_scan import scan_licenses
+from wearline.llm.license_scan import read_catalogue, scan_licenses
 from wearline.llm.license_texts import known_licenses
 
 FIRST_WORDING = dict(reversed(list(known_licenses())))
@@ -56,6 +56,15 @@ def test_a_catalogue_of_ones_own_replaces_the_built_in_one(spark):
     assert [row.licenses for row in found] == [["House"], [], []]
 
 
+def test_a_folder_of_full_texts_extends_the_catalogue(spark, tmp_path):
+    terms = "\n\n".join(f"{n}. {textwrap.fill(prose(n, 300))}" for n in range(1, 20))
+    (tmp_path / "House-2.0.txt").write_text(f"Copyright <year> <holder>\n\n{terms}")
+    (tmp_path / "Blank").write_text("")
+    texts = [f"Copyright 2021 Jo Example\n{terms.upper()}", terms[:-20], MIT, ""]
+    found = by_id(scan_licenses(documents(spark, texts), read_catalogue(spark, str(tmp_path))))
+    assert [row.text_license for row in found] == ["House-2.0", None, "MIT", None]
+
+
 def test_the_report_on_the_sample_finds_every_notice_without_python(spark, sample_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",

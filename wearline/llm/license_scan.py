@@ -7,7 +7,7 @@ whole: a sentence that merely mentions a licence does not match. Only built-in e
 and texts are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.literals import small_table
@@ -44,14 +44,13 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
     ``text_license`` is the licence that the entire text is, if any, and ``text_sha256`` the digest
     of its canonical form. ``catalogue`` has ``license_id`` and ``text``, any number of wordings per
-    licence, and replaces the built-in one.
+    licence, and replaces the built-in one; ``read_catalogue`` extends it instead.
 
     Null and empty texts have no licence. Rows that share an id, null included, are reported as one
     document, with the licences of them all.
     """
     if catalogue is None:
-        schema = "license_id string, text string"
-        catalogue = small_table(documents.sparkSession, known_licenses(), schema)
+        catalogue = _built_in_catalogue(documents.sparkSession)
     known = materialize(
         catalogue.select("license_id", canonical_form(F.col("text")).alias("form"))
         .where(F.col("form") != "")
@@ -78,11 +77,26 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     )
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The built-in catalogue, and the full texts in a folder of files named after their licences.
+
+    That is the layout of the SPDX licence list's ``text`` folder. An ending of ``.txt`` is no part
+    of the id, and an empty file matches nothing.
+    """
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id")
+    texts = spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
+    return _built_in_catalogue(spark).unionByName(texts)
+
+
 def canonical_form(text: Column) -> Column:
     """The form in which all wordings of one licence are equal."""
     return _respelled(_plain_lines(text))
 
 
+def _built_in_catalogue(spark: SparkSession) -> DataFrame:
+    return small_table(spark, known_licenses(), "license_id string, text string")
+
+
 def _plain_lines(text: Column) -> Column:
     """Only the lower-case letters, digits and line feeds that count."""
     lowered = F.concat(F.lit("\n"), F.lower(or_empty(text)))
