@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import by_id, stored, table
 from tests.support import physical_plan
 from wearline.llm import queries
+from wearline.llm.public_suffixes import read_suffix_rules
 from wearline.llm.url_filter import host_reputation, judge_urls
 
 PAGES, OUTCOMES = "page_id long, url string", "url string, is_bad boolean"
@@ -70,6 +71,28 @@ def test_hosts_are_judged_by_their_evidence_and_else_by_their_relatives(strained
     assert {row.host: row.verdict for row in rows} == verdicts
 
 
+def test_domains_follow_suffix_rules_of_any_depth_with_wildcards_and_exceptions(spark, tmp_path):
+    listed = tmp_path / "suffixes.dat"
+    rules = "// note\n\ntest\nco.test remark\nsites.eu.co.test\n*.isle\n!www.isle\nbücher.test\n"
+    listed.write_text(rules, encoding="utf-8")
+    expected = {
+        "a.b.test": ("b.test", "test"),
+        "a.b.co.test": ("b.co.test", "co.test"),
+        "a.eu.co.test": ("eu.co.test", "co.test"),
+        "a.b.sites.eu.co.test:80": ("b.sites.eu.co.test", "sites.eu.co.test"),
+        "a.b.c.isle": ("b.c.isle", "c.isle"),
+        "a.www.isle": ("www.isle", "isle"),
+        "a.b.bücher.test": ("b.bücher.test", "bücher.test"),
+        "a.b.xn--bcher-kva.test": ("b.xn--bcher-kva.test", "xn--bcher-kva.test"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"),
+        "co.test": ("co.test", "co.test"),
+        "192.0.2.1": ("192.0.2.1", ""),
+    }
+    outcomes = outcomes_of(spark, dict.fromkeys(expected, (0, 1)))
+    hosts = host_reputation(outcomes, suffixes=read_suffix_rules(str(listed))).collect()
+    assert {row.host: (row.domain, row.suffix) for row in hosts} == expected
+
+
 def test_shrinking_beats_raw_rates_and_the_bound_holds(spark):
     rng, truth = random.Random(0), {}
     for domain in range(80):

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.corpus import or_empty
+from wearline.llm.public_suffixes import COMMON_SUFFIXES, last_labels, suffix_length
 from wearline.session import materialize
 
 
@@ -28,12 +29,6 @@ class UrlRule(NamedTuple):
     path: str
 
 
-# The commonest public suffixes of two labels. Any other suffix is a host's last label.
-TWO_LABEL_SUFFIXES = tuple(
-    """ac.jp ac.uk co.id co.il co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn
-    com.mx com.sg com.tr com.tw edu.au gov.au gov.uk ne.jp net.au or.jp org.au org.uk""".split()
-)
-
 _LEVELS = ("site", "domain", "suffix", "crawl")
 # Priors weigh at least as much as a uniform one, and never so much that evidence cannot move them.
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 1000.0
@@ -46,13 +41,14 @@ def judge_urls(
     rules: Sequence[UrlRule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
+    suffixes: Sequence[str] = COMMON_SUFFIXES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``bad_rate``, ``bad_rate_bound`` and ``verdict``.
 
     ``outcomes`` are labelled pages: ``url``, and ``is_bad``, which is ignored where null. The
     longest rule that fits decides, and the first listed among equals. Without one, a page is
-    blocked if its host's rate exceeds ``max_bad_rate`` with the given ``confidence``.
+    blocked if its host's rate exceeds ``max_bad_rate`` with the given ``confidence``. ``suffixes``
+    are the rules that tell registered domains apart; ``read_suffix_rules`` reads the full list.
 
     A URL that is null or lacks ``://`` has an empty host and path; it has no reputation and is
     allowed, as is everything if there are no outcomes. Repeated outcomes count each time.
@@ -71,7 +67,7 @@ def judge_urls(
 
 
 def host_reputation(
-    outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
+    outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = COMMON_SUFFIXES
 ) -> DataFrame:
     """Per ``host``, the posterior mean ``bad_rate`` and its lower bound ``bad_rate_bound``.
 
@@ -126,12 +122,11 @@ def _ancestry(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
     """A host's name at each level. A numeric address is a domain of its own."""
     site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?$", "")
     is_address = site.rlike(r"^(\[|[\d.]+$)")
-    last_one, last_two, last_three = (F.substring_index(site, ".", -n) for n in (1, 2, 3))
-    is_long = last_two.isin(list(suffixes))
+    length = suffix_length(site, suffixes)
     return {
         "site": site,
-        "domain": F.when(is_address, site).when(is_long, last_three).otherwise(last_two),
-        "suffix": F.when(is_address, "").when(is_long, last_two).otherwise(last_one),
+        "domain": F.when(is_address, site).otherwise(last_labels(site, length + 1)),
+        "suffix": F.when(is_address, "").otherwise(last_labels(site, length)),
         "crawl": F.lit("all"),
     }
 
