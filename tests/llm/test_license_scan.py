@@ -2,15 +2,37 @@
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, table
 from tests.support import physical_plan
 from wearline.llm import queries
+from wearline.llm.license_digests import KNOWN_DIGESTS
 from wearline.llm.license_scan import read_catalogue, scan_licenses
 from wearline.llm.license_texts import known_licenses
 
 FIRST_WORDING = dict(reversed(list(known_licenses())))
 MIT, BSD = FIRST_WORDING["MIT"], FIRST_WORDING["BSD-3-Clause"]
+RESERVED = "LicenseRef-All-Rights-Reserved"
+# Where Debian keeps the published licence texts, and the SPDX id of each file.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_IDS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 
 def test_every_known_wording_is_recognized_as_its_own_licence(spark):
@@ -31,6 +53,40 @@ def test_differences_of_form_do_not_matter(strained):
     assert [row.text_license for row in found] == ["MIT"] * len(variants) + ["BSD-3-Clause"]
 
 
+def test_a_holder_may_reserve_all_rights_and_name_itself(spark):
+    named = (
+        BSD.replace("the copyright holder nor", "Example\nWidgets, Inc. nor")
+        .replace("BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "BY EXAMPLE WIDGETS")
+        .replace("THE COPYRIGHT\nHOLDER OR CONTRIBUTORS", "THE AUTHOR")
+    )
+    heading = "Copyright Example Widgets\nAll rights reserved.\n"
+    texts = [heading + named, heading, heading + named.replace("may be used", "must be used")]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [row.licenses for row in found] == [["BSD-3-Clause"], [RESERVED], [RESERVED]]
+
+
+def test_a_licence_text_does_not_hide_the_notice_in_another_row_of_its_id(spark):
+    rows = [(1, f"All rights reserved.{MIT}"), (1, "Licensed under CC BY 4.0\nwords"), (1, None)]
+    (row,) = scan_licenses(table(spark, "doc_id long, text string", rows)).collect()
+    assert (row.licenses, row.text_license) == (["CC-BY-4.0", "MIT"], "MIT")
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="needs the published licence texts")
+def test_the_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for name, license_id in SYSTEM_IDS.items():
+        text = (SYSTEM_TEXTS / name).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        cases += [(wording, license_id) for wording in (text, terms.upper(), terms + end)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    texts, ids = zip(*cases, strict=True)
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [row.text_license for row in found] == list(ids)
+    recognized = [row for row in found if row.text_license]
+    assert all(row.licenses == [row.text_license] for row in recognized)
+    assert {(row.text_license, row.text_sha256) for row in recognized} == set(KNOWN_DIGESTS)
+
+
 def test_differences_of_substance_and_odd_texts_do_not_match(spark):
     texts = [
         MIT.replace("free of charge", "for a fee"),

@@ -1,10 +1,10 @@
 """Recognizing licences by the digest of their canonical form.
 
-A text is reduced to a form without case, punctuation, white space, list numbers, copyright lines
-and differences of spelling, and its digest is hash-joined to those of the known licences. A licence
-is often only a part of a document, so each paragraph and each line is looked up too, always as a
-whole: a sentence that merely mentions a licence does not match. Only built-in expressions are used,
-and texts are never shuffled.
+A text is reduced to a form without case, punctuation, white space, list numbers, copyright lines,
+holders' names and differences of spelling, and its digest is hash-joined to those of the known
+licences. A licence is often only a part of a document, so each paragraph and each line is looked up
+too, always as a whole: a sentence that merely mentions a licence does not match. Only built-in
+expressions are used, and texts are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.literals import small_table
 from wearline.llm.corpus import or_empty
+from wearline.llm.license_digests import KNOWN_DIGESTS
 from wearline.llm.license_texts import known_licenses
 from wearline.operators.joins import lookup
 from wearline.session import materialize
@@ -33,8 +34,18 @@ _SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
 }
-# Either may follow comment marks. A year or sign tells a copyright line from wrapped licence text.
-_COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|©|[\[<{]|\d{4})|©|(?<=\()c\)\h*+\d{4})[^\n]*+"
+# The words between which the short licences name their holder, again without spaces.
+_HOLDER_PLACES = (
+    ("neitherthenameof", "contributorsmaybeused"),
+    ("softwareisprovidedby", "asisand"),
+    ("innoeventshall", "beliable"),
+)
+_MAX_HOLDER_CHARS = 100
+# Either may follow comment marks. A year, a sign or being the first line tells a copyright line
+# from wrapped licence text.
+_COPYRIGHT_LINE = (
+    r"(?:copyright\h*+(?:\(c\)|©|[\[<{]|\d{4})|(?<=\A\n)copyright\h|©|(?<=\()c\)\h*+\d{4})[^\n]*+"
+)
 _LIST_NUMBER = r"(?:\d{1,2}[.)]|[a-z]\))(?=\h)"
 _IGNORED = rf"\n[^\p{{L}}\p{{N}}©\n]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
@@ -43,38 +54,39 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     """One row per ``doc_id``, with the sorted ``licenses`` found in it.
 
     ``text_license`` is the licence that the entire text is, if any, and ``text_sha256`` the digest
-    of its canonical form. ``catalogue`` has ``license_id`` and ``text``, any number of wordings per
-    licence, and replaces the built-in one; ``read_catalogue`` extends it instead.
+    of its canonical form. Such a text has no other licence: the notices in it are its own examples
+    and formalities. ``catalogue`` has ``license_id`` and ``text``, any number of wordings per
+    licence, and may have a ``digest`` to stand for a null text. It replaces the built-in one;
+    ``read_catalogue`` extends that instead.
 
     Null and empty texts have no licence. Rows that share an id, null included, are reported as one
     document, with the licences of them all.
     """
     if catalogue is None:
         catalogue = _built_in_catalogue(documents.sparkSession)
-    known = materialize(
-        catalogue.select("license_id", canonical_form(F.col("text")).alias("form"))
-        .where(F.col("form") != "")
-        .groupBy(F.sha2("form", 256).alias("digest"))
-        .agg(F.min("license_id").alias("license_id"))
-    )
+    known = materialize(_by_digest(catalogue))
 
     lines = F.col("lines")
     parts = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
     units = (
         documents.select("doc_id", _plain_lines(F.col("text")).alias("lines"))
-        .select("doc_id", F.posexplode_outer(F.array_distinct(parts)).alias("number", "unit"))
-        .select("doc_id", "number", F.sha2(_respelled(F.col("unit")), 256).alias("digest"))
+        .withColumn("text_hash", F.xxhash64(lines))
+        .select("*", F.posexplode_outer(F.array_distinct(parts)).alias("number", "unit"))
+        .select("doc_id", "text_hash", "number", F.sha2(_unified("unit"), 256).alias("digest"))
     )
-    is_entire = F.col("number") == 0
-    return (
+    is_entire, license_id = F.col("number") == 0, F.col("license_id")
+    match = F.struct("text_hash", is_entire.alias("is_entire"), license_id)
+    found = (
         lookup(units, known, ["digest"], "left")
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.min(F.when(is_entire, F.col("license_id"))).alias("text_license"),
+            F.collect_set(F.when(license_id.isNotNull(), match)).alias("matches"),
+            F.min(F.when(is_entire, license_id)).alias("text_license"),
             F.min(F.when(is_entire, F.col("digest"))).alias("text_sha256"),
         )
     )
+    licenses = _granted(F.col("matches")).alias("licenses")
+    return found.select("doc_id", licenses, "text_license", "text_sha256")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,16 +97,36 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """
     license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id")
     texts = spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
-    return _built_in_catalogue(spark).unionByName(texts)
+    return _built_in_catalogue(spark).unionByName(texts, allowMissingColumns=True)
 
 
 def canonical_form(text: Column) -> Column:
     """The form in which all wordings of one licence are equal."""
-    return _respelled(_plain_lines(text))
+    return _unified(_plain_lines(text))
 
 
 def _built_in_catalogue(spark: SparkSession) -> DataFrame:
-    return small_table(spark, known_licenses(), "license_id string, text string")
+    texts = small_table(spark, known_licenses(), "license_id string, text string")
+    digests = small_table(spark, KNOWN_DIGESTS, "license_id string, digest string")
+    return texts.unionByName(digests, allowMissingColumns=True)
+
+
+def _by_digest(catalogue: DataFrame) -> DataFrame:
+    digest = F.sha2(F.nullif(canonical_form(F.col("text")), F.lit("")), 256)
+    if "digest" in catalogue.columns:
+        digest = F.coalesce(digest, "digest")
+    known = catalogue.groupBy(digest.alias("digest")).agg(F.min("license_id").alias("license_id"))
+    return known.dropna()
+
+
+def _granted(matches: Column) -> Column:
+    """The sorted licences of the matches, but for those inside a text that is itself a licence."""
+    license_texts = F.filter(matches, lambda match: match["is_entire"])["text_hash"]
+    standing = F.filter(
+        matches,
+        lambda match: match["is_entire"] | ~F.array_contains(license_texts, match["text_hash"]),
+    )
+    return F.sort_array(F.array_distinct(standing["license_id"]))
 
 
 def _plain_lines(text: Column) -> Column:
@@ -104,8 +136,18 @@ def _plain_lines(text: Column) -> Column:
     return F.btrim(F.regexp_replace(worded, r"[^\p{L}\p{N}\n]++", ""), F.lit("\n"))
 
 
-def _respelled(plain_lines: Column) -> Column:
-    form = F.replace(plain_lines, F.lit("\n"))
+def _unified(plain_lines: Column | str) -> Column:
+    """The lines as one run of characters, in one spelling and without the holder's name."""
+    form = _without_holder(F.replace(plain_lines, F.lit("\n")))
     for variant, spelling in _SPELLINGS.items():
         form = F.replace(form, F.lit(variant), F.lit(spelling))
     return form
+
+
+def _without_holder(form: Column) -> Column:
+    nameless = form
+    for before, after in _HOLDER_PLACES:
+        place = f"{before}.{{1,{_MAX_HOLDER_CHARS}}}?{after}"
+        nameless = F.regexp_replace(nameless, place, before + after)
+    # All these licences disclaim liability, and this cheap test spares other texts the patterns.
+    return F.when(form.contains("beliable"), nameless).otherwise(form)

@@ -49,6 +49,17 @@ LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
 ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
 DAMAGE."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
@@ -71,6 +82,7 @@ _FULL_TEXTS = {
     "0BSD": f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}",
     "BSD-2-Clause": f"{_BSD_TWO_CLAUSES}\n{_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_TWO_CLAUSES}\n{_BSD_THIRD_CLAUSE}\n{_BSD_DISCLAIMER}",
+    "Zlib": _ZLIB,
 }
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
@@ -87,6 +99,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_RESERVATION = "All rights reserved."
 _NOTICE_OPENINGS = (
     "Licensed under",
     "Released under",
@@ -99,8 +112,10 @@ _NOTICE_OPENINGS = (
 def known_licenses() -> Iterator[tuple[str, str]]:
     """Pairs of a licence id and one wording by which a text can carry that licence."""
     for license_id, text in _FULL_TEXTS.items():
-        titles = "", f"{license_id} License", f"The {license_id} License ({license_id})"
-        yield from ((license_id, f"{title}\n{text}") for title in titles)
+        name = f"{license_id} License"
+        for title in ("", name, f"The {name}", f"The {name} ({license_id})"):
+            yield license_id, f"{title}\n{text}"
+            yield license_id, f"{title}\n{_RESERVATION}\n{text}"
     yield "Apache-2.0", _APACHE_HEADER
     yield "Apache-2.0", _APACHE_HEADER.partition(";")[0]
     yield "MPL-2.0", _MPL_HEADER
@@ -112,7 +127,7 @@ def known_licenses() -> Iterator[tuple[str, str]]:
         for opening in _NOTICE_OPENINGS:
             for name in (license_id, f"the {license_id} License", *names):
                 yield license_id, f"{opening} {name}."
-    yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
+    yield "LicenseRef-All-Rights-Reserved", _RESERVATION
 
 
 def _names() -> dict[str, list[str]]:
