@@ -67,6 +67,21 @@ def test_an_article_of_line_breaks_beats_comments_in_paragraphs():
     assert main_text(page) == f"{A}\n\n{B}"
 
 
+@pytest.mark.parametrize("main", ["<main>", "<div role=main>"])
+def test_a_short_main_part_beats_longer_prose_outside_it_but_an_empty_one_does_not(main):
+    outside = f"<section><div>{f'<p>{A}</p>' * 20}</div></section>"
+    assert main_text(f"{outside}{main}<h1>Title</h1><p>Soon.") == "Title\n\nSoon."
+    assert main_text(outside + main) == "\n\n".join([A] * 20)
+
+
+def test_headings_with_anchors_and_highlighted_code_stay_whole():
+    title = "<header><h1>Title</h1></header>"
+    heading = '<h2 id="side-effects"><a class="header" href="#side-effects">Side effects</a></h2>'
+    code = '<pre><code>run() <span class="comment"># once</span></code></pre>'
+    page = f"<main>{title}<div>{heading}</div><p>{A}</p>{code}</main>"
+    assert main_text(page) == f"Title\n\nSide effects\n\n{A}\n\nrun() # once"
+
+
 def test_names_do_not_outweigh_the_text():
     article = f'<div class="has-comments tag-cookies"><p>{A}<p>{B}</div>'
     page = f'<section>{article}</section><div><p>Site</div><div><div class="text">Hi</div></div>'

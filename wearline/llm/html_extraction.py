@@ -43,6 +43,8 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _PARAGRAPH_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption li ol p pre summary ul".split()
 )
+# Inside these, names only style the text, as a class "comment" does in highlighted code.
+_VERBATIM_TAGS = HEADINGS | {"code", "pre"}
 _PAGE_TAGS = ("", "html", "body")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # In names such as has-comments and tag-cookies, the rest does not say what the element is.
@@ -103,6 +105,8 @@ class _Node:
     is_clutter: bool = False
     is_content: bool = False
     in_link: bool = False
+    in_main: bool = False
+    is_verbatim: bool = False
     article: int = 0
     has_sentence: bool = False
     points: float = 0.0
@@ -127,13 +131,12 @@ class _Node:
 
 
 def _classify(elements: list[Element]) -> list[_Node]:
-    """Mark clutter, content and links; descendants inherit clutter and links."""
+    """Mark clutter, content and links; descendants inherit clutter, links and the main part."""
     wrappers = _page_wrappers(elements)
     nodes = [_Node("", 0)]
     for number, element in enumerate(elements[1:], start=1):
         parent, attributes = nodes[element.parent], element.attributes
-        names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = set() if parent.is_verbatim else _name_words(element)
         is_marked = element.tag in _CONTENT_TAGS or attributes.get("role") in _CONTENT_TAGS
         is_clutter = number not in wrappers and _looks_like_clutter(element, words, parent)
         nodes.append(
@@ -142,13 +145,29 @@ def _classify(elements: list[Element]) -> list[_Node]:
                 element.parent,
                 is_clutter=parent.is_clutter or is_clutter,
                 is_content=is_marked or not words.isdisjoint(_CONTENT_WORDS),
-                in_link=parent.in_link or (element.tag == "a" and "href" in attributes),
+                in_link=parent.in_link or _is_link(element, parent),
+                in_main=parent.in_main or "main" in (element.tag, attributes.get("role")),
+                is_verbatim=parent.is_verbatim or element.tag in _VERBATIM_TAGS,
                 article=number if element.tag == "article" else parent.article,
             )
         )
     return nodes
 
 
+def _name_words(element: Element) -> set[str]:
+    """The words in an element's classes and id. A heading's id merely repeats its text."""
+    own_id = "" if element.tag in HEADINGS else element.attributes.get("id", "")
+    names = _QUALIFIER.sub("", f"{element.attributes.get('class', '')} {own_id}")
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
+def _is_link(element: Element, parent: _Node) -> bool:
+    """True for links, other than that by which a heading points to itself."""
+    if element.tag != "a" or "href" not in element.attributes:
+        return False
+    return not (parent.tag in HEADINGS and element.attributes["href"].startswith("#"))
+
+
 def _page_wrappers(elements: list[Element]) -> set[int]:
     """The elements around most of the page, which may be forms or be named ``sidebar-layout``."""
     has_title = [element.tag in ("main", "h1") for element in elements]
@@ -168,7 +187,8 @@ def _page_wrappers(elements: list[Element]) -> set[int]:
 def _looks_like_clutter(element: Element, words: set[str], parent: _Node) -> bool:
     attributes = element.attributes
     is_header = element.tag == "header" or "header" in words
-    heads_article = parent.article > 0 or not words.isdisjoint({"article", "entry", "post"})
+    in_content = parent.article > 0 or parent.in_main
+    heads_article = in_content or not words.isdisjoint({"article", "entry", "post"})
     return (
         element.tag in _CLUTTER_TAGS
         or element.tag == "form"
@@ -206,8 +226,13 @@ def _score_block(block: Block, nodes: list[_Node]) -> str:
 
 
 def _best_container(nodes: list[_Node]) -> int:
-    """The top scorer, widened to its article element and to wrappers that hold nothing else."""
-    containers = (number for number, node in enumerate(nodes) if node.tag not in _PARAGRAPH_TAGS)
+    """The top scorer, widened to its article element and to wrappers that hold nothing else.
+
+    If the page marks a main part that has text, only articles compete with what lies in it.
+    """
+    containers = [number for number, node in enumerate(nodes) if node.tag not in _PARAGRAPH_TAGS]
+    if any(nodes[number].in_main and nodes[number].chars for number in containers):
+        containers = [at for at in containers if nodes[at].in_main or nodes[at].article]
     best = max(containers, key=lambda number: nodes[number].score)
     if nodes[best].article:
         return nodes[best].article
@@ -228,6 +253,8 @@ def _kept_nodes(nodes: list[_Node], best: int) -> list[bool]:
         node = nodes[number]
         if nodes[best].tag in _CONTENT_TAGS and node.tag not in (nodes[best].tag, "h1"):
             return False
+        if nodes[best].in_main and not node.in_main and node.tag != "h1":
+            return False
         if node.link_density > _MAX_SIBLING_LINK_DENSITY:
             return False
         if node.tag in HEADINGS:
