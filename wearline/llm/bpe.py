@@ -24,16 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from wearline.llm.corpus import limit_python_batches, spare_name, utf8
+from wearline.llm.corpus import document_key, limit_python_batches, or_empty, spare_name, utf8
 from wearline.llm.pretokens import character_kinds, split_texts
 from wearline.llm.vocabulary import encode_word
-from wearline.session import ship_with_tasks
+from wearline.operators.joins import lookup
+from wearline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # UTF-8 never uses this byte.
 _WORD_SEPARATOR = b"\xff"
 _BLOCKS_PER_BUCKET = 2
+# What a row takes up in a block besides its text.
+_ROW_BYTES = 32
 
 
 def encode_documents(
@@ -42,14 +45,51 @@ def encode_documents(
     """``doc_id`` and ``token_ids`` for every row, without special tokens.
 
     Null and empty texts have no tokens; null ids and repeated rows are kept. ``block_bytes`` bounds
-    a task's memory and does not affect the result. Only a longer document, or rows that are equal
-    in both id and text, cannot be spread over several blocks.
+    a task's memory, but for a single longer document, and does not affect the result.
+
+    No hash parts rows that are equal in both id and text. Where they would overflow a block, their
+    text is encoded once in a pass of its own, and the rows look up its ids.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), "text", document_key().alias("key"))
+    size = F.octet_length(or_empty("text")) + _ROW_BYTES
+    sizes = rows.groupBy("key", size.alias("size")).count()
+    in_all = F.col("size") * F.col("count")
+    overflows = (F.col("count") > 1) & (in_all > block_bytes)
+    totals = F.sum(F.when(~overflows, in_all)), F.sum(F.when(overflows, F.col("size")))
+    plain, apart = (math.ceil((total or 0) / block_bytes) for total in sizes.agg(*totals).first())
+    if not apart:
+        return _encode_in_blocks(rows, ranks, plain)
+
+    crowded = materialize(sizes.where(overflows).select("key"))
+    copies = lookup(rows, crowded, ["key"], "semi").select("key.text_hash", "text", "doc_id")
+    texts = copies.drop("doc_id").dropDuplicates(["text_hash"]).toDF("doc_id", "text")
+    encoded = materialize(_encode_in_blocks(texts, ranks, apart).toDF("text_hash", "token_ids"))
+    repeated = lookup(copies, encoded, ["text_hash"]).select("doc_id", "token_ids")
+    return _encode_in_blocks(lookup(rows, crowded, ["key"], "anti"), ranks, plain).union(repeated)
+
+
+def with_decoded_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add ``decoded``: the bytes that ``token_ids`` stand for, or null if those are null.
+
+    The ids are joined to the broadcast token-byte table where they lie. An unknown id is an error.
     """
+    by_id = dict(zip(ranks.values(), ranks, strict=True))
+    in_id_order = pa.table({"tokens": [list(map(by_id.get, range(max(by_id) + 1)))]})
+    # Spark concatenates only strings. Neither cast changes a byte, whole character or not.
+    table = encoded.sparkSession.createDataFrame(in_id_order).selectExpr("tokens::array<string>")
+    tokens = spare_name(encoded, "tokens")
+
+    def bytes_of(token_id: Column) -> Column:
+        return F.coalesce(F.get(tokens, token_id), F.raise_error("An id is not in the vocabulary"))
+
+    decoded = F.array_join(F.transform("token_ids", bytes_of), "").cast("binary")
+    return encoded.withColumn(tokens, table.scalar()).withColumn("decoded", decoded).drop(tokens)
+
+
+def _encode_in_blocks(documents: DataFrame, ranks: dict[bytes, int], min_blocks: int) -> DataFrame:
     spark = documents.sparkSession
     limit_python_batches(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(math.ceil(total_bytes / block_bytes), partitions)
+    n_blocks = max(min_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
     shared_ranks = spark.sparkContext.broadcast(ranks)
     shared_kinds = spark.sparkContext.broadcast(character_kinds())
@@ -82,24 +122,6 @@ def encode_documents(
     )
 
 
-def with_decoded_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``: the bytes that ``token_ids`` stand for, or null if those are null.
-
-    The ids are joined to the broadcast token-byte table where they lie. An unknown id is an error.
-    """
-    by_id = dict(zip(ranks.values(), ranks, strict=True))
-    in_id_order = pa.table({"tokens": [list(map(by_id.get, range(max(by_id) + 1)))]})
-    # Spark concatenates only strings. Neither cast changes a byte, whole character or not.
-    table = encoded.sparkSession.createDataFrame(in_id_order).selectExpr("tokens::array<string>")
-    tokens = spare_name(encoded, "tokens")
-
-    def bytes_of(token_id: Column) -> Column:
-        return F.coalesce(F.get(tokens, token_id), F.raise_error("An id is not in the vocabulary"))
-
-    decoded = F.array_join(F.transform("token_ids", bytes_of), "").cast("binary")
-    return encoded.withColumn(tokens, table.scalar()).withColumn("decoded", decoded).drop(tokens)
-
-
 class _Block:
     """A block's distinct words, the bucket of each, and which of them stands at every position."""
 

@@ -82,7 +82,7 @@ def with_contamination(
     rows = documents.withColumn(known, _nothing_found())
     if earlier:
         found = _gathered(earlier).select("key", F.struct("hit_spans", "item_ids")).toDF(key, known)
-        rows = documents.withColumn(key, document_key()).join(found, key, "left")
+        rows = documents.withColumn(key, document_key()).join(materialize(found), key, "left")
 
     def verdict(matches: Column) -> Column:
         n_hit = matches["n_hit"]

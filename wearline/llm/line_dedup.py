@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.corpus import document_key, let, or_empty, refine, spare_name, with_fields
+from wearline.session import materialize
 
 
 def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
@@ -25,7 +26,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
     key, firsts = spare_name(documents, "key"), spare_name(documents, "firsts")
-    first_windows = _first_windows(documents, window_lines).toDF(key, firsts)
+    # Stored, so that adaptive execution can split the join on the key of a much repeated row.
+    first_windows = materialize(_first_windows(documents, window_lines).toDF(key, firsts))
     # Hashing the small side spares the texts a sort.
     joined = documents.withColumn(key, document_key()).join(
         first_windows.hint("shuffle_hash"), key, "left"
