@@ -54,6 +54,15 @@ def test_shards_of_a_bounded_sample_combine_into_a_good_model(strained):
     assert [row.predicted for row in unseen] == [0, 1] * 10
 
 
+def test_long_texts_are_dealt_into_shards_by_their_size(spark):
+    corpus, labels = documents(spark, TEXTS), table(spark, LABELS, [(n, n % 2) for n in range(120)])
+    third = sum(map(len, TEXTS)) // 3 + 1
+    by_size = train_classifier(corpus, labels, TrainingSettings(shard_bytes=third))
+    by_count = train_classifier(corpus, labels, TrainingSettings(shard_examples=40))
+    assert np.allclose(by_size, by_count)
+    assert not np.allclose(by_size, train_classifier(corpus, labels))
+
+
 def test_the_l1_term_makes_the_model_sparse(spark):
     corpus, labels = documents(spark, TEXTS), table(spark, LABELS, [(n, n % 2) for n in range(120)])
     dense, sparse = (train_classifier(corpus, labels, TrainingSettings(l1=l1)) for l1 in (0, 0.1))

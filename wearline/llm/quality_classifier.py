@@ -40,12 +40,14 @@ class TrainingSettings:
     """How the classifier is fitted.
 
     ``max_examples`` bounds the labelled documents used; beyond it, a reproducible random sample is
-    drawn. A task learns from about ``shard_examples`` of them. The model has ``2**hash_bits``
-    weights and an intercept. ``alpha`` and ``beta`` set each weight's learning rate.
+    drawn. A task learns from about ``shard_examples`` of them, or from fewer if their texts exceed
+    ``shard_bytes``. The model has ``2**hash_bits`` weights and an intercept. ``alpha`` and ``beta``
+    set each weight's learning rate.
     """
 
     max_examples: int = 20_000
     shard_examples: int = 2_000
+    shard_bytes: int = 32 * 2**20
     hash_bits: int = 18
     epochs: int = 4
     alpha: float = 2.0
@@ -76,21 +78,22 @@ def train_classifier(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(settings.max_examples)
     )
-    n_shards = max(1, math.ceil(sample.count() / settings.shard_examples))
-    examples = (
+    examples = materialize(
         documents.select("doc_id", utf8("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards))
     )
+    count, size = examples.agg(F.count("*"), F.sum(F.length("text"))).first()
+    shards = math.ceil(max(1, count / settings.shard_examples, (size or 0) / settings.shard_bytes))
 
     def learn(shard: pa.Table) -> pa.Table:
         return _learn_shard(shard, settings)
 
     z = F.col("z")
     learned = (
-        examples.groupBy("shard")
+        examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
+        .groupBy("shard")
         .applyInArrow(learn, "feature long, z float, curvature float")
         .groupBy("feature")
         .agg(F.sum("z").alias("z"), F.sum("curvature").alias("curvature"))
