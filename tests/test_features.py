@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,43 @@ def test_a_refresh_reads_little_of_a_long_history_and_looks_across_gaps(spark, t
     assert 4 <= near.count() <= 20 and 4 <= rows_scanned(near) <= 2_000
     after_gap = frame(spark, "fleet_readings", [reading(-1, 1, 50_000, sensor_1=6.0)])
     assert [row.sensor_1_mean_5 for row in store.merge(after_gap).collect()] == [2.0]
+
+
+def fleet_cycles(spark, cycles, engines=range(40)):
+    """Readings of engines of very different ages, whose cycles count from each one's own start."""
+    rows = [
+        reading(1000 * unit + cycle, unit, 100 * unit + cycle, sensor_1=float(cycle * cycle + unit))
+        for unit in engines
+        for cycle in cycles
+    ]
+    return frame(spark, "fleet_readings", rows)
+
+
+def test_a_batch_from_the_whole_fleet_reads_four_rows_per_engine(spark, tmp_path):
+    store = FeatureStore(Folder(spark, tmp_path))
+    store.merge(fleet_cycles(spark, range(50)))
+    assert rows_scanned(store.surroundings(fleet_cycles(spark, [50]))) == 4 * 40
+
+
+def test_a_late_reading_reads_little_of_a_long_history(spark, tmp_path):
+    store = FeatureStore(Folder(spark, tmp_path))
+    store.merge(fleet_cycles(spark, range(10_000), [0]))
+    near = store.surroundings(fleet_cycles(spark, [9_990], [0]))
+    assert 14 <= near.count() <= 30 and rows_scanned(near) <= 2_000
+
+
+def test_a_merge_that_stopped_before_its_tails_does_not_mislead_later_ones(spark, tmp_path):
+    store, stopped = (FeatureStore(Folder(spark, tmp_path)) for _ in range(2))
+    store.merge(fleet_cycles(spark, range(6), [1, 2]))
+    stopped._tails.upsert = Mock(side_effect=OSError("disk full"))
+    with pytest.raises(OSError, match="disk full"):
+        stopped.merge(fleet_cycles(spark, [6, 8], [1, 2]))
+    store.merge(fleet_cycles(spark, [9], [1]))
+    store.merge(fleet_cycles(spark, [7], [1]).union(fleet_cycles(spark, [9], [2, 3])))
+    store.merge(fleet_cycles(spark, [10], [1, 2, 3]))
+
+    stored = store.read()
+    rolling = features.rolling_names(["sensor_1"])
+    rebuilt = features.with_health_features(stored.select(stored.columns[:4]), ["sensor_1"])
+    assert stored.count() == 23
+    assert_same_rows(*(rows.select("reading_id", *rolling).collect() for rows in (stored, rebuilt)))

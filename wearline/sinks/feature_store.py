@@ -22,12 +22,15 @@ _NEAR_CYCLES = 4 * LOOKBACK
 
 
 class FeatureStore:
-    """One row per reading with its sensors and features, always equal to a full rebuild."""
+    """One row per reading with its sensors and features, always equal to a full rebuild.
+
+    Each engine's last four readings are also kept apart, as its tail. Readings that arrive in order
+    need only that, so even a batch from the whole fleet leaves the table itself unread.
+    """
 
     def __init__(self, folder: Folder) -> None:
-        keys = (f"{name} bigint" for name in _KEYS)
-        values = (f"{name} double" for name in (*SENSORS, *_FEATURES))
-        self._table = KeyedTable(folder, ", ".join([*keys, *values]), [UNIT, *READING_ORDER])
+        self._table = KeyedTable(folder, _schema(*SENSORS, *_FEATURES), [UNIT, *READING_ORDER])
+        self._tails = KeyedTable(folder / "_tails", _schema(*SENSORS), [UNIT])
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -40,9 +43,8 @@ class FeatureStore:
         that is repeated, or stopped and started again, adds nothing twice.
         """
         batch = readings.select(*_KEYS, *SENSORS)
-        version = self._table.next_version()
-        if version == 0:
-            self._table.upsert(_changes(batch.withColumn("is_new", F.lit(True))), version)
+        if self._table.next_version() == 0:
+            self._publish(_changes(batch.withColumn("is_new", F.lit(True))), batch)
             changes = self.read().withColumn("change_type", F.lit("insert"))
         else:
             stored = materialize(self.surroundings(batch))
@@ -50,22 +52,41 @@ class FeatureStore:
             both = stored.withColumn("is_new", F.lit(False)).unionByName(fresh)
             changes = materialize(_changes(both))
             if not changes.isEmpty():
-                self._table.upsert(changes, version)
+                self._publish(changes, both)
         return changes.select(*_KEYS, "change_type", *_FEATURES)
 
     def surroundings(self, batch: DataFrame) -> DataFrame:
-        """Each engine's stored readings from at least four before its earliest in the batch.
+        """Each engine's stored readings from at least four before its earliest in the batch."""
+        engines = materialize(batch.groupBy(UNIT).agg(F.min(CYCLE).alias("earliest")))
+        if not self._tails_are_current():
+            return self._history(engines)
+        tails = self._tails.read(lambda rows: lookup(rows, engines, [UNIT], "semi"))
+        overtaken = tails.join(engines, UNIT).where(F.col(CYCLE) >= F.col("earliest"))
+        late = materialize(overtaken.select(UNIT, "earliest").distinct())
+        if late.isEmpty():
+            return tails
+        return self._history(late).unionByName(tails.join(late, UNIT, "anti"))
+
+    def _publish(self, changes: DataFrame, recent: DataFrame) -> None:
+        """Store the changes, and then their engines' tails, which lie among the ``recent`` rows.
 
-        Only an engine with too few readings just before the batch has its older past searched.
+        If an earlier merge was stopped between the two, all tails are taken from the table again.
         """
-        earliest = F.min(CYCLE)
-        near = materialize(
-            batch.groupBy(UNIT).agg(
-                earliest.alias("earliest"),
-                (earliest - _NEAR_CYCLES).alias("since"),
-                F.lit(LAST_CYCLE).alias("until"),
-            )
-        )
+        version, were_current = self._table.next_version(), self._tails_are_current()
+        self._table.upsert(changes, version)
+        source = recent if were_current else self.read()
+        self._tails.upsert(newest_rows(source, LOOKBACK, READING_ORDER), version)
+
+    def _tails_are_current(self) -> bool:
+        return self._tails.next_version() == self._table.next_version()
+
+    def _history(self, engines: DataFrame) -> DataFrame:
+        """The surroundings of each engine's ``earliest`` cycle, read from the table.
+
+        Only an engine with too few readings just before that has its older past searched.
+        """
+        since = F.col("earliest") - _NEAR_CYCLES
+        near = engines.withColumns({"since": since, "until": F.lit(LAST_CYCLE)})
         nearby = self._table.read(partial(cycles_between, ranges=near))
         lead_in = lookup(nearby, near, [UNIT]).where(F.col(CYCLE) < F.col("earliest"))
         served = lead_in.groupBy(UNIT).count().where(F.col("count") >= LOOKBACK)
@@ -77,6 +98,10 @@ class FeatureStore:
         return nearby.union(distant).select(*_KEYS, *SENSORS)
 
 
+def _schema(*values: str) -> str:
+    return ", ".join([*(f"{key} bigint" for key in _KEYS), *(f"{name} double" for name in values)])
+
+
 def _changes(readings: DataFrame) -> DataFrame:
     """The readings that are new or have a new one in their window, with their features."""
     segments = Segments.of(readings, READING_ORDER)
