@@ -105,6 +105,17 @@ def test_licences_are_found_as_paragraphs_and_lines_of_a_very_long_text(spark):
     assert (row.licenses, row.text_license) == (["CC-BY-SA-4.0", "MIT"], None)
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_a_source_header(spark):
+    def in_header(text):
+        parted = re.sub(r"([.:])\n", r"\1\n\n", text)
+        return textwrap.indent(f"Widgets\n\n{parted}\n\n", "// ", bool) + "int main() {}"
+
+    amended = MIT.replace("the Software.\n", "the Software.\nIt shall be used for good.\n")
+    found = by_id(scan_licenses(documents(spark, map(in_header, [MIT, BSD, amended]))))
+    assert [row.licenses for row in found] == [["MIT"], ["BSD-3-Clause"], []]
+    assert not any(row.text_license for row in found)
+
+
 def test_a_catalogue_of_ones_own_replaces_the_built_in_one(spark):
     wordings = [("House", "Ask the centre first."), ("Blank", "..."), ("Null", None)]
     catalogue = table(spark, "license_id string, text string", wordings)

@@ -2,16 +2,16 @@
 
 A text is reduced to a form without case, punctuation, white space, list numbers, copyright lines,
 holders' names and differences of spelling, and its digest is hash-joined to those of the known
-licences. A licence is often only a part of a document, so each paragraph and each line is looked up
-too, always as a whole: a sentence that merely mentions a licence does not match. Only built-in
-expressions are used, and texts are never shuffled.
+licences. A licence is often only a part of a document, so its lines, its paragraphs and the runs of
+paragraphs that end in a disclaimer are looked up too, always as a whole: a sentence that merely
+mentions a licence does not match. Only built-in expressions are used, and texts are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.literals import small_table
-from wearline.llm.corpus import or_empty
+from wearline.llm.corpus import let, or_empty
 from wearline.llm.license_digests import KNOWN_DIGESTS
 from wearline.llm.license_texts import known_licenses
 from wearline.operators.joins import lookup
@@ -41,6 +41,8 @@ _HOLDER_PLACES = (
     ("innoeventshall", "beliable"),
 )
 _MAX_HOLDER_CHARS = 100
+# As many paragraphs as the longest of the short licences has.
+_MAX_RUN_PARAGRAPHS = 5
 # Either may follow comment marks. A year, a sign or being the first line tells a copyright line
 # from wrapped licence text.
 _COPYRIGHT_LINE = (
@@ -67,26 +69,31 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     known = materialize(_by_digest(catalogue))
 
     lines = F.col("lines")
-    parts = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
+    paragraphs = let(F.array_remove(F.split(lines, "\n\n"), ""), _with_disclaimed_runs)
+    parts = F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))
     units = (
         documents.select("doc_id", _plain_lines(F.col("text")).alias("lines"))
         .withColumn("text_hash", F.xxhash64(lines))
         .select("*", F.posexplode_outer(F.array_distinct(parts)).alias("number", "unit"))
         .select("doc_id", "text_hash", "number", F.sha2(_unified("unit"), 256).alias("digest"))
     )
-    is_entire, license_id = F.col("number") == 0, F.col("license_id")
-    match = F.struct("text_hash", is_entire.alias("is_entire"), license_id)
-    found = (
+    is_entire = F.col("number") == 0
+    own = F.when(F.isnull("text_license"), F.col("found")).otherwise(F.array("text_license"))
+    return (
         lookup(units, known, ["digest"], "left")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(
-            F.collect_set(F.when(license_id.isNotNull(), match)).alias("matches"),
-            F.min(F.when(is_entire, license_id)).alias("text_license"),
+            F.collect_set("license_id").alias("found"),
+            F.min(F.when(is_entire, F.col("license_id"))).alias("text_license"),
             F.min(F.when(is_entire, F.col("digest"))).alias("text_sha256"),
         )
+        .withColumn("license_id", F.explode_outer(own))
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_set("license_id")).alias("licenses"),
+            *(F.min(name).alias(name) for name in ("text_license", "text_sha256")),
+        )
     )
-    licenses = _granted(F.col("matches")).alias("licenses")
-    return found.select("doc_id", licenses, "text_license", "text_sha256")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,14 +126,16 @@ def _by_digest(catalogue: DataFrame) -> DataFrame:
     return known.dropna()
 
 
-def _granted(matches: Column) -> Column:
-    """The sorted licences of the matches, but for those inside a text that is itself a licence."""
-    license_texts = F.filter(matches, lambda match: match["is_entire"])["text_hash"]
-    standing = F.filter(
-        matches,
-        lambda match: match["is_entire"] | ~F.array_contains(license_texts, match["text_hash"]),
-    )
-    return F.sort_array(F.array_distinct(standing["license_id"]))
+def _with_disclaimed_runs(paragraphs: Column) -> Column:
+    """The paragraphs, and the short runs of them whose last one speaks of being liable."""
+
+    def runs_ending_at(last: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(last, F.lit(_MAX_RUN_PARAGRAPHS)))
+        return F.transform(lengths, lambda n: F.concat_ws("", F.slice(paragraphs, last - n + 1, n)))
+
+    disclaimers = F.transform(paragraphs, lambda text, at: F.when(text.contains("liable"), at + 1))
+    runs = F.flatten(F.transform(F.array_compact(disclaimers), runs_ending_at))
+    return F.concat(paragraphs, runs)
 
 
 def _plain_lines(text: Column) -> Column:
