@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import pandas as pd
 import pytest
@@ -73,3 +74,14 @@ def test_a_value_is_the_same_secret_under_any_name_and_certain_kinds_always_stay
     found = by_id(find_secrets(table(spark, SCHEMA, rows)))
     assert {(row.verdict, row.n_owners) for row in found} == {("example", 5)}
     assert [row.reported for row in found] == [True] * 4 + [False]
+
+
+def test_names_in_source_code_are_not_live_but_random_values_are(spark):
+    names = ["self.next_token", "_TokenType", "settings.API_KEY", "getAccessToken", "password1"]
+    rng, alphabet = random.Random(0), string.ascii_letters + string.digits
+    values = ["".join(rng.choices(alphabet, k=16)) for _ in range(500)]
+    values += ["".join(rng.choices(string.ascii_lowercase, k=20)), "maple-anchor-violet-drum"]
+    rows = [(n, f"token = {value}", "owner") for n, value in enumerate(names + values)]
+    found = by_id(find_secrets(table(spark, SCHEMA, rows)))
+    assert [row.verdict for row in found] == ["placeholder"] * len(names) + ["live"] * len(values)
+    assert all(row.reported for row in found)

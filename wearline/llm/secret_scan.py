@@ -60,6 +60,11 @@ DETECTORS = (
 )
 
 _PLACEHOLDER = re.compile(r"changeme|dummy|example|placeholder|redacted|sample|xxxx|your", re.I)
+# In source code, what is assigned to a token is mostly a name: words in capitals that stand apart,
+# and others with an early vowel.
+_CAPITALS = r"(?<![a-z])[A-Z]{2,14}(?![A-Za-z])"
+_WORD = r"(?=[AEIOU]|[A-Z]?[a-z]{0,3}[aeiouy])(?:[a-z]{2,14}|[A-Z][a-z]{2,13})(?![a-z])"
+_IDENTIFIER = re.compile(rf"(?:[._]*+(?:{_WORD}|{_CAPITALS}))++\d?_*")
 _MIN_BITS_PER_CHARACTER = 2.5
 _CANDIDATE = "kind string, start long, end long, certain boolean, random boolean, digest string"
 
@@ -79,7 +84,7 @@ def find_secrets(
     ``verdict`` is the first that applies of:
 
     - ``example``: at least ``example_owners`` owners and ``example_repositories`` repositories
-    - ``placeholder``: not random enough for a real credential
+    - ``placeholder``: a name in source code, or not random enough for a real credential
     - ``shared``: more than one owner
     - ``live``: random-looking, and specific to one owner
 
@@ -149,6 +154,7 @@ def _candidates(text: str, detector: Detector, pattern: re.Pattern) -> Iterator[
 
 
 def _looks_random(value: str) -> bool:
+    if _PLACEHOLDER.search(value) or _IDENTIFIER.fullmatch(value):
+        return False
     shares = [count / len(value) for count in Counter(value).values()]
-    entropy = -sum(share * math.log2(share) for share in shares)
-    return entropy >= _MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
+    return -sum(share * math.log2(share) for share in shares) >= _MIN_BITS_PER_CHARACTER
