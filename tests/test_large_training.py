@@ -100,6 +100,32 @@ def test_each_life_tree_draws_from_all_rows_and_no_cache_is_left(large, training
     assert set(large.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_a_risk_tree_equals_that_of_spark_ml(large, training):
+    tree = growth.Tree(growth.Rules(4, 30, 5, (0.5, 4.0)))
+    with BinnedRows.of(training.rows, SPACE.names, "maintenance_due", 0, "weight") as rows:
+        growth.grow(rows, [tree])
+    grown = as_model(large, RandomForestClassificationModel, {tree: 1.0}, rows.edges)
+    alone = {"numTrees": 1, "bootstrap": False, "maxDepth": 4, "minInstancesPerNode": 30}
+    expected = RandomForestClassifier(labelCol="maintenance_due", weightCol="weight", **alone)
+    assert_alike(training, Ensemble((grown,)), expected)
+
+
+@pytest.mark.usefixtures("no_wide_copies")
+def test_both_classes_weigh_the_same_in_a_risk_forest(training):
+    (forest,) = estimators.fit_risk_forest(with_trees(training, 10), training.rows).members
+    roots = [list(tree._java_obj.rootNode().impurityStats().stats()) for tree in forest.trees]
+    assert np.mean(roots, axis=0) == pytest.approx([ROWS / 2] * 2, rel=0.05)
+
+
+@pytest.mark.usefixtures("no_wide_copies")
+@pytest.mark.parametrize("due", [0, 1])
+def test_a_risk_forest_can_be_grown_from_one_class(training, due):
+    rows = training.rows.where(f"maintenance_due = {due}")
+    forest = estimators.fit_risk_forest(with_trees(training, 2), rows)
+    scored = estimators.with_risk(SPACE.assemble(rows), forest)
+    assert [row.risk for row in scored.select("risk").distinct().collect()] == [due]
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
@@ -108,6 +134,9 @@ def error_of(result, actual, predicted="predicted_rul"):
 # What shows that a job's models have learned something.
 SOUND = {
     models.fit_conformal_regressor: lambda rows: rows.radius.between(0, 45).all(),
+    models.fit_risk_forest: lambda rows: (
+        roc_area(rows.maintenance_due, rows.maintenance_probability) > 0.93
+    ),
 }
 
 
