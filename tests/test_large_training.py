@@ -126,6 +126,17 @@ def test_a_risk_forest_can_be_grown_from_one_class(training, due):
     assert [row.risk for row in scored.select("risk").distinct().collect()] == [due]
 
 
+def test_boosted_trees_equal_those_of_spark_ml(training, monkeypatch):
+    monkeypatch.setattr(binned, "_TREES_PER_CACHE", 3)
+    monkeypatch.setattr(binned, "_CACHES_PER_CHECKPOINT", 2)
+    with monkeypatch.context() as patch:
+        forbid_wide_copies(patch)
+        grown = estimators.fit_life_boosting(with_trees(training, 11), training.rows)
+    assert weight_at_roots(grown) == [ROWS] * 11
+    expected = GBTRegressor(labelCol="rul", maxIter=11, maxDepth=4, **estimators.LIFE_BOOSTING)
+    assert_alike(training, grown, expected)
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
@@ -137,6 +148,7 @@ SOUND = {
     models.fit_risk_forest: lambda rows: (
         roc_area(rows.maintenance_due, rows.maintenance_probability) > 0.93
     ),
+    models.fit_rul_boosting: lambda rows: error_of(rows, "rul") < 0.6,
 }
 
 
