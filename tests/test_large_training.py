@@ -149,6 +149,7 @@ SOUND = {
         roc_area(rows.maintenance_due, rows.maintenance_probability) > 0.93
     ),
     models.fit_rul_boosting: lambda rows: error_of(rows, "rul") < 0.6,
+    models.fit_rul_forest: lambda rows: error_of(rows, "rul") < 0.6,
 }
 
 
