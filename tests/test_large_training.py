@@ -151,6 +151,7 @@ SOUND = {
     models.fit_rul_boosting: lambda rows: error_of(rows, "rul") < 0.6,
     models.fit_rul_forest: lambda rows: error_of(rows, "rul") < 0.6,
     models.learned_feature_importance: lambda rows: rows.importance[rows.drift_watched].sum() > 0.5,
+    operations.deploy_selected_model: lambda rows: error_of(rows, "life") < 0.7,
 }
 
 
