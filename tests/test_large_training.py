@@ -152,6 +152,11 @@ SOUND = {
     models.fit_rul_forest: lambda rows: error_of(rows, "rul") < 0.6,
     models.learned_feature_importance: lambda rows: rows.importance[rows.drift_watched].sum() > 0.5,
     operations.deploy_selected_model: lambda rows: error_of(rows, "life") < 0.7,
+    models.model_bundle_round_trip: lambda rows: (
+        rows.predicted_rul.equals(rows.loaded_rul)
+        and rows.risk.equals(rows.loaded_risk)
+        and rows.predicted_rul.corr(rows.risk) < -0.5
+    ),
 }
 
 
