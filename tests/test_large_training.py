@@ -157,6 +157,7 @@ SOUND = {
         and rows.risk.equals(rows.loaded_risk)
         and rows.predicted_rul.corr(rows.risk) < -0.5
     ),
+    operations.operations_monitoring_report: lambda rows: [*map(len, rows.drift)] == [12],
 }
 
 
