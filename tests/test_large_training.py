@@ -158,6 +158,7 @@ SOUND = {
         and rows.predicted_rul.corr(rows.risk) < -0.5
     ),
     operations.operations_monitoring_report: lambda rows: [*map(len, rows.drift)] == [12],
+    operations.run_operations: lambda rows: rows.predicted_rul.corr(rows.risk) < -0.5,
 }
 
 
