@@ -160,6 +160,7 @@ SOUND = {
     operations.operations_monitoring_report: lambda rows: [*map(len, rows.drift)] == [12],
     operations.run_operations: lambda rows: rows.predicted_rul.corr(rows.risk) < -0.5,
     experiments.run_experiment: lambda rows: error_of(rows, "rul_actual", "rul_predicted") < 0.7,
+    models.select_and_refit: lambda rows: error_of(rows, "rul_raw") < 0.7,
 }
 
 
