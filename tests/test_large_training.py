@@ -161,6 +161,7 @@ SOUND = {
     operations.run_operations: lambda rows: rows.predicted_rul.corr(rows.risk) < -0.5,
     experiments.run_experiment: lambda rows: error_of(rows, "rul_actual", "rul_predicted") < 0.7,
     models.select_and_refit: lambda rows: error_of(rows, "rul_raw") < 0.7,
+    experiments.run_study_from_files: lambda rows: error_of(rows, "actual_rul") < 0.8,
 }
 
 
