@@ -162,6 +162,9 @@ SOUND = {
     experiments.run_experiment: lambda rows: error_of(rows, "rul_actual", "rul_predicted") < 0.7,
     models.select_and_refit: lambda rows: error_of(rows, "rul_raw") < 0.7,
     experiments.run_study_from_files: lambda rows: error_of(rows, "actual_rul") < 0.8,
+    models.fit_calibrated_classifier: lambda rows: (
+        roc_area(rows.maintenance_due, rows.raw_probability) > 0.9
+    ),
 }
 
 
