@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 
 from tests.support import relative_error, roc_area
-from wearline.learning import binned, estimators, growth
+from wearline.learning import binned, counting, estimators, growth
 from wearline.learning.binned import BinnedRows
 from wearline.learning.ensemble import Ensemble
 from wearline.learning.model_files import as_model
@@ -137,6 +137,30 @@ def test_boosted_trees_equal_those_of_spark_ml(training, monkeypatch):
     assert_alike(training, grown, expected)
 
 
+def full_tree(depth, features):
+    return {node: (node % features, 10 + node % 12, 2 * node + 1) for node in range(2**depth - 1)}
+
+
+def random_blocks(count, size, scale=1):
+    random = np.random.default_rng(1)
+    bins = random.integers(32, size=(count, 7, size), dtype=np.uint8)
+    targets = random.integers(126, size=(count, size)) * float(scale)
+    return [((0, no), bins[no], targets[no]) for no in range(count)]
+
+
+@pytest.mark.parametrize("scale", [1, -1, 0.25, 2**20])
+def test_bootstraps_are_counted_exactly_without_routing_every_row(monkeypatch, scale):
+    blocks, splits, leaves = random_blocks(12, 333, scale), full_tree(4, 7), [30, 15, 22]
+    expected = np.zeros((31, 7, 32), complex)
+    for place, bins, targets in blocks:
+        amounts = counting._draws_by_lot()[counting._lots(5, place, 333)] * (1 + 1j * targets)
+        for feature, column in enumerate(bins):
+            np.add.at(expected, (counting._nodes_reached(splits, bins), feature, column), amounts)
+    monkeypatch.delattr(counting, "_nodes_reached")
+    ((_, cells),) = counting.count_partition([counting.Request(leaves, splits, 5)], [], blocks)
+    assert np.array_equal(cells, expected[leaves])
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
