@@ -161,6 +161,14 @@ def test_bootstraps_are_counted_exactly_without_routing_every_row(monkeypatch, s
     assert np.array_equal(cells, expected[leaves])
 
 
+def test_histograms_travel_at_half_size_only_where_that_is_exact():
+    request = counting.Request([0], {}, 5)
+    ((_, cells),) = counting.count_partition([request], [], random_blocks(2, 500))
+    assert cells.dtype == np.complex64
+    total = counting.added(*(counting.compact(np.array([n + 0j])) for n in (2**24, 1)))
+    assert counting.compact(total).tolist() == [2**24 + 1]
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
