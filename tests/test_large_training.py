@@ -1,5 +1,6 @@
 """Models of large tables are grown from binned rows, and must be as good as Spark ML's own."""
 
+import gc
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -169,6 +170,17 @@ def test_histograms_travel_at_half_size_only_where_that_is_exact():
     assert counting.compact(total).tolist() == [2**24 + 1]
 
 
+def test_a_pass_leaves_little_for_the_garbage_collector_to_go_through(large):
+    request, count = counting.Request([0], {}, None), counting.count_partition
+
+    def objects_after_pass(blocks):
+        list(count([request], [], blocks))
+        return [len(gc.get_objects())]
+
+    blocks = large.sparkContext.parallelize(random_blocks(2, 100), 2)
+    assert blocks.mapPartitions(objects_after_pass).max() < 21_000
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
