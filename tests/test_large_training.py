@@ -1,6 +1,7 @@
 """Models of large tables are grown from binned rows, and must be as good as Spark ML's own."""
 
 import gc
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -17,8 +18,10 @@ from wearline.learning.ensemble import Ensemble
 from wearline.learning.model_files import as_model
 from wearline.learning.training import FeatureSpace, TrainingSet
 from wearline.plans import experiments, models, operations
-from wearline.session import MIN_BINNED_ROWS, tune_for_wide_rows
+from wearline.session import MIN_BINNED_ROWS, MIN_SEGMENT_ROWS, tune_for_wide_rows
 from wearline.settings import ExperimentSettings
+from wearline.sources.folders import Folder
+from wearline.sources.tables import read_table
 
 ROWS = 6_000
 SPACE = FeatureSpace(("wear", "heat", "mode", "noise", "still"), (0.0,) * 5)
@@ -181,6 +184,43 @@ def test_a_pass_leaves_little_for_the_garbage_collector_to_go_through(large):
     assert blocks.mapPartitions(objects_after_pass).max() < 21_000
 
 
+@pytest.mark.parametrize("segment_rows", [20, 20_000])
+def test_features_of_a_large_table_are_the_same_but_never_shuffled(
+    spark, sample_dir, monkeypatch, segment_rows
+):
+    plans, write = [], Folder.write_table
+
+    def noting_plan(folder, name, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(folder, name, rows)
+
+    def table(session):
+        with TrainingSet.prepare(read_table(session, sample_dir, "train_readings")) as prepared:
+            return prepared.rows.orderBy("reading_id").toArrow()
+
+    session = spark.newSession()
+    session.conf.set(MIN_BINNED_ROWS, 0)
+    session.conf.set(MIN_SEGMENT_ROWS, segment_rows)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    monkeypatch.setattr(Folder, "write_table", noting_plan)
+    assert table(session).equals(table(spark))
+    after_window, _, _ = plans[0].partition("Window")
+    assert "Exchange" not in after_window
+
+
+def test_fits_that_fill_the_cluster_take_turns(training):
+    running = []
+
+    def fit():
+        running.append(None)
+        time.sleep(0.05)
+        at_once = len(running)
+        running.pop()
+        return at_once
+
+    assert replace(training, row_count=10**9).run_fits(fit, fit, fit) == [1, 1, 1]
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
