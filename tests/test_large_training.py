@@ -17,6 +17,7 @@ from wearline.learning.binned import BinnedRows
 from wearline.learning.ensemble import Ensemble
 from wearline.learning.model_files import as_model
 from wearline.learning.training import FeatureSpace, TrainingSet
+from wearline.operators import drift
 from wearline.plans import experiments, models, operations
 from wearline.session import MIN_BINNED_ROWS, MIN_SEGMENT_ROWS, tune_for_wide_rows
 from wearline.settings import ExperimentSettings
@@ -221,6 +222,13 @@ def test_fits_that_fill_the_cluster_take_turns(training):
     assert replace(training, row_count=10**9).run_fits(fit, fit, fit) == [1, 1, 1]
 
 
+def test_drift_from_stored_rows_is_the_same_without_a_copy(training, monkeypatch):
+    tables = (training.rows, training.rows.where("wear > 0"), ["wear", "heat"])
+    expected = drift.feature_drift(*tables).collect()
+    monkeypatch.setattr(drift, "materialize", lambda _: pytest.fail("The rows were copied"))
+    assert drift.feature_drift(*tables, stored=True).collect() == expected
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
