@@ -3,6 +3,7 @@
 import gc
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 
 from tests.support import relative_error, roc_area
-from wearline.learning import binned, counting, estimators, growth
+from wearline.learning import binned, counting, deployment, estimators, growth
 from wearline.learning.binned import BinnedRows
 from wearline.learning.ensemble import Ensemble
 from wearline.learning.model_files import as_model
@@ -229,6 +230,36 @@ def test_drift_from_stored_rows_is_the_same_without_a_copy(training, monkeypatch
     assert drift.feature_drift(*tables, stored=True).collect() == expected
 
 
+@pytest.fixture(scope="module")
+def engines(large, sample_dir):
+    """A training set with held-out engines, which passes for one that fills the cluster."""
+    readings = read_table(large, sample_dir, "train_readings")
+    with TrainingSet.prepare(readings, ExperimentSettings(n_estimators=3, forest_depth=2)) as small:
+        yield replace(small, row_count=10**9)
+
+
+@pytest.fixture
+def copies_held(monkeypatch):
+    """For each binned copy that is made, how many there are at that moment."""
+    held, counts, make = [], [], BinnedRows.of
+
+    @contextmanager
+    def counted(*args, **options):
+        held.append(None)
+        counts.append(len(held))
+        with make(*args, **options) as rows:
+            yield rows
+        held.pop()
+
+    monkeypatch.setattr(BinnedRows, "of", counted)
+    return counts
+
+
+def test_a_deployment_holds_one_binned_copy_at_a_time(engines, copies_held):
+    deployment.train_deployment(engines, "run")
+    assert copies_held == [1, 1]
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
