@@ -150,7 +150,7 @@ def full_tree(depth, features):
 def random_blocks(count, size, scale=1):
     random = np.random.default_rng(1)
     bins = random.integers(32, size=(count, 7, size), dtype=np.uint8)
-    targets = random.integers(126, size=(count, size)) * float(scale)
+    targets = random.integers(126, size=(count, 1, size)) * float(scale)
     return [((0, no), bins[no], targets[no]) for no in range(count)]
 
 
@@ -158,7 +158,7 @@ def random_blocks(count, size, scale=1):
 def test_bootstraps_are_counted_exactly_without_routing_every_row(monkeypatch, scale):
     blocks, splits, leaves = random_blocks(12, 333, scale), full_tree(4, 7), [30, 15, 22]
     expected = np.zeros((31, 7, 32), complex)
-    for place, bins, targets in blocks:
+    for place, bins, (targets,) in blocks:
         amounts = counting._draws_by_lot()[counting._lots(5, place, 333)] * (1 + 1j * targets)
         for feature, column in enumerate(bins):
             np.add.at(expected, (counting._nodes_reached(splits, bins), feature, column), amounts)
@@ -260,6 +260,21 @@ def test_a_deployment_holds_one_binned_copy_at_a_time(engines, copies_held):
     assert copies_held == [1, 1]
 
 
+def test_boosting_and_its_refit_share_passes_but_not_rows(training, monkeypatch):
+    passes, count = [], BinnedRows.histograms
+    monkeypatch.setattr(binned, "_TREES_PER_CACHE", 3)
+    monkeypatch.setattr(BinnedRows, "histograms", lambda *args: passes.append(1) or count(*args))
+    role = "if(noise > 0.8, 'validation', 'development') AS split_name"
+    split = with_trees(replace(training, rows=training.rows.selectExpr("*", role)), 5)
+    tested, refitted = estimators.fit_and_refit_boosting(split)
+    assert len(passes) == 5 * 4
+    assert weight_at_roots(refitted) == [ROWS] * 5
+    scored = estimators.with_life(SPACE.assemble(split.validation), refitted)
+    assert error_of(scored.select("rul", "predicted_rul").toPandas(), "rul") < 0.5
+    expected = GBTRegressor(labelCol="rul", maxIter=5, maxDepth=4, **estimators.LIFE_BOOSTING)
+    assert_alike(replace(split, rows=split.development), tested, expected)
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
