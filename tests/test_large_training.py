@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 
 from tests.support import relative_error, roc_area
-from wearline.learning import binned, counting, deployment, estimators, growth
+from wearline.learning import binned, counting, deployment, estimators, experiment, growth
 from wearline.learning.binned import BinnedRows
 from wearline.learning.ensemble import Ensemble
 from wearline.learning.model_files import as_model
@@ -275,6 +275,12 @@ def test_boosting_and_its_refit_share_passes_but_not_rows(training, monkeypatch)
     assert_alike(replace(split, rows=split.development), tested, expected)
 
 
+def test_an_experiment_bins_once_for_both_boosted_models_and_fits_in_turn(engines, copies_held):
+    (refitted,) = experiment.conduct_experiment(engines).bundle.regressor.members
+    assert weight_at_roots(Ensemble((refitted,))) == [engines.rows.count()] * 3
+    assert copies_held == [1] * 4
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
