@@ -281,6 +281,17 @@ def test_an_experiment_bins_once_for_both_boosted_models_and_fits_in_turn(engine
     assert copies_held == [1] * 4
 
 
+def test_pooled_engines_are_stored_where_their_features_were_made(large, sample_dir, monkeypatch):
+    monkeypatch.setattr("wearline.learning.training._MIN_FILE_ROWS", 2_000)
+    readings = read_table(large, sample_dir, "train_readings")
+    others = readings.drop("unit_number").columns
+    pooled = readings.selectExpr("concat('7/', unit_number) AS unit_number", *others)
+    with TrainingSet.prepare(pooled) as prepared:
+        places = prepared.rows.select("unit_number", "_metadata.file_name").distinct()
+        assert places.count() == prepared.engine_count
+        assert prepared.rows.count() == readings.count()
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
