@@ -292,6 +292,12 @@ def test_pooled_engines_are_stored_where_their_features_were_made(large, sample_
         assert prepared.rows.count() == readings.count()
 
 
+def test_a_calibrated_risk_is_learned_without_routing_every_row(engines, monkeypatch):
+    monkeypatch.setattr(counting, "_nodes_reached", None)
+    scored = deployment.fit_calibrated_risk(engines).checkpoints.toPandas()
+    assert roc_area(scored.maintenance_due, scored.risk) > 0.9
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
