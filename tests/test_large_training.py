@@ -298,6 +298,58 @@ def test_a_calibrated_risk_is_learned_without_routing_every_row(engines, monkeyp
     assert roc_area(scored.maintenance_due, scored.risk) > 0.9
 
 
+@pytest.mark.parametrize("scale", [0, 1, 65, -1, 0.25])
+def test_roots_are_counted_exactly_in_any_number_of_steps(monkeypatch, scale):
+    monkeypatch.setattr(counting, "_ROOTS_AT_ONCE", 5)
+    monkeypatch.setattr(counting, "_ROOT_STEP_ROWS", 300)
+    blocks, expected = random_blocks(3, 333, scale), np.zeros((11, 1, 7, 32), complex)
+    for seed, (root,) in enumerate(expected):
+        for place, bins, (targets,) in blocks:
+            draws = counting._draws_by_lot()[counting._lots(seed, place, 333)]
+            for cells, column in zip(root, bins):
+                np.add.at(cells, column, draws * (1 + 1j * targets))
+    requests = [counting.Request([0], {}, seed) for seed in range(11)]
+    counted = [cells for _, cells in counting.count_partition(requests, [], blocks)]
+    assert np.array_equal(counted, expected)
+
+
+@pytest.mark.parametrize("target", [1, 2**13 - 1])
+def test_roots_are_counted_together_even_if_all_rows_share_a_bin(monkeypatch, target):
+    size = 70_000
+    block = ((0, 0), np.full((3, size), 31, np.uint8), np.full((1, size), float(target)))
+    monkeypatch.setattr(counting, "_positions", lambda _: pytest.fail("A root was counted alone"))
+    requests = [counting.Request([0], {}, seed) for seed in range(9)]
+    counted = dict(counting.count_partition(requests, [], [block]))
+    for seed in range(9):
+        draws = int(counting._draws_by_lot()[counting._lots(seed, (0, 0), size)].sum())
+        assert counted[seed].tolist() == [[[0] * 31 + [complex(draws, draws * target)]] * 3]
+
+
+def test_rows_are_binned_exactly_from_a_single_arrow_column(large, monkeypatch):
+    values = np.r_[np.arange(900) / 7, -np.inf, np.inf, -0.0]
+    table = pd.DataFrame({"wear": values, "heat": -values, "still": 1.0, "rul": range(len(values))})
+    rows, names, widths = large.createDataFrame(table), ["wear", "heat", "still"], []
+    send = type(rows).mapInArrow
+
+    def noting_width(sent, *args):
+        widths.append(len(sent.columns))
+        return send(sent, *args)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", noting_width)
+    with BinnedRows.of(rows, names, "rul", 0, part=rows.rul % 2 == 0) as made:
+        ((_, bins, (some, every)),) = made._cached[-1].collect()
+    assert widths == [1]
+    assert sorted(every) == table.rul.tolist()
+    assert np.array_equal(some, np.where(every % 2, np.nan, every), equal_nan=True)
+    for name, edges, found in zip(names, made.edges, bins, strict=True):
+        assert np.array_equal(found[every.argsort()], edges.searchsorted(table[name]))
+
+
+def test_a_value_on_an_edge_is_in_the_lower_bin_and_nan_in_the_last():
+    values = np.array([-np.inf, -0.0, 0.0, 0.5, 1.0, 1.5, np.inf, np.nan])
+    assert binned._bins(np.array([0.0, 1.0]), values).tolist() == [0, 0, 0, 1, 1, 2, 2, 2]
+
+
 def error_of(result, actual, predicted="predicted_rul"):
     known = result.dropna(subset=actual)
     return relative_error(known[actual], known[predicted])
