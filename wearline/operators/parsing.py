@@ -53,7 +53,7 @@ def leading_number() -> Column:
 
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Add ``token_count``, ``problem`` and the 26 typed columns, which are null after a problem."""
-    tokenized = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(_TOKEN), 0))
+    tokenized = lines.withColumn("tokens", _tokens())
     width = F.size("tokens")
     problem = F.when(width != len(TELEMETRY), "width").when(~is_reading(), "value")
     checked = tokenized.withColumns({"token_count": width, "problem": problem})
@@ -75,6 +75,14 @@ def parse_truth(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def _tokens() -> Column:
+    """The tokens of ``line``. Splitting at one character is quicker than matching each token."""
+    spaced = F.col("line")
+    for blank in "\t\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _has_shape(measurement: str) -> Column:
     keys = f"{_WHOLE}{_BLANK}++{_WHOLE}"
     measurements = f"(?:{_BLANK}++{measurement}){{{len(MEASUREMENTS)}}}"
