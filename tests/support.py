@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -93,6 +94,31 @@ def rows_scanned(rows: DataFrame) -> int:
     return scanned(rows._jdf.queryExecution().executedPlan())
 
 
+class Shuffle(NamedTuple):
+    """What one exchange moved: its rows, and their size in bytes before compression."""
+
+    rows: int
+    size: int
+
+
+def shuffles(rows: DataFrame) -> list[Shuffle]:
+    """The shuffles that Spark runs in order to compute these rows."""
+
+    def below(node) -> Iterable[Shuffle]:
+        if node.nodeName() == "Exchange":
+            names = ("shuffleRecordsWritten", "dataSize")
+            yield Shuffle(*(node.metrics().apply(name).value() for name in names))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -1,5 +1,6 @@
 """Streaming jobs must end up right however rows are batched, and wherever a job is stopped."""
 
+import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import HUGE_ID, arrow_table, awkward_tables, frame, score
-from tests.support import assert_matches_sql, rows_scanned
+from tests.builders import HUGE_ID, arrow_table, awkward_tables, frame, reading, score
+from tests.support import assert_matches_sql, assert_same_rows, rows_scanned, shuffles
 from wearline.learning.saved_models import SavedForests
 from wearline.plans import live_sql
 from wearline.sources.folders import Folder
@@ -83,6 +84,54 @@ def test_each_complete_delivery_is_released_once(spark, resumed_jobs):
     assert sorted(row.delivery_id for row in every_write.collect()) == [1, 2, 3, 4, HUGE_ID]
 
 
+def test_merging_readings_shuffles_little_more_than_their_own_columns(spark, tmp_path):
+    job = TelemetryUpsert(Folder(spark, tmp_path))
+    for batch_id in (0, 1):
+        rows = [reading(100 * batch_id + cycle, 1, cycle) for cycle in range(100)]
+        job.apply(frame(spark, "fleet_readings", rows), batch_id)
+    (merge,) = shuffles(job.result())
+    assert merge.size / merge.rows < 1.25 * 8 * len(job.table.columns)
+
+
+def test_copies_of_a_cycle_are_merged_before_they_are_shuffled(spark, tmp_path):
+    job, moved = TelemetryUpsert(Folder(spark, tmp_path)), []
+    job.table.upsert = lambda rows, _: moved.extend(shuffles(rows))
+    resent = [reading(number, 1, 1) for number in range(1_000)]
+    job.apply(frame(spark, "fleet_readings", resent).coalesce(2), 0)
+    assert 1 <= sum(shuffle.rows for shuffle in moved) <= 2
+
+
+def test_an_upsert_keeps_one_whole_reading_despite_nulls_and_repeated_ids(spark, tmp_path):
+    # These damaged readings are made up for the test.
+    rows = [
+        reading(2, 1, 1, sensor_1=None, sensor_2=math.nan),
+        reading(1, 1, 1),
+        reading(3, 1, 2, sensor_1=9.0),
+        reading(3, 1, 2, sensor_2=5.0),
+        reading(None, 1, 3),
+        reading(4, 1, 4, sensor_1=4.0),
+        reading(None, 1, 4),
+        reading(5, None, 1),
+        reading(6, None, 1, sensor_1=6.0),
+        reading(7, 1, 0) | {"time_in_cycles": None},
+    ]
+    job = TelemetryUpsert(Folder(spark, tmp_path))
+    job.apply(frame(spark, "fleet_readings", []), 0)
+    assert job.result().isEmpty()
+    job.apply(frame(spark, "fleet_readings", rows).coalesce(1), 1)
+    assert_same_rows(
+        job.result().select(*job.table.columns[:4], "sensor_1", "sensor_2").collect(),
+        [
+            (1, 1, 2, 2, None, None),
+            (1, 2, 3, 2, 1.0, 5.0),
+            (1, 3, None, 1, None, None),
+            (1, 4, 4, 2, 4.0, 1.0),
+            (None, 1, 6, 2, 6.0, 1.0),
+            (1, None, 7, 1, 1.0, 1.0),
+        ],
+    )
+
+
 def test_late_scores_create_split_and_join_episodes(spark, tmp_path):
     job = AlertEpisodes(Folder(spark, tmp_path))
 

stream_telemetry_upsert: shuffle a reading without 24 copies of its id

Symptom: Upserting 0.05 GB of readings wrote and read 344 MB of shuffle.
Evidence: All of it is one exchange, where each of the 24 measurements had its own max_by and so carried its own copy of reading_id.
Fix: Pick the whole reading with a single max_by. Copies of a cycle are still merged before the shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 513 -> 486 s, shuffle 3.45 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.05 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 2033 -> 1557 s, shuffle 20.82 -> 10.25 GB, spill 19.61 -> 0.00 GB, read 6.41 -> 6.41 GB, longest task 56 -> 23 s, peak JVM execution memory of a task 1242 -> 705 MB; with hot keys, at 1 GB of input CPU 610 -> 440 s, shuffle 2.93 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -150,11 +150,13 @@ class FleetScoring(StreamJob):
 
 
 def _last_sent(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(UNIT, CYCLE).agg(
+    # One max_by for the whole reading: each would take its own copy of the id through the shuffle.
+    merged = readings.groupBy(UNIT, CYCLE).agg(
+        F.max_by(F.struct(*MEASUREMENTS), READING_ID).alias("last"),
         F.max(READING_ID).alias(READING_ID),
         F.sum("copies").alias("copies"),
-        *(F.max_by(name, READING_ID).alias(name) for name in MEASUREMENTS),
     )
+    return merged.select(UNIT, CYCLE, READING_ID, "copies", "last.*")
 
 
 def _sum_by_day(counts: DataFrame) -> DataFrame:
