@@ -12,6 +12,7 @@ from tests.builders import HUGE_ID, arrow_table, awkward_tables, frame, reading,
 from tests.support import assert_matches_sql, assert_same_rows, rows_scanned, shuffles
 from wearline.learning.saved_models import SavedForests
 from wearline.plans import live_sql
+from wearline.session import materialize
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_feed, read_table
 from wearline.streaming.intake import FileIntake
@@ -161,3 +162,52 @@ def test_a_batch_replays_little_of_a_long_history(spark, tmp_path):
     assert history_for(1, 9_997).count() == 3
     open_run = history_for(2, 10_000)
     assert open_run.count() == 4 <= rows_scanned(open_run) <= 2_000
+
+
+def rows_shuffled_for_episodes(job, rows, batch_id):
+    """How many rows the job would shuffle for a batch, over all the steps that it stores."""
+    steps = []
+
+    def record(step, *_):
+        steps.append(step.select("*"))
+        return materialize(step)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("wearline.streaming.scores.materialize", record)
+        for table in (job.risks, job.runs, job.episodes):
+            patch.setattr(table, "upsert", record)
+        job.apply(frame(job.folder.spark, "fleet_scores", rows), batch_id)
+    return sum(shuffle.rows for step in steps for shuffle in shuffles(step))
+
+
+def test_a_batch_is_shuffled_once_to_merge_it_and_once_to_order_it(spark, tmp_path):
+    job = AlertEpisodes(Folder(spark, tmp_path))
+    job.apply(frame(spark, "fleet_scores", [score(cycle, 1, cycle, 0.5) for cycle in range(9)]), 0)
+    overlapping = [score(100 + cycle, 1, cycle, 0.0) for cycle in range(5, 2_005)]
+    assert rows_shuffled_for_episodes(job, overlapping, 1) < 2.1 * len(overlapping)
+
+
+def test_replayed_scores_are_not_stored_again(spark, tmp_path):
+    job = AlertEpisodes(Folder(spark, tmp_path))
+    breaches = [score(cycle, 1, cycle, 0.5) for cycle in range(20)]
+    job.apply(frame(spark, "fleet_scores", breaches[:-1]), 0)
+    job.apply(frame(spark, "fleet_scores", breaches[-1:] * 3), 1)
+    assert job.result().first().breaches == 20
+    assert spark.read.parquet(f"{job.risks.folder.path}/*/rows").count() == 20
+
+
+def test_episodes_survive_nulls_repeated_ids_and_empty_batches(spark, tmp_path):
+    # These damaged scores are made up for the test.
+    first = [score(10 + cycle, 1, cycle, 0.5) for cycle in (1, 2, 5)] * 2
+    first += [score(None, 1, 3, 0.0), score(1, 1, 4, 0.0, ood_score=None), score(2, 1, 2, math.nan)]
+    first += [score(20 + cycle, None, cycle, 0.6) for cycle in (1, 2, 3)]
+    first += [score(30 + number, 2, cycle, 0.7) for number, cycle in enumerate((None, 1, 2))]
+    second = [score(15, 1, 5, 0.5), score(40, 1, 5, 0.0), score(41, 1, 6, 0.9)]
+    second += [score(None, 1, 7, 0.0), score(42, 2, 3, None)]
+    job = AlertEpisodes(Folder(spark, tmp_path))
+    for batch_id, rows in enumerate([[], first, [], second]):
+        job.apply(frame(spark, "fleet_scores", rows), batch_id)
+    assert_same_rows(
+        job.result().collect(),
+        [(1, 1, 5, 6, 4, 0.9, True), (None, 1, 3, 3, 3, 0.6, True), (2, 1, 2, 2, 3, 0.7, True)],
+    )

stream_alert_episodes: merge a batch and its history in one shuffle

Symptom: Tracking episodes on 0.02 GB of scores wrote and read 85 MB of shuffle.
Evidence: Every score was grouped by engine and cycle twice, once within its batch and again with the stored history, and both results were checkpointed.
Fix: Group batch and history together, and flag the batch's cycles so that only those are stored. The replay ranges now come from a second scan of the batch instead of a checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 416 s, shuffle 0.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1220 -> 1077 s, shuffle 5.54 -> 2.99 GB, spill 0.36 -> 0.00 GB, read 1.34 -> 2.66 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1242 -> 436 MB; with hot keys, at 1 GB of input CPU 372 -> 364 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -17,18 +17,27 @@ from wearline.settings import EXPERIMENT, ExperimentSettings
 _OUTPUTS = ("rul_estimate", "rul_challenger", "risk", "ood_score")
 
 
-def standing_scores(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def complete_scores(log: DataFrame) -> DataFrame:
+    """The rows that lack none of the log's outputs."""
+    return log.dropna(subset=_outputs(log))
+
+
+def standing_scores(
+    log: DataFrame, keep: Sequence[str] = (), flags: Sequence[str] = ()
+) -> DataFrame:
     """One row per engine and cycle. Copies are merged in every task before the shuffle.
 
-    ``keep`` names further columns to take from the standing row.
+    ``keep`` names further columns to take from the standing row, and ``flags`` boolean columns
+    that become true if they are for any of the cycle's rows.
     """
     outputs = _outputs(log)
     return (
-        log.dropna(subset=outputs)
+        complete_scores(log)
         .groupBy(UNIT, CYCLE)
         .agg(
             F.min(SCORE_ID).alias(SCORE_ID),
             *(F.min_by(name, SCORE_ID).alias(name) for name in (*outputs, *keep)),
+            *(F.bool_or(name).alias(name) for name in flags),
         )
     )
 

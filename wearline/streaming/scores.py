@@ -7,7 +7,7 @@ from wearline.columns import CYCLE, SCORE_ID, UNIT
 from wearline.operators import alerts, triage
 from wearline.operators.joins import FIRST_CYCLE, cycles_between
 from wearline.operators.ranking import RECENCY, newest_rows
-from wearline.operators.scores import standing_scores, with_predicted_rul
+from wearline.operators.scores import complete_scores, standing_scores, with_predicted_rul
 from wearline.session import concurrently, materialize
 from wearline.settings import LIMITS, OPERATIONS, DecisionLimits, OperationsSettings
 from wearline.sinks.keyed_table import KeyedTable, Transform
@@ -83,10 +83,12 @@ class AlertEpisodes(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(standing_scores(batch).select(*self.risks.columns))
+        fresh = complete_scores(batch).dropna(subset=SCORE_ID).select(*self.risks.columns)
         ranges = self.replay_ranges(fresh, batch_id)
-        both = fresh.union(self.history(ranges, batch_id))
-        replayed = materialize(alerts.risk_series(standing_scores(both)))
+        stored = self.history(ranges, batch_id).withColumn("in_batch", F.lit(False))
+        both = fresh.withColumn("in_batch", F.lit(True)).union(stored)
+        standing = materialize(standing_scores(both, flags=["in_batch"]))
+        replayed = alerts.risk_series(standing)
 
         found = alerts.alert_episodes(replayed, self.threshold, self.settings)
         known = self._standing(lambda rows: cycles_between(rows, ranges, "start_cycle"), batch_id)
@@ -94,7 +96,7 @@ class AlertEpisodes(StreamJob):
         changes = changes.withColumn("withdrawn", F.isnull("alert_cycle"))
         concurrently(
             batch.sparkSession,
-            lambda: self.risks.upsert(fresh, batch_id),
+            lambda: self.risks.upsert(standing.where("in_batch"), batch_id),
             lambda: self.runs.upsert(self._current_runs(replayed, ranges), batch_id),
             lambda: self.episodes.upsert(changes, batch_id),
         )
