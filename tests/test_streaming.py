@@ -3,6 +3,7 @@
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import HUGE_ID, arrow_table, awkward_tables, frame, reading, score
 from tests.support import assert_matches_sql, assert_same_rows, rows_scanned, shuffles
 from wearline.learning.saved_models import SavedForests
+from wearline.operators.alerts import alert_episodes
 from wearline.plans import live_sql
 from wearline.session import materialize
+from wearline.settings import OperationsSettings
 from wearline.sources.folders import Folder
 from wearline.sources.tables import read_feed, read_table
 from wearline.streaming.intake import FileIntake
@@ -211,3 +214,26 @@ def test_episodes_survive_nulls_repeated_ids_and_empty_batches(spark, tmp_path):
         job.result().collect(),
         [(1, 1, 5, 6, 4, 0.9, True), (None, 1, 3, 3, 3, 0.6, True), (2, 1, 2, 2, 3, 0.7, True)],
     )
+
+
+def test_calm_stretches_are_not_shuffled_to_number_and_group_the_runs(strained):
+    rows = [score(cycle, 1, cycle, 0.5 if cycle % 500 < 5 else 0.0) for cycle in range(2_000)]
+    episodes = alert_episodes(frame(strained, "fleet_scores", rows), 0.14)
+    assert episodes.count() == 4
+    assert max(shuffle.rows for shuffle in shuffles(episodes)) < 100
+
+
+@pytest.mark.parametrize("persistent_cycles", [1, 3])
+def test_episodes_are_found_across_cuts(strained, persistent_cycles):
+    rng = random.Random(0)
+    series = [(3 * number, rng.choice([0.0, 0.1, 0.14, 0.9])) for number in range(600)]
+    runs = (list(run) for breach, run in groupby(series, lambda at: at[1] >= 0.14) if breach)
+    expected = [
+        (1, run[0][0], run[persistent_cycles - 1][0], run[-1][0], len(run))
+        + (max(risk for _, risk in run), run[-1] == series[-1])
+        for run in runs
+        if len(run) >= persistent_cycles
+    ]
+    scores = frame(strained, "fleet_scores", [score(at, 1, at, risk) for at, risk in series])
+    settings = OperationsSettings(persistent_cycles=persistent_cycles)
+    assert_same_rows(alert_episodes(scores, 0.14, settings).collect(), expected)

stream_alert_episodes: drop calm stretches before numbering runs

Symptom: Tracking episodes on 0.02 GB of scores still wrote and read 68 MB of shuffle.
Evidence: Once a long engine is cut into segments, all 1.07M scores were shuffled again to number the runs (12 MB), and then 905,000 groups (14 MB) to find 9,235 episodes.
Fix: Drop each calm score that follows another calm one right after the lags, as it neither belongs to a run nor ends one. Where engines are cut, the rest is stored for the two reads that follow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 387 -> 416 s, shuffle 0.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1220 -> 1077 s, shuffle 5.54 -> 2.99 GB, spill 0.36 -> 0.00 GB, read 1.34 -> 2.66 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1242 -> 436 MB; with hot keys, at 1 GB of input CPU 372 -> 364 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -7,6 +7,7 @@ from wearline.columns import CYCLE, UNIT
 from wearline.operators.joins import lookup
 from wearline.operators.ranking import RECENCY, newest_rows
 from wearline.operators.segments import Segments, lagged
+from wearline.session import materialize
 from wearline.settings import EXPERIMENT, OPERATIONS, OperationsSettings
 
 
@@ -39,12 +40,19 @@ def with_alerts(
     segments: Segments,
     settings: OperationsSettings = OPERATIONS,
 ) -> DataFrame:
-    """Mark each score that is a ``breach``, and each ``alert``: a breach that has persisted."""
+    """Mark each score that is a ``breach``, and each ``alert``: a breach that has persisted.
+
+    A calm score that follows another calm one is marked ``quiet``.
+    """
     earlier = settings.persistent_cycles - 1
     marked = scores.withColumn("breach", F.col("risk") >= threshold)
     persisted = " AND ".join(lagged("breach", steps) for steps in range(earlier + 1))
-    with_lags = segments.with_lags(marked, ["breach"], earlier)
-    return with_lags.selectExpr(*marked.columns, f"coalesce({persisted}, false) AS alert")
+    with_lags = segments.with_lags(marked, ["breach"], max(earlier, 1))
+    return with_lags.selectExpr(
+        *marked.columns,
+        f"coalesce({persisted}, false) AS alert",
+        f"coalesce(NOT (breach OR {lagged('breach', 1)}), false) AS quiet",
+    )
 
 
 def replay_alerts(
@@ -76,10 +84,14 @@ def alert_episodes(
     """One row per unbroken run of breaches that lasted long enough to alert.
 
     The rows of a run have the same number of calm rows before them. So has the calm row that ends
-    it, whose absence shows that the run is still open.
+    it, whose absence shows that the run is still open. Quiet rows neither belong to a run nor end
+    one, so they are dropped before the runs are numbered and grouped.
     """
     segments = Segments.of(scores, [CYCLE])
-    marked = with_alerts(scores, threshold, segments, settings)
+    marked = with_alerts(scores, threshold, segments, settings).where("NOT quiet")
+    if segments.cuts:
+        # Counting across cuts reads the rows twice, which would repeat the shuffle for the lags.
+        marked = materialize(marked)
     return (
         segments.with_count_before(marked, "NOT breach", "run_no")
         .groupBy(UNIT, "run_no")
