deployed_reliability_curves: shuffle only the readings near checkpoints

Symptom: Drawing the curves from 0.02 GB of readings wrote and read 92 MB of shuffle.
Evidence: All 1.2M readings were shuffled for rolling features (91 MB), though only the checkpoints are scored and each needs just the four readings before it.
Fix: Label the readings first and drop the unneeded ones ahead of the window. A count over the keys tells how far back each engine must reach, so lost and repeated cycles give the same features. The engines are still broadcast only while they are measured to be small.
Effect: at 1 GB of input CPU 342 -> 289 s, shuffle 0.91 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 208 -> 75 MB; at 6 GB of input CPU 852 -> 462 s, shuffle 5.48 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.63 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 232 -> 201 MB; with hot keys, at 1 GB of input CPU 365 -> 279 s, shuffle 0.94 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 208 -> 75 MB.

@@ -12,6 +12,9 @@ from wearline.settings import EXPERIMENT, ExperimentSettings
 # Cycles before failure at which held-out engines are scored, as if they were seen in service.
 CHECKPOINT_LIVES = (0, 10, 20, 30, 45, 60, 90, 120)
 
+# How many lost cycles an engine's reach may allow for. Results are exact for any such steps.
+_LOST_CYCLES = (0, 1, 4, 16, 64)
+
 
 def is_due(life: Column, settings: ExperimentSettings = EXPERIMENT) -> Column:
     """1 if an engine with this much life fails within the maintenance horizon, else 0."""
@@ -48,6 +51,40 @@ def at_checkpoints(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("rul_raw").isin(*CHECKPOINT_LIVES))
 
 
+def checkpoint_reaches(readings: DataFrame, engines: DataFrame, lookback: int) -> DataFrame:
+    """Each engine's ``failure_cycle``, as in ``engines``, and its ``reach``.
+
+    That many cycles before any checkpoint hold ``lookback`` readings, or else all earlier ones.
+    As cycles can be lost, the readings are counted, from their keys alone.
+    """
+    spans = [lookback + lost for lost in _LOST_CYCLES]
+
+    def reach_from(at: int) -> str:
+        wide_enough = " ".join(
+            f"WHEN count_if(life > {at} AND life <= {at + span}) >= {lookback} THEN {span}"
+            for span in spans
+        )
+        return f"least(CASE {wide_enough} END, max(life) - {at})"
+
+    return (
+        lookup(readings.select(UNIT, CYCLE), engines, [UNIT])
+        .withColumn("life", F.col("failure_cycle") - F.col(CYCLE))
+        .groupBy(UNIT, "failure_cycle")
+        .agg(F.expr(f"greatest({', '.join(map(reach_from, CHECKPOINT_LIVES))}) AS reach"))
+    )
+
+
+def near_checkpoints(labelled: DataFrame) -> DataFrame:
+    """The labelled rows at a checkpoint, or at most their engine's ``reach`` before one.
+
+    Rows without a cycle stay too: they sort first, so they may be among those before a checkpoint.
+    """
+    earliest_first = sorted(CHECKPOINT_LIVES, reverse=True)
+    next_checkpoint = " ".join(f"WHEN rul_raw >= {at} THEN {at}" for at in earliest_first)
+    is_near = f"rul_raw IS NULL OR rul_raw - CASE {next_checkpoint} END <= reach"
+    return labelled.where(is_near).drop("reach")
+
+
 def balanced_weights(labelled: DataFrame) -> DataFrame:
     """Per class, the weight that gives due and healthy readings the same total."""
     classes = labelled.groupBy("maintenance_due").agg(F.count("*").alias("row_count"))

@@ -106,12 +106,20 @@ def deployed_reliability_curves(
     """
     run = load_run(spark, model_dir or data_dir)
     readings = read_table(spark, data_dir, "train_readings")
-    scored = _scored_checkpoints(run, readings, training_failures(spark, data_dir))
+    scored = _scored_checkpoints(run, readings, training_failures(spark, data_dir), trim=True)
     risks = (F.round(name, RISK_DECIMALS).alias(name) for name in ("raw_risk", "risk"))
     return metrics.reliability_curves(materialize(scored.select("maintenance_due", *risks)))
 
 
-def _scored_checkpoints(run: SavedRun, readings: DataFrame, failures: DataFrame) -> DataFrame:
-    featured = features.with_features(readings, run.features)
-    labelled = labels.with_labels(featured, run.experiment, failures)
+def _scored_checkpoints(
+    run: SavedRun, readings: DataFrame, failures: DataFrame, trim: bool = False
+) -> DataFrame:
+    """``trim`` rolls only the readings that checkpoints need. It takes one failure per engine."""
+    if trim:
+        engines = materialize(labels.checkpoint_reaches(readings, failures, features.LOOKBACK))
+        needed = labels.near_checkpoints(labels.with_labels(readings, run.experiment, engines))
+        labelled = features.with_features(needed, run.features)
+    else:
+        featured = features.with_features(readings, run.features)
+        labelled = labels.with_labels(featured, run.experiment, failures)
     return run.predict(labels.at_checkpoints(labelled))
